@@ -8,20 +8,33 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators import detail as detail_ops
 from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.operators import skew
+from tallyline.session import checkpoint_dir
 from tallyline.sources.tables import Tables
 
 
 class Pipeline:
-    def __init__(self, tables: Tables, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK):
+    """Stages of one run.  ``ledger`` and ``prices`` may be given (for example read from a store)."""
+
+    def __init__(
+        self,
+        tables: Tables,
+        max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
+        ledger: DataFrame | None = None,
+        prices: DataFrame | None = None,
+    ):
         self.tables = tables
         self.max_rows_per_task = max_rows_per_task
+        if ledger is not None:
+            self.__dict__["ledger_result"] = ledger_ops.LedgerResult(ledger, None, None)
+        if prices is not None:
+            self.__dict__["prices"] = prices
 
     @property
     def spark(self):
@@ -88,13 +101,10 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    from tallyline.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     fixed = sorted_rows.checkpoint(eager=True)
     counts = fixed.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    from pyspark.sql import Window
-
+    # One row per partition: the running offset window and the broadcast are bounded by the partition count.
     offsets = counts.select(
         "_pid",
         "_first",

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.functions import measures as m
-from tallyline.operators import bills, checks, detail as detail_ops, prices as price_ops, reports
+from tallyline.functions import sku as sku_fn
+from tallyline.operators import analytics, bills, checks, reconcile, reports
+from tallyline.operators import detail as detail_ops
 from tallyline.operators import ledger as ledger_ops
+from tallyline.operators import prices as price_ops
+from tallyline.plans import gate, jobs
 from tallyline.plans.pipeline import Pipeline, with_position
-from tallyline.sources import exports
+from tallyline.session import fresh_store
+from tallyline.sources import exports, store
 from tallyline.sources.tables import Tables
 
 
@@ -44,8 +49,6 @@ def fake_trade_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_trade_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tallyline.operators import reconcile
-
     return reconcile.manifest_trade_set(Tables(spark, data_dir)["manifest"])
 
 
@@ -71,8 +74,6 @@ def order_time_columns(spark: SparkSession, data_dir: str, zone: str = "UTC") ->
 def choose_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     paid = ledger_ops.paid_orders(t["order_lines"]).select("sub_trade_id", "link_id", "sku_raw").distinct()
-    from tallyline.functions import sku as sku_fn
-
     lines = paid.select(
         "sub_trade_id",
         "link_id",
@@ -280,3 +281,125 @@ def ad_spend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFr
 def report_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reports.payable_by_sku(_pipe(spark, data_dir).wide_detail).select("link_id", "sku", "pending", "lines")
     return with_position(rows, reports.report_ordering_keys())
+
+
+# --- statements and dashboards ---------------------------------------------------
+
+
+def factory_daily_payable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.factory_daily_payable(_pipe(spark, data_dir).wide_detail)
+
+
+def cumulative_factory_payable(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = analytics.factory_daily_payable(_pipe(spark, data_dir).wide_detail)
+    return analytics.cumulative_factory_payable(daily)
+
+
+def fee_breakdown_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fee_breakdown_by_listing(_pipe(spark, data_dir).wide_detail)
+
+
+def plan_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _pipe(spark, data_dir)
+    return analytics.plan_spend(p.tables["marketing"], p.ledger)
+
+
+def unsettled_aging(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:
+    return analytics.unsettled_aging(_pipe(spark, data_dir).ledger_with_fake(), as_of)
+
+
+def parcel_postage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.parcel_postage_summary(_pipe(spark, data_dir).allocated())
+
+
+def approx_daily_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_daily_parcels(_pipe(spark, data_dir).ledger)
+
+
+def commission_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.commission_rate_percentiles(_pipe(spark, data_dir).ledger)
+
+
+def top_skus_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_skus_by_profit(reports.profit_by_sku(_pipe(spark, data_dir).wide_detail))
+
+
+# --- reconciliation ------------------------------------------------------------------
+
+
+def _detail_for_reconcile(spark: SparkSession, data_dir: str):
+    p = _pipe(spark, data_dir)
+    return p, p.wide_detail
+
+
+def shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, wide = _detail_for_reconcile(spark, data_dir)
+    return reconcile.shipped_lines(wide, p.tables["manifest"]).select("sub_trade_id", "trade_id", "factory", "payable")
+
+
+def missing_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, wide = _detail_for_reconcile(spark, data_dir)
+    return reconcile.missing_shipments(p.tables["manifest"], wide)
+
+
+def shipped_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, wide = _detail_for_reconcile(spark, data_dir)
+    return reconcile.shipped_total(reconcile.shipped_lines(wide, p.tables["manifest"]))
+
+
+def shipped_by_factory(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, wide = _detail_for_reconcile(spark, data_dir)
+    return reconcile.shipped_by_factory(reconcile.shipped_lines(wide, p.tables["manifest"]))
+
+
+# --- jobs that store results ---------------------------------------------------------------
+
+
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the ledger and the quarantine; return the stored ledger."""
+    return jobs.write_ledger(_pipe(spark, data_dir), fresh_store(spark, "order_ledger"))
+
+
+def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the price list and its problem report; return the stored price list."""
+    return jobs.write_prices(_pipe(spark, data_dir), fresh_store(spark, "price_list"))
+
+
+def profit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ledger, prices and the detail by creation day; return the stored detail."""
+    out = fresh_store(spark, "profit_detail")
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
+    jobs.write_detail(pipe, out)
+    return store.read_table(spark, f"{out}/detail").select(*detail_ops.DETAIL_COLUMNS)
+
+
+def period_reports(spark: SparkSession, data_dir: str, start: str = schemas.PERIOD_START,
+                   end: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:
+    """Store the detail and every period's reports for [start, end]; return the per-period totals."""
+    reports.check_range(start, end)
+    out = fresh_store(spark, "period_reports")
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
+    wide = jobs.write_detail(pipe, out, start, end)
+    return jobs.write_period_reports(wide, pipe.tables["ad_charges"], out, start, end)
+
+
+def shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the detail, then reconcile the stored detail against the manifest."""
+    out = fresh_store(spark, "shipment_reconciliation")
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
+    jobs.write_detail(pipe, out)
+    return jobs.reconcile_shipments(spark, f"{out}/detail", pipe.tables["manifest"], out)
+
+
+def archive_run(spark: SparkSession, data_dir: str, run_date: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:
+    return jobs.archive_run(Tables(spark, data_dir), fresh_store(spark, "archive_run"), run_date)
+
+
+def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return gate.quality_gate(_pipe(spark, data_dir), fresh_store(spark, "quality_gate"), strict)
+
+
+def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tallyline.sources import ingest
+
+    return ingest.ingest_folder(spark, data_dir, fresh_store(spark, "ingest_exports"))
