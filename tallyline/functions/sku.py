@@ -18,8 +18,12 @@ def _segments(raw: Column) -> Column:
     return F.split(raw, ";", -1)
 
 
-def _pairs(raw: Column) -> Column:
-    """Array of struct(key, value, has_colon) for each segment."""
+def sku_pairs(raw: Column) -> Column:
+    """Array of struct(key, value, has_colon) for each segment.
+
+    Select it once as a column and pass that column to the functions below
+    (``pairs=``) to parse each SKU text a single time.
+    """
 
     def pair(seg: Column) -> Column:
         parts = F.split(seg, ":", -1)
@@ -33,27 +37,30 @@ def _pairs(raw: Column) -> Column:
     return F.transform(_segments(raw), pair)
 
 
-def has_primary(raw: Column, primary: str = PRIMARY_ATTR) -> Column:
-    return F.exists(_pairs(raw), lambda p: p["key"] == F.lit(primary))
+def has_primary(raw: Column, primary: str = PRIMARY_ATTR, pairs: Column | None = None) -> Column:
+    pairs = sku_pairs(raw) if pairs is None else pairs
+    return F.exists(pairs, lambda p: p["key"] == F.lit(primary))
 
 
-def all_segments_keyed(raw: Column) -> Column:
-    return F.forall(_pairs(raw), lambda p: p["has_colon"])
+def all_segments_keyed(raw: Column, pairs: Column | None = None) -> Column:
+    pairs = sku_pairs(raw) if pairs is None else pairs
+    return F.forall(pairs, lambda p: p["has_colon"])
 
 
-def sku_primary(raw: Column, primary: str = PRIMARY_ATTR) -> Column:
+def sku_primary(raw: Column, primary: str = PRIMARY_ATTR, pairs: Column | None = None) -> Column:
     """Value of the first segment keyed ``primary``, tabs removed; null when there is none."""
-    hits = F.filter(_pairs(raw), lambda p: p["key"] == F.lit(primary))
+    pairs = sku_pairs(raw) if pairs is None else pairs
+    hits = F.filter(pairs, lambda p: p["key"] == F.lit(primary))
     return F.try_element_at(hits, F.lit(1))["value"]
 
 
-def sku_extended(raw: Column, primary: str = PRIMARY_ATTR) -> Column:
+def sku_extended(raw: Column, primary: str = PRIMARY_ATTR, pairs: Column | None = None) -> Column:
     """Values of the other keys in first-seen key order, then the primary value, joined by '-'.
 
     For a repeated key the last value wins but the key keeps its first position.
     Null when a segment lacks ':', when there is no primary key, or the text is null.
     """
-    pairs = _pairs(raw)
+    pairs = sku_pairs(raw) if pairs is None else pairs
     keys = F.array_distinct(F.transform(pairs, lambda p: p["key"]))
     others = F.filter(keys, lambda k: k != F.lit(primary))
 
@@ -68,6 +75,8 @@ def sku_extended(raw: Column, primary: str = PRIMARY_ATTR) -> Column:
     return F.when(ok, joined)
 
 
-def sku_parse_ok(raw: Column, primary: str = PRIMARY_ATTR) -> Column:
+def sku_parse_ok(raw: Column, primary: str = PRIMARY_ATTR, pairs: Column | None = None) -> Column:
     """True when the SKU text can be priced: not null, every segment keyed, the primary key present."""
-    return F.coalesce(raw.isNotNull() & all_segments_keyed(raw) & has_primary(raw, primary), F.lit(False))
+    pairs = sku_pairs(raw) if pairs is None else pairs
+    ok = raw.isNotNull() & all_segments_keyed(raw, pairs) & has_primary(raw, primary, pairs)
+    return F.coalesce(ok, F.lit(False))

@@ -2,8 +2,8 @@
 
 The checks mirror what the ledger relies on: no nulls in needed columns, at
 most one row per sub-order in single-row sources, balanced money, and SKU and
-time texts that can be parsed.  Quarantine of flagged sub-orders is built from
-these same outputs (see ``ledger.flagged_lines``).
+time texts that can be parsed.  The ledger applies the same rules fused into
+its own plan (``ledger.build_ledger``) to quarantine flagged sub-orders.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from tallyline.functions import times
 from tallyline.functions.measures import sum_money
 from tallyline.operators.bills import dedupe_records, successful_refunds
 
-_TOL = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
+
+def _tol() -> Column:
+    return F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
+
 
 # Columns the ledger needs, per source.
 NOT_NULL_COLUMNS = {
@@ -106,7 +109,7 @@ def check_unique(tables) -> DataFrame:
 
 def check_line_balance(order_lines: DataFrame) -> DataFrame:
     """Rows whose goods fee plus buyer postage is not the total fee (a null operand fails)."""
-    ok = F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < _TOL
+    ok = F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < _tol()
     return (
         distinct_orders(order_lines)
         .filter(~F.coalesce(ok, F.lit(False)))
@@ -125,7 +128,7 @@ def check_order_balance(order_lines: DataFrame) -> DataFrame:
             sum_money(F.sum("paid")).alias("lines_paid"),
         )
     )
-    ok = F.abs(F.col("order_paid_mean") - F.col("lines_paid")) < _TOL
+    ok = F.abs(F.col("order_paid_mean") - F.col("lines_paid")) < _tol()
     return sums.filter(~F.coalesce(ok, F.lit(False)))
 
 

@@ -126,13 +126,18 @@ def build_ledger(tables) -> LedgerResult:
     per_line = Window.partitionBy("sub_trade_id")
     orders = orders.withColumn("_rows", F.count("*").over(per_line))
 
-    paid = orders.filter(F.col("payment_id").isNotNull()).withColumn(
-        "refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY))
-    ).withColumn("tracking_no", F.coalesce(F.col("tracking_no"), F.lit("")))
+    paid = (
+        orders.filter(F.col("payment_id").isNotNull())
+        .withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
+        .withColumn("tracking_no", F.coalesce(F.col("tracking_no"), F.lit("")))
+        .withColumn("_pairs", sku_fn.sku_pairs(F.col("sku_raw")))
+        .withColumn("_created", times.parse_created(F.col("created_time")))
+    )
+    pairs = F.col("_pairs")
 
     tol = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
     balanced = F.coalesce(F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < tol, F.lit(False))
-    parseable = sku_fn.sku_parse_ok(F.col("sku_raw")) & times.created_ok(F.col("created_time"))
+    parseable = sku_fn.sku_parse_ok(F.col("sku_raw"), pairs=pairs) & F.col("_created").isNotNull()
     bad_parents = checks.check_order_balance(tables["order_lines"]).select("trade_id", F.lit(True).alias("_ob"))
 
     lines = paid.select(
@@ -142,11 +147,11 @@ def build_ledger(tables) -> LedgerResult:
         "qty",
         "paid",
         "refund",
-        sku_fn.sku_primary(F.col("sku_raw")).alias("sku"),
-        sku_fn.sku_extended(F.col("sku_raw")).alias("sku_v2"),
+        sku_fn.sku_primary(F.col("sku_raw"), pairs=pairs).alias("sku"),
+        sku_fn.sku_extended(F.col("sku_raw"), pairs=pairs).alias("sku_v2"),
         "link_id",
-        times.parse_created(F.col("created_time")).alias("created_time"),
-        F.to_date(times.parse_created(F.col("created_time"))).alias("order_date"),
+        F.col("_created").alias("created_time"),
+        F.to_date(F.col("_created")).alias("order_date"),
         "tracking_no",
         _any_null(checks.NOT_NULL_COLUMNS["order_lines"]).alias("_o_nn"),
         (F.col("_rows") > 1).alias("_o_uq"),

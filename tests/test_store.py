@@ -1,0 +1,34 @@
+"""Day stores: a rerun replaces only its days and clears days of its range that became empty."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tallyline.sources import store
+
+
+def test_write_days_replaces_and_clears(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "detail")
+    base = spark.range(30).select(
+        F.date_add(F.lit(dt.date(2024, 12, 1)), (F.col("id") % 10).cast("int")).alias("order_date"),
+        F.col("id").alias("v"),
+    )
+    store.write_days(base, path, dt.date(2024, 12, 1), dt.date(2024, 12, 10))
+    # The rerun covers days 3..6; day 5 has no rows any more, day 4 has new values.
+    rerun = base.filter(F.col("order_date").isin(dt.date(2024, 12, 3), dt.date(2024, 12, 4), dt.date(2024, 12, 6)))
+    rerun = rerun.withColumn("v", F.col("v") + 1000)
+    store.write_days(rerun, path, dt.date(2024, 12, 3), dt.date(2024, 12, 6))
+    stored = spark.read.parquet(path)
+    per_day = {r["order_date"]: r["n"] for r in stored.groupBy("order_date").agg(F.count("*").alias("n")).collect()}
+    assert dt.date(2024, 12, 5) not in per_day
+    assert per_day[dt.date(2024, 12, 1)] == 3 and per_day[dt.date(2024, 12, 4)] == 3
+    assert stored.filter(F.col("order_date") == dt.date(2024, 12, 4)).agg(F.min("v")).first()[0] >= 1000
+    assert stored.filter(F.col("order_date") == dt.date(2024, 12, 1)).agg(F.max("v")).first()[0] < 1000
+    # Running the same write again gives the same store.
+    before = sorted(map(tuple, stored.collect()))
+    store.write_days(rerun, path, dt.date(2024, 12, 3), dt.date(2024, 12, 6))
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == before
