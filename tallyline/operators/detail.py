@@ -89,16 +89,22 @@ def allocate_postage(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX
 
 def measure(lines: DataFrame) -> DataFrame:
     """Derive the per-line measures on priced, flagged, postage-allocated lines."""
-    return (
-        lines.withColumn("commission_fee", m.commission_fee())
-        .withColumn("commission_rate", m.commission_rate(F.col("commission_fee")))
-        .withColumn("real_discount", m.real_discount())
-        .withColumn("pending", m.pending())
-        .withColumn("real_refund", m.real_refund())
-        .withColumn("payable", m.factory_payable())
-        .withColumn("done", m.trade_done())
-        .withColumn("profit", m.line_profit())
-        .withColumn("high_refund", m.high_refund())
+    first = lines.withColumns(
+        {
+            "commission_fee": m.commission_fee(),
+            "real_discount": m.real_discount(),
+            "pending": m.pending(),
+            "real_refund": m.real_refund(),
+            "payable": m.factory_payable(),
+            "done": m.trade_done(),
+        }
+    )
+    return first.withColumns(
+        {
+            "commission_rate": m.commission_rate(F.col("commission_fee")),
+            "profit": m.line_profit(),
+            "high_refund": m.high_refund(),
+        }
     )
 
 

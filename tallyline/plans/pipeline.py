@@ -31,6 +31,7 @@ class Pipeline:
     ):
         self.tables = tables
         self.max_rows_per_task = max_rows_per_task
+        self._ledger_given = ledger is not None
         if ledger is not None:
             self.__dict__["ledger_result"] = ledger_ops.LedgerResult(ledger, None, None)
         if prices is not None:
@@ -69,10 +70,23 @@ class Pipeline:
         """Ledger lines with the SKU form their listing is priced by."""
         return detail_ops.choose_sku(self.ledger, self.tables["link_config"])
 
+    @cached_property
+    def stable_ledger(self) -> DataFrame:
+        """The ledger checkpointed once, for plans that read it from several branches.
+
+        Postage allocation reads the ledger twice (per-parcel cut-offs and the
+        lines themselves); a checkpoint computes its seven joins once and cuts the
+        lineage, so a lost executor does not recompute them.
+        """
+        if self._ledger_given:
+            return self.ledger
+        checkpoint_dir(self.spark)
+        return self.ledger.checkpoint(eager=True)
+
     @cached_property
     def wide_detail(self) -> DataFrame:
         return detail_ops.wide_detail(
-            self.ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task
+            self.stable_ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task
         )
 
     @property
@@ -84,7 +98,7 @@ class Pipeline:
 
     def allocated(self) -> DataFrame:
         """Ledger lines with price-list postage and allocated postage (no fake flag needed)."""
-        lines = detail_ops.attach_prices(self.lines_with_sku, self.prices)
+        lines = detail_ops.attach_prices(detail_ops.choose_sku(self.stable_ledger, self.tables["link_config"]), self.prices)
         return detail_ops.allocate_postage(lines, self.max_rows_per_task)
 
 

@@ -6,10 +6,8 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline import schemas
-from tallyline.sources.exports import select_spec
 
 EXPORT_NAMES = tuple(s.name for s in schemas.EXPORTS)
 CONFIG_NAMES = ("price_cells", "link_config", "fake_trades", "manifest")
@@ -23,16 +21,19 @@ _CONFIG_SCHEMAS = {
 }
 
 
-def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def declared_schema(name: str):
+    spec = schemas.SPEC_BY_NAME.get(name)
+    return spec.schema if spec is not None else _CONFIG_SCHEMAS[name]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder/name.parquet`` with its declared columns and types."""
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    if name in schemas.SPEC_BY_NAME:
-        return select_spec(df, schemas.SPEC_BY_NAME[name])
-    return _typed(df, _CONFIG_SCHEMAS[name])
+    """Read table ``name`` from ``folder/name.parquet`` with its declared columns and types.
+
+    The declared schema is given to the reader, so no file footer is read to
+    infer one and only the declared columns are scanned.  Exports in another
+    layout (portal headers, CSV) go through ``exports.read_export`` instead.
+    """
+    return spark.read.schema(declared_schema(name)).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 class Tables(Mapping):
