@@ -185,7 +185,7 @@ def build_ledger(tables) -> LedgerResult:
         ),
         "c": _bill_side(
             tables["credit"], "bill_id",
-            [sum_money(F.sum("credit_fee")).alias("credit_fee")],
+            [F.min_by("credit_fee", "bill_id").alias("credit_fee")],
             checks.NOT_NULL_COLUMNS["credit"], unique=True,
         ),
     }

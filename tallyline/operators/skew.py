@@ -15,6 +15,36 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS_PER_TASK = 250_000
 
 
+def key_salts(per_key: DataFrame, key: str, count_col: str, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
+    """(key, _salts): how many salted join keys each key is spread over (1 unless it is hot)."""
+    limit = int(max_rows_per_task)
+    salts = F.when(F.col(count_col) > limit, F.ceil(F.col(count_col) / F.lit(limit))).otherwise(F.lit(1))
+    return per_key.select(key, salts.cast("int").alias("_salts"))
+
+
+def salt_rows(rows: DataFrame, salts: DataFrame, key: str, row_id: str, salt_col: str = "_salt") -> DataFrame:
+    """Give each row a salt in [0, salts of its key): a hash of its row id for hot keys, 0 otherwise.
+
+    Only hot keys (more than one salt) are broadcast; there are at most
+    ``total rows / max_rows_per_task`` of them.
+    """
+    hot = F.broadcast(salts.filter(F.col("_salts") > 1).select(F.col(key).alias("_hot_key"), "_salts"))
+    salt = F.when(
+        F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(row_id)), F.col("_salts").cast("long"))
+    ).otherwise(F.lit(0))
+    return (
+        rows.join(hot, rows[key].eqNullSafe(hot["_hot_key"]), "left")
+        .withColumn(salt_col, salt.cast("int"))
+        .drop("_hot_key", "_salts")
+    )
+
+
+def explode_salts(values: DataFrame, salts: DataFrame, key: str, salt_col: str = "_salt") -> DataFrame:
+    """Replicate each key's values once per salt of that key (hot keys only have more than one)."""
+    with_salts = values.join(salts, key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    return with_salts.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+
+
 def attach_per_key(
     rows: DataFrame,
     per_key: DataFrame,
@@ -30,28 +60,16 @@ def attach_per_key(
     """
     limit = int(max_rows_per_task)
     with_salts = per_key.withColumn(
-        "_salts",
-        F.when(F.col(count_col) > limit, F.ceil(F.col(count_col) / F.lit(limit))).otherwise(F.lit(1)).cast("int"),
+        "_salts", F.when(F.col(count_col) > limit, F.ceil(F.col(count_col) / F.lit(limit))).otherwise(F.lit(1)).cast("int")
     )
-    hot = F.broadcast(with_salts.filter(F.col("_salts") > 1).select(F.col(key).alias("_hot_key"), "_salts"))
-
-    salted_rows = rows.join(hot, rows[key].eqNullSafe(hot["_hot_key"]), "left").withColumn(
-        "_salt",
-        F.when(
-            F.col("_salts").isNotNull(),
-            F.pmod(F.xxhash64(F.col(row_id)), F.col("_salts").cast("long")),
-        ).otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot_key", "_salts")
-
+    salted_rows = salt_rows(rows, with_salts.select(key, "_salts"), key, row_id)
     values = [c for c in per_key.columns if c not in (key, count_col)]
-    salted_keys = with_salts.select(
-        F.col(key).alias("_k"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt_r"),
-        *values,
+    salted_values = with_salts.select(
+        F.col(key).alias("_k"), F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"), *values
     )
     joined = salted_rows.join(
-        salted_keys,
-        (salted_rows[key] == salted_keys["_k"]) & (salted_rows["_salt"] == salted_keys["_salt_r"]),
+        salted_values,
+        (salted_rows[key] == salted_values["_k"]) & (salted_rows["_salt"] == salted_values["_salt"]),
         "left",
     )
-    return joined.drop("_k", "_salt", "_salt_r")
+    return joined.drop("_k", salted_values["_salt"]).drop("_salt")

@@ -30,28 +30,37 @@ def parcel_edges(ledger: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
-    """(trade_id, group_id) with group_id the smallest trade_id of the component."""
+    """(trade_id, group_id) with group_id the smallest trade_id of the component.
+
+    The edges carry two salts computed once: one spreading a hot order's edges,
+    one spreading a hot parcel's.  Each round only the small label tables are
+    replicated per salt of a hot key.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
-    per_parcel = edges.groupBy("tracking_no").agg(F.count("*").alias("_n"))
-    per_trade = edges.groupBy("trade_id").agg(F.count("*").alias("_n"))
+    trade_salts = skew.key_salts(edges.groupBy("trade_id").agg(F.count("*").alias("_n")), "trade_id", "_n", max_rows_per_task)
+    parcel_salts = skew.key_salts(
+        edges.groupBy("tracking_no").agg(F.count("*").alias("_n")), "tracking_no", "_n", max_rows_per_task
+    )
+    salted = skew.salt_rows(edges, trade_salts, "trade_id", "tracking_no", "_st")
+    salted = skew.salt_rows(salted, parcel_salts, "tracking_no", "trade_id", "_sp").checkpoint(eager=True)
+    trade_salts = trade_salts.checkpoint(eager=True)
+    parcel_salts = parcel_salts.checkpoint(eager=True)
 
     labels = edges.select("trade_id").distinct().withColumn("label", F.col("trade_id")).checkpoint(eager=True)
     while True:
         # Parcels take the smallest label among their orders.
-        trade_labels = per_trade.join(labels, "trade_id").select("trade_id", "_n", "label")
-        with_label = skew.attach_per_key(edges, trade_labels, "trade_id", "_n", "tracking_no", max_rows_per_task)
-        parcel_labels = with_label.groupBy("tracking_no").agg(F.min("label").alias("label"))
+        by_trade = skew.explode_salts(labels, trade_salts, "trade_id", "_st")
+        parcel_labels = salted.join(by_trade, ["trade_id", "_st"]).groupBy("tracking_no").agg(F.min("label").alias("label"))
         # Orders take the smallest label among their parcels.
-        parcel_keyed = per_parcel.join(parcel_labels, "tracking_no")
-        back = skew.attach_per_key(edges, parcel_keyed, "tracking_no", "_n", "trade_id", max_rows_per_task)
-        new_labels = back.groupBy("trade_id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "trade_id").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        by_parcel = skew.explode_salts(parcel_labels, parcel_salts, "tracking_no", "_sp")
+        new_labels = salted.join(by_parcel, ["tracking_no", "_sp"]).groupBy("trade_id").agg(F.min("label").alias("label"))
+        new_labels = new_labels.join(labels.withColumnRenamed("label", "_old"), "trade_id").withColumn(
+            "_changed", F.col("label") != F.col("_old")
+        ).drop("_old").checkpoint(eager=True)
+        labels = new_labels.drop("_changed")
+        if new_labels.filter(F.col("_changed")).limit(1).count() == 0:
             return labels.select("trade_id", F.col("label").alias("group_id"))
 
 

@@ -49,7 +49,7 @@ p_side AS (
   FROM (SELECT DISTINCT ON (bill_id) * FROM promotion) GROUP BY sub_trade_id
 ),
 c_side AS (
-  SELECT sub_trade_id, sum(credit_fee) AS credit_fee, bool_or(credit_fee IS NULL) AS nn, count(*) > 1 AS uq
+  SELECT sub_trade_id, arg_min(credit_fee, bill_id) AS credit_fee, bool_or(credit_fee IS NULL) AS nn, count(*) > 1 AS uq
   FROM (SELECT DISTINCT ON (bill_id) * FROM credit) GROUP BY sub_trade_id
 ),
 r_side AS (
