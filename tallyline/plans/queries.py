@@ -403,3 +403,11 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyline.sources import ingest
 
     return ingest.ingest_folder(spark, data_dir, fresh_store(spark, "ingest_exports"))
+
+
+def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid lines left out of the ledger, each with the sorted list of checks that flagged it."""
+    q = _pipe(spark, data_dir).quarantine
+    return q.groupBy("sub_trade_id", "trade_id").agg(
+        F.array_join(F.array_sort(F.collect_set("check_name")), ",").alias("checks")
+    )
