@@ -13,11 +13,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.schemas import PRICE_CELLS
@@ -115,6 +117,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows of every .xlsx and .zip file under ``folder``: (sheet, row_no, cells A..K)."""
+    # Ship the parser with the task, so executors need no installed copy of this module.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
