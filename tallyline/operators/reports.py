@@ -124,6 +124,20 @@ def report_ordering_keys() -> list[Column]:
     return [F.col("pending").desc(), F.col("lines").desc(), F.col("link_id").desc(), F.col("sku").desc()]
 
 
+# Display orders of the reports, applied only when a report is written for people to read.
+REPORT_ORDER = {
+    "payable_by_sku": [("pending", False), ("lines", False), ("link_id", False), ("sku", False)],
+    "profit_by_sku": [("link_id", False), ("sku", False)],
+    "gmv_by_sku": [("link_id", False), ("lines", False), ("sku", False)],
+    "price_template": [("link_id", True), ("sku", True)],
+}
+
+
+def sort_report(df: DataFrame, kind: str) -> DataFrame:
+    """Sort a report into its display order (a distributed range sort)."""
+    return df.orderBy(*[F.col(c).asc() if asc else F.col(c).desc() for c, asc in REPORT_ORDER[kind]])
+
+
 # ---------------------------------------------------------------------------
 # Period totals from one pass
 
