@@ -163,7 +163,8 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
     for name, table in period_report_tables(detail, start, end).items():
         order = reports.REPORT_ORDER.get(name)
         if order:  # display order inside each period's files, without a global sort
-            table = table.sortWithinPartitions(*[F.col(c).asc() if asc else F.col(c).desc() for c, asc in order])
+            keys = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+            table = table.sortWithinPartitions(F.col("period"), *keys)
         store.write_partitions(table, os.path.join(out, "reports", name), "period")
     label = range_label(start, end)
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
