@@ -32,9 +32,10 @@ def parcel_edges(ledger: DataFrame) -> DataFrame:
 def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
     """(trade_id, group_id) with group_id the smallest trade_id of the component.
 
-    The edges carry two salts computed once: one spreading a hot order's edges,
-    one spreading a hot parcel's.  Each round only the small label tables are
-    replicated per salt of a hot key.
+    Each edge carries, computed once, the salt counts of its order and parcel
+    (1 unless the key is hot) and its own salt for each side.  A round then
+    replicates the small label tables per salt and joins on (key, salt), so a
+    hot order or parcel is spread over several tasks; no other join is needed.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -43,22 +44,40 @@ def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_
     parcel_salts = skew.key_salts(
         edges.groupBy("tracking_no").agg(F.count("*").alias("_n")), "tracking_no", "_n", max_rows_per_task
     )
-    salted = skew.salt_rows(edges, trade_salts, "trade_id", "tracking_no", "_st")
-    salted = skew.salt_rows(salted, parcel_salts, "tracking_no", "trade_id", "_sp").checkpoint(eager=True)
-    trade_salts = trade_salts.checkpoint(eager=True)
-    parcel_salts = parcel_salts.checkpoint(eager=True)
+    salted = (
+        skew.salt_rows(edges, trade_salts, "trade_id", "tracking_no", "_st")
+        .join(trade_salts.withColumnRenamed("_salts", "_nt"), "trade_id")
+        .transform(lambda df: skew.salt_rows(df, parcel_salts, "tracking_no", "trade_id", "_sp"))
+        .join(parcel_salts.withColumnRenamed("_salts", "_np"), "tracking_no")
+        .checkpoint(eager=True)
+    )
+
+    def replicate(df: DataFrame, count_col: str, salt_col: str) -> DataFrame:
+        return df.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.col(count_col) - 1))).drop(count_col)
 
-    labels = edges.select("trade_id").distinct().withColumn("label", F.col("trade_id")).checkpoint(eager=True)
+    labels = salted.groupBy("trade_id").agg(F.first("_nt").alias("_nt")).withColumn("label", F.col("trade_id"))
+    labels = labels.checkpoint(eager=True)
     while True:
         # Parcels take the smallest label among their orders.
-        by_trade = skew.explode_salts(labels, trade_salts, "trade_id", "_st")
-        parcel_labels = salted.join(by_trade, ["trade_id", "_st"]).groupBy("tracking_no").agg(F.min("label").alias("label"))
+        by_trade = replicate(labels, "_nt", "_st")
+        parcel_labels = (
+            salted.select("trade_id", "_st", "tracking_no", "_np")
+            .join(by_trade, ["trade_id", "_st"])
+            .groupBy("tracking_no")
+            .agg(F.min("label").alias("label"), F.first("_np").alias("_np"))
+        )
         # Orders take the smallest label among their parcels.
-        by_parcel = skew.explode_salts(parcel_labels, parcel_salts, "tracking_no", "_sp")
-        new_labels = salted.join(by_parcel, ["tracking_no", "_sp"]).groupBy("trade_id").agg(F.min("label").alias("label"))
-        new_labels = new_labels.join(labels.withColumnRenamed("label", "_old"), "trade_id").withColumn(
-            "_changed", F.col("label") != F.col("_old")
-        ).drop("_old").checkpoint(eager=True)
+        by_parcel = replicate(parcel_labels, "_np", "_sp")
+        new_labels = (
+            salted.select("tracking_no", "_sp", "trade_id", "_nt")
+            .join(by_parcel, ["tracking_no", "_sp"])
+            .groupBy("trade_id")
+            .agg(F.min("label").alias("label"), F.first("_nt").alias("_nt"))
+            .join(labels.select("trade_id", F.col("label").alias("_old")), "trade_id")
+            .withColumn("_changed", F.col("label") != F.col("_old"))
+            .drop("_old")
+            .checkpoint(eager=True)
+        )
         labels = new_labels.drop("_changed")
         if new_labels.filter(F.col("_changed")).limit(1).count() == 0:
             return labels.select("trade_id", F.col("label").alias("group_id"))
