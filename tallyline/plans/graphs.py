@@ -10,7 +10,8 @@ nothing, with every order labelled by the smallest order id of its component.
 Each round is two partial aggregates and two joins; the joins use the salted
 per-key attach, so a parcel shared by very many orders (or an order with very
 many parcels) is split across tasks.  The labels are checkpointed every round
-to keep the plan short and to survive lost executors.
+(written as Parquet under the shared checkpoint folder) to keep the plan
+short and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures as m
 from tallyline.operators import skew
 from tallyline.plans.pipeline import Pipeline
-from tallyline.session import checkpoint_dir
+from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
 
@@ -37,9 +38,7 @@ def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_
     replicates the small label tables per salt and joins on (key, salt), so a
     hot order or parcel is spread over several tasks; no other join is needed.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "parcel-edges")
     trade_salts = skew.key_salts(edges.groupBy("trade_id").agg(F.count("*").alias("_n")), "trade_id", "_n", max_rows_per_task)
     parcel_salts = skew.key_salts(
         edges.groupBy("tracking_no").agg(F.count("*").alias("_n")), "tracking_no", "_n", max_rows_per_task
@@ -49,14 +48,14 @@ def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_
         .join(trade_salts.withColumnRenamed("_salts", "_nt"), "trade_id")
         .transform(lambda df: skew.salt_rows(df, parcel_salts, "tracking_no", "trade_id", "_sp"))
         .join(parcel_salts.withColumnRenamed("_salts", "_np"), "tracking_no")
-        .checkpoint(eager=True)
     )
+    salted = materialize(salted, "salted-edges")
 
     def replicate(df: DataFrame, count_col: str, salt_col: str) -> DataFrame:
         return df.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.col(count_col) - 1))).drop(count_col)
 
     labels = salted.groupBy("trade_id").agg(F.first("_nt").alias("_nt")).withColumn("label", F.col("trade_id"))
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "labels")
     while True:
         # Parcels take the smallest label among their orders.
         by_trade = replicate(labels, "_nt", "_st")
@@ -76,8 +75,8 @@ def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_
             .join(labels.select("trade_id", F.col("label").alias("_old")), "trade_id")
             .withColumn("_changed", F.col("label") != F.col("_old"))
             .drop("_old")
-            .checkpoint(eager=True)
         )
+        new_labels = materialize(new_labels, "labels")
         labels = new_labels.drop("_changed")
         if new_labels.filter(F.col("_changed")).limit(1).count() == 0:
             return labels.select("trade_id", F.col("label").alias("group_id"))

@@ -19,17 +19,11 @@ from tallyline.functions.measures import round2, sum_money
 from tallyline.operators import checks, reconcile, reports
 from tallyline.operators import prices as price_ops
 from tallyline.plans.pipeline import Pipeline
-from tallyline.session import checkpoint_dir
+from tallyline.session import materialize
 from tallyline.sources import exports, store
 from tallyline.sources.tables import Tables
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared checkpoint folder (never executor-local storage)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
@@ -39,7 +33,7 @@ def _date(d) -> dt.date:
 
 def write_ledger(pipe: Pipeline, out: str) -> DataFrame:
     """Write the ledger and the quarantine of flagged sub-orders; return the stored ledger."""
-    joined = materialize(pipe.ledger_result.joined)
+    joined = materialize(pipe.ledger_result.joined, "ledger-flagged")
     ledger = joined.filter(F.size("_checks") == 0).drop("_checks")
     quarantine = joined.filter(F.size("_checks") > 0).select(
         "sub_trade_id", "trade_id", F.explode("_checks").alias("check_name")
@@ -51,7 +45,7 @@ def write_ledger(pipe: Pipeline, out: str) -> DataFrame:
 
 def write_prices(pipe: Pipeline, out: str) -> DataFrame:
     """Write the price list and its problem report (duplicate and incomplete pairs); return the price list."""
-    rows = materialize(pipe.price_rows)
+    rows = materialize(pipe.price_rows, "price-rows")
     store.write_table(price_ops.price_duplicates(rows), os.path.join(out, "price_problems"))
     store.write_table(price_ops.price_list(rows), os.path.join(out, "prices"))
     return store.read_table(pipe.spark, os.path.join(out, "prices"))
@@ -73,7 +67,7 @@ def write_detail(pipe: Pipeline, out: str, start=None, end=None) -> DataFrame:
     Only the days of [start, end] are replaced (all days when no range is given);
     days of the range that became empty are cleared.
     """
-    wide = materialize(pipe.wide_detail)
+    wide = materialize(pipe.wide_detail, "detail")
     unpriced = checks.check_price_coverage(pipe.lines_with_sku, pipe.prices)
     store.write_table(unpriced, os.path.join(out, "unpriced"))
     store.write_table(checks.check_trade_state(wide), os.path.join(out, "trade_state"))
@@ -186,7 +180,7 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
 def reconcile_shipments(spark: SparkSession, detail_path: str, manifest: DataFrame, out: str) -> DataFrame:
     """Match the stored detail with the manifest; write the shipment view, missing ids and totals."""
     detail = store.read_table(spark, detail_path)
-    lines = materialize(reconcile.shipped_lines(detail, manifest))
+    lines = materialize(reconcile.shipped_lines(detail, manifest), "shipped-lines")
     store.write_table(reconcile.shipment_view(lines), os.path.join(out, "shipment_view"))
     store.write_table(reconcile.missing_shipments(manifest, detail), os.path.join(out, "missing_shipments"))
     store.write_table(reconcile.shipped_total(lines), os.path.join(out, "shipped_total"))

@@ -27,8 +27,8 @@ from tallyline import schemas
 from tallyline.functions import measures as m
 from tallyline.operators import detail as detail_ops
 from tallyline.operators import reconcile
-from tallyline.plans.jobs import materialize
 from tallyline.plans.pipeline import Pipeline
+from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
@@ -81,7 +81,7 @@ def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("high_refund", m.high_refund().cast("double"))
         .withColumn("done", m.trade_done())
     )
-    lines = materialize(lines)  # iterative training rereads its input: fix it once
+    lines = materialize(lines, "refund-features")  # iterative training rereads its input: fix it once
     labelled = lines.filter(F.col("done"))
     train, test = labelled.filter(~holdout("sub_trade_id")), labelled.filter(holdout("sub_trade_id"))
     model = _classifier(["f_link"], ["f_qty", "f_paid", "f_discount", "f_hour", "f_weekday", "f_trade_lines"], "high_refund").fit(train)
@@ -131,7 +131,8 @@ def fake_order_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Pipeline(tables).ledger
     fakes = detail_ops.fake_trade_set(tables["fake_trades"]).select("trade_id", F.lit(1.0).alias("is_fake"))
     orders = materialize(
-        order_features(ledger, tables["manifest"]).join(fakes, "trade_id", "left").fillna(0.0, ["is_fake"])
+        order_features(ledger, tables["manifest"]).join(fakes, "trade_id", "left").fillna(0.0, ["is_fake"]),
+        "order-features",
     )
     numeric = ["f_lines", "f_paid", "f_qty", "f_refunded", "f_settled", "f_settle_ratio", "f_tracked", "f_hour", "f_listings", "f_in_manifest"]
     train, test = orders.filter(~holdout("trade_id")), orders.filter(holdout("trade_id"))

@@ -15,7 +15,7 @@ from tallyline.operators import detail as detail_ops
 from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.operators import skew
-from tallyline.session import checkpoint_dir
+from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
 
@@ -75,13 +75,13 @@ class Pipeline:
         """The ledger checkpointed once, for plans that read it from several branches.
 
         Postage allocation reads the ledger twice (per-parcel cut-offs and the
-        lines themselves); a checkpoint computes its seven joins once and cuts the
-        lineage, so a lost executor does not recompute them.
+        lines themselves); writing it once as Parquet under the checkpoint folder
+        computes its seven joins once and cuts the lineage, so a lost executor
+        does not recompute them, and later reads prune its columns.
         """
         if self._ledger_given:
             return self.ledger
-        checkpoint_dir(self.spark)
-        return self.ledger.checkpoint(eager=True)
+        return materialize(self.ledger, "ledger")
 
     @cached_property
     def wide_detail(self) -> DataFrame:
@@ -106,7 +106,7 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
     """Number rows from 1 in a total order without gathering them into one task.
 
     The rows are range-partitioned and sorted, each row takes its partition id
-    and index, and the result is checkpointed (so the sampled range boundaries
+    and index, and the result is materialised (so the sampled range boundaries
     are fixed).  Offsets come from the per-partition counts, a table with one
     row per partition, which is broadcast back.
     """
@@ -115,8 +115,7 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    checkpoint_dir(df.sparkSession)
-    fixed = sorted_rows.checkpoint(eager=True)
+    fixed = materialize(sorted_rows, "positions")
     counts = fixed.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: the running offset window and the broadcast are bounded by the partition count.
     offsets = counts.select(

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.tallyline.store.dir"
 
@@ -51,6 +51,18 @@ def fresh_store(spark: SparkSession, name: str) -> str:
     return os.path.join(store_root(spark), name, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) like ``checkpoint()``, but the stored table is columnar:
+    later reads prune columns and push filters down to it.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Settings every job relies on: adaptive execution with skew splitting and a fixed zone."""
     return (
