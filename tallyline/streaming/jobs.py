@@ -121,17 +121,9 @@ def fee_totals(streams: dict[str, DataFrame]) -> DataFrame:
     return rows.groupBy("sub_trade_id").agg(*[fee(n) for n in FEE_SOURCES], F.count("*").alias("bills"))
 
 
-INTAKE_COLUMNS = ["sub_trade_id", "trade_id", "paid", "refund", "order_status", "tracking_no", "created_time"]
-
-
 def paid_intake(order_lines: DataFrame) -> DataFrame:
-    """Distinct paid export rows (identical rows once, across batches and restarts)."""
-    paid = order_lines.filter(F.col("payment_id").isNotNull())
-    return paid.dropDuplicates(order_lines.columns).select(
-        *[c for c in INTAKE_COLUMNS if c not in ("refund", "tracking_no")],
-        F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)).alias("refund"),
-        F.coalesce(F.col("tracking_no"), F.lit("")).alias("tracking_no"),
-    ).select(*INTAKE_COLUMNS)
+    """Distinct paid export rows, whole (identical rows once, across batches and restarts)."""
+    return order_lines.filter(F.col("payment_id").isNotNull()).dropDuplicates(order_lines.columns)
 
 
 def refund_state(refunds: DataFrame) -> DataFrame:
@@ -184,10 +176,23 @@ def order_stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_view(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stored paid lines with ``conflicted``: the sub-order has more than one distinct paid row."""
+    """Stored paid lines with ``conflicted``: the sub-order has more than one distinct paid row.
+
+    Whole export rows are stored, so two re-exports that differ only in columns
+    not shown here still count as two rows.
+    """
     rows = spark.read.parquet(table_path).drop("batch_id").distinct()
     counts = rows.groupBy("sub_trade_id").agg((F.count("*") > 1).alias("conflicted"))
-    return rows.join(counts, "sub_trade_id").select(*INTAKE_COLUMNS, "conflicted")
+    return rows.join(counts, "sub_trade_id").select(
+        "sub_trade_id",
+        "trade_id",
+        "paid",
+        F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)).alias("refund"),
+        "order_status",
+        F.coalesce(F.col("tracking_no"), F.lit("")).alias("tracking_no"),
+        "created_time",
+        "conflicted",
+    )
 
 
 def refund_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:

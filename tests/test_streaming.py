@@ -54,3 +54,16 @@ def test_order_intake_flags_conflicts(spark, sf_small):
     subs = [r["sub_trade_id"] for r in intake]
     conflicted = {r["sub_trade_id"] for r in intake if r["conflicted"]}
     assert conflicted == {s for s in subs if subs.count(s) > 1}
+
+
+def test_intake_conflicts_count_whole_rows(spark):
+    from builders import frame, order_row
+
+    # Made-up re-export that differs only in a column the intake does not show.
+    rows = [order_row("S1", "T1", 10), dict(order_row("S1", "T1", 10), supplier_name="other"), order_row("S2", "T2", 5)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(frame(spark, schemas.ORDER_LINES, rows), os.path.join(root, "src"), 2)
+    stream = sj.paid_intake(sj.read_stream(spark, os.path.join(root, "src"), schemas.ORDER_LINES))
+    sj.run(stream, os.path.join(root, "table"), os.path.join(root, "ck"), "append")
+    got = sorted((r["sub_trade_id"], r["conflicted"]) for r in sj.intake_view(spark, os.path.join(root, "table")).collect())
+    assert got == [("S1", True), ("S1", True), ("S2", False)]
