@@ -69,7 +69,7 @@ def payable_total(detail: DataFrame, start=None, end=None) -> DataFrame:
     return payable_by_sku(detail, start, end).agg(_z(round2(F.sum("payable"))).alias("payable_total"))
 
 
-def _profit_aggs(prefix_all: bool = True) -> list[Column]:
+def _profit_aggs() -> list[Column]:
     real = ~F.col("is_fake")
     done = F.col("done")
     high = F.col("high_refund") == 1

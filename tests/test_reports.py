@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyline.functions import measures as m
 from tallyline.operators import analytics, reports
