@@ -140,3 +140,14 @@ def top_skus_by_profit(profit_by_sku: DataFrame, k: int = 20) -> DataFrame:
         )
 
     return side("top", F.col("profit").desc()).unionByName(side("bottom", F.col("profit").asc()))
+
+
+def settlement_lag_by_listing(ledger: DataFrame, settlements: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Days from order to (last) settlement per listing: line count, mean, approximate median and 90th percentile."""
+    last = dedupe_records(settlements, "settle_id").groupBy("sub_trade_id").agg(F.max("settle_time").alias("_settled_at"))
+    lag = F.datediff(F.to_date("_settled_at"), F.col("order_date")).cast("double")
+    rows = ledger.filter(F.col("settled").isNotNull()).join(last, "sub_trade_id").withColumn("lag_days", lag)
+    pct = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
+    return rows.groupBy("link_id").agg(
+        F.count("*").alias("lines"), F.avg("lag_days").alias("mean_days"), pct.alias("_p")
+    ).select("link_id", "lines", "mean_days", F.col("_p")[0].alias("p50_days"), F.col("_p")[1].alias("p90_days"))

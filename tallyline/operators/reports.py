@@ -69,7 +69,7 @@ def payable_total(detail: DataFrame, start=None, end=None) -> DataFrame:
     return payable_by_sku(detail, start, end).agg(_z(round2(F.sum("payable"))).alias("payable_total"))
 
 
-def _profit_aggs() -> list[Column]:
+def profit_aggregates() -> list[Column]:
     real = ~F.col("is_fake")
     done = F.col("done")
     high = F.col("high_refund") == 1
@@ -86,7 +86,7 @@ def _profit_aggs() -> list[Column]:
 
 
 def profit_by_sku(detail: DataFrame, start=None, end=None) -> DataFrame:
-    return in_range(detail, start, end).groupBy("link_id", "sku").agg(*_profit_aggs())
+    return in_range(detail, start, end).groupBy("link_id", "sku").agg(*profit_aggregates())
 
 
 def profit_total(detail: DataFrame, start=None, end=None) -> DataFrame:

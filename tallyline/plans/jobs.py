@@ -130,7 +130,7 @@ def period_report_tables(detail: DataFrame, start, end) -> dict[str, DataFrame]:
     )
     profit_sku = (
         rows.groupingSets(sets("link_id", "sku"), "order_date", "link_id", "sku")
-        .agg(*reports._profit_aggs(), period_col().alias("period"))
+        .agg(*reports.profit_aggregates(), period_col().alias("period"))
         .drop("order_date")
     )
     gmv_sku = (

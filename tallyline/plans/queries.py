@@ -411,3 +411,9 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.groupBy("sub_trade_id", "trade_id").agg(
         F.array_join(F.array_sort(F.collect_set("check_name")), ",").alias("checks")
     )
+
+
+def settlement_lag_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listing's settled lines waited for their settlement, to plan cash."""
+    p = _pipe(spark, data_dir)
+    return analytics.settlement_lag_by_listing(p.ledger, p.tables["settlements"])

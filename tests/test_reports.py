@@ -84,3 +84,12 @@ def test_real_discount_rounds_half_up(spark, paid, price, qty, want):
     df = spark.createDataFrame([(D(paid), D(price), qty)], "paid decimal(18,2), price decimal(18,2), qty bigint")
     got = df.select(m.real_discount()).first()[0]
     assert got == (None if want is None else D(want))
+
+
+def test_settlement_lag_by_listing(pipe):
+    from tallyline.operators import analytics
+
+    rows = analytics.settlement_lag_by_listing(pipe.ledger, pipe.tables["settlements"]).collect()
+    assert rows and all(r["lines"] > 0 and r["p50_days"] <= r["p90_days"] for r in rows)
+    settled = pipe.ledger.filter("settled is not null").count()
+    assert sum(r["lines"] for r in rows) == settled
