@@ -1,8 +1,9 @@
 """The order ledger: one validated row per paid sub-order with its bills attached.
 
 Plan shape: the order export is de-duplicated map-side and partitioned by
-``sub_trade_id``; the six per-line bill aggregates are left-joined on that same
-key, so the order side is shuffled once.  Data checks ride along as flag
+``sub_trade_id``; the five bills are stacked, de-duplicated and reduced to one
+row per line in a single aggregate, and that and the successful refunds are
+left-joined on the same key, so the order side is shuffled once.  Data checks ride along as flag
 columns and flagged lines go to quarantine instead of the ledger.
 """
 
@@ -99,18 +100,68 @@ def _any_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _bill_side(bill: DataFrame, record_id: str, values: list[Column], checked: list[str], unique: bool) -> DataFrame:
-    """One row per sub-order: the bill's per-line values plus the flags its rows raise.
+# Each bill as (source tag, record id, sub-order, amount, text, plan id, "a needed column is null").
+_BILL_ROWS = {
+    "s": ("settlements", "settle_id", "settled", None, None),
+    "i": ("insurance", "bill_id", "insurance_fee", "category", None),
+    "m": ("marketing", "bill_id", "plan_fee", "plan_name", "plan_id"),
+    "p": ("promotion", "bill_id", "promotion_fee", "promotion_rate", None),
+    "c": ("credit", "bill_id", "credit_fee", None, None),
+}
+
+
+def stacked_bills(tables) -> DataFrame:
+    """The five bills stacked into one table: (src, rid, sub_trade_id, amount, text, plan_id, nn)."""
+    parts = []
+    for tag, (name, rid, amount, text, plan) in _BILL_ROWS.items():
+        needed = checks.NOT_NULL_COLUMNS[name]
+        parts.append(
+            tables[name].select(
+                F.lit(tag).alias("src"),
+                F.col(rid).alias("rid"),
+                "sub_trade_id",
+                F.col(amount).cast(schemas.MONEY).alias("amount"),
+                (F.col(text) if text else F.lit(None)).cast("string").alias("text"),
+                (F.col(plan) if plan else F.lit(None)).cast("string").alias("plan_id"),
+                _any_null(needed).alias("nn"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
 
-    ``nn_flag``: some row has a null in a needed column (check_not_null);
-    ``uq_flag``: more than one distinct bill where at most one is allowed (check_unique).
+def bills_by_line(tables) -> DataFrame:
+    """All bill values and flags of a sub-order from one de-duplication and one aggregate.
+
+    Copies of a bill row (same source and record id) collapse map-side; the
+    per-line aggregate is partial too.  Per source it yields the line's values
+    (sums for settlements and marketing, the single row's values for the
+    one-row bills), ``_X_nn`` (a needed column is null) and ``_X_uq`` (more than
+    one distinct bill where at most one is allowed).
     """
-    rows = bills.dedupe_records(bill, record_id)
-    aggs = [*values, F.count_if(_any_null(checked)).alias("_nulls"), F.count("*").alias("_bills")]
-    side = rows.groupBy("sub_trade_id").agg(*aggs)
-    return side.withColumn("_nn", F.col("_nulls") > 0).withColumn(
-        "_uq", (F.col("_bills") > 1) if unique else F.lit(False)
-    ).drop("_nulls", "_bills")
+    rows = stacked_bills(tables).dropDuplicates(["src", "rid"])
+
+    def of(tag: str, c: str) -> Column:
+        return F.when(F.col("src") == tag, F.col(c))
+
+    def one(tag: str, c: str) -> Column:
+        return F.min_by(of(tag, c), of(tag, "rid"))
+
+    names = F.array_sort(F.collect_set(of("m", "text")))
+    aggs = [
+        sum_money(F.sum(of("s", "amount"))).alias("settled"),
+        one("i", "text").alias("category"),
+        one("i", "amount").alias("insurance_fee"),
+        F.when(F.size(names) > 0, F.array_join(names, "|")).alias("plan_names"),
+        sum_money(F.sum(of("m", "amount"))).alias("plan_fee"),
+        one("p", "text").alias("promotion_rate"),
+        one("p", "amount").alias("promotion_fee"),
+        one("c", "amount").alias("credit_fee"),
+    ]
+    for tag in _BILL_ROWS:
+        aggs.append(F.bool_or((F.col("src") == tag) & F.col("nn")).alias(f"_{tag}_nn"))
+    for tag in ("i", "p", "c"):
+        aggs.append((F.count_if(F.col("src") == tag) > 1).alias(f"_{tag}_uq"))
+    return rows.groupBy("sub_trade_id").agg(*aggs)
 
 
 def build_ledger(tables) -> LedgerResult:
@@ -118,8 +169,8 @@ def build_ledger(tables) -> LedgerResult:
 
     The checks run fused into the plan: row-level checks are columns, the
     order-line uniqueness check is a count over the sub-order partitioning the
-    bill joins use anyway, and each bill's null and uniqueness flags come out of
-    the same per-line aggregate that supplies its values.  Only the parent
+    bill join uses anyway, and the bills' null and uniqueness flags come out of
+    the same per-line aggregate that supplies their values.  Only the parent
     balance check needs its own aggregate (by trade_id).
     """
     orders = checks.distinct_orders(tables["order_lines"])
@@ -159,36 +210,6 @@ def build_ledger(tables) -> LedgerResult:
         (~parseable).alias("_o_pa"),
     )
 
-    sides = {
-        "s": _bill_side(
-            tables["settlements"], "settle_id",
-            [sum_money(F.sum("settled")).alias("settled")],
-            checks.NOT_NULL_COLUMNS["settlements"], unique=False,
-        ),
-        "i": _bill_side(
-            tables["insurance"], "bill_id",
-            [F.min_by("category", "bill_id").alias("category"), F.min_by("insurance_fee", "bill_id").alias("insurance_fee")],
-            checks.NOT_NULL_COLUMNS["insurance"], unique=True,
-        ),
-        "m": _bill_side(
-            tables["marketing"], "bill_id",
-            [
-                F.array_join(F.array_sort(F.collect_set("plan_name")), "|").alias("_names"),
-                sum_money(F.sum("plan_fee")).alias("plan_fee"),
-            ],
-            checks.NOT_NULL_COLUMNS["marketing"], unique=False,
-        ).withColumn("plan_names", F.when(F.col("_names") != "", F.col("_names"))).drop("_names"),
-        "p": _bill_side(
-            tables["promotion"], "bill_id",
-            [F.min_by("promotion_rate", "bill_id").alias("promotion_rate"), F.min_by("promotion_fee", "bill_id").alias("promotion_fee")],
-            checks.NOT_NULL_COLUMNS["promotion"], unique=True,
-        ),
-        "c": _bill_side(
-            tables["credit"], "bill_id",
-            [F.min_by("credit_fee", "bill_id").alias("credit_fee")],
-            checks.NOT_NULL_COLUMNS["credit"], unique=True,
-        ),
-    }
     ok_refunds = tables["refunds"].filter(
         (F.col("refund_status") == F.lit(schemas.REFUND_OK))
         & F.col("sub_trade_id").isNotNull()
@@ -200,11 +221,7 @@ def build_ledger(tables) -> LedgerResult:
         (F.min("shipping_status") != F.max("shipping_status")).alias("_r_uq"),
     )
 
-    joined = lines
-    for tag, side in sides.items():
-        side = side.withColumnRenamed("_nn", f"_{tag}_nn").withColumnRenamed("_uq", f"_{tag}_uq")
-        joined = joined.join(side, "sub_trade_id", "left")
-    joined = joined.join(refunds, "sub_trade_id", "left")
+    joined = lines.join(bills_by_line(tables), "sub_trade_id", "left").join(refunds, "sub_trade_id", "left")
     # Parent flags last, after the joins that share the sub-order partitioning.
     joined = joined.join(bad_parents, "trade_id", "left").withColumnRenamed("_ob", "_o_ob")
 
