@@ -21,6 +21,7 @@ class QualityGateError(RuntimeError):
 
 def check_outputs(pipe: Pipeline) -> dict[str, DataFrame]:
     t = pipe.tables
+    detail = pipe.wide_detail  # materialises the ledger once; the coverage check below reuses it
     return {
         "not_null": checks.check_not_null(t),
         "unique": checks.check_unique(t),
@@ -29,7 +30,7 @@ def check_outputs(pipe: Pipeline) -> dict[str, DataFrame]:
         "price_coverage": checks.check_price_coverage(pipe.lines_with_sku, pipe.prices),
         "parseable": checks.check_parseable(t["order_lines"]),
         "price_duplicates": pipe.price_problems,
-        "trade_state": checks.check_trade_state(pipe.wide_detail),
+        "trade_state": checks.check_trade_state(detail),
     }
 
 

@@ -65,10 +65,14 @@ class Pipeline:
     def price_problems(self) -> DataFrame:
         return price_ops.price_duplicates(self.price_rows)
 
+    def _reusable_ledger(self) -> DataFrame:
+        """The materialised ledger if this run already wrote one, else the lazy plan."""
+        return self.__dict__.get("stable_ledger", self.ledger)
+
     @cached_property
     def lines_with_sku(self) -> DataFrame:
         """Ledger lines with the SKU form their listing is priced by."""
-        return detail_ops.choose_sku(self.ledger, self.tables["link_config"])
+        return detail_ops.choose_sku(self._reusable_ledger(), self.tables["link_config"])
 
     @cached_property
     def stable_ledger(self) -> DataFrame:
@@ -94,7 +98,7 @@ class Pipeline:
         return detail_ops.profit_detail(self.wide_detail)
 
     def ledger_with_fake(self) -> DataFrame:
-        return detail_ops.flag_fake(self.ledger, self.tables["fake_trades"])
+        return detail_ops.flag_fake(self._reusable_ledger(), self.tables["fake_trades"])
 
     def allocated(self) -> DataFrame:
         """Ledger lines with price-list postage and allocated postage (no fake flag needed)."""
