@@ -87,3 +87,18 @@ def test_quarantine(dirty):
 def test_clean_line_keeps_one_bill_copy(dirty):
     row = [r for r in Pipeline(dirty).ledger.collect() if r["sub_trade_id"] == "S11"][0]
     assert row["insurance_fee"] == D("1.00") and row["settled"] == D("9.50") and row["shipping_status"] == "SHIPPED"
+
+
+def test_quality_gate_strict_fails_after_writing(spark, dirty):
+    import os
+    import tempfile
+
+    from tallyline.plans import gate
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(gate.QualityGateError):
+        gate.quality_gate(Pipeline(dirty), out, strict=True)
+    summary = {r["check_name"]: r["violations"] for r in spark.read.parquet(os.path.join(out, "summary")).collect()}
+    assert summary["line_balance"] == 2 and summary["unique"] == 3 and summary["parseable"] == 2
+    assert set(summary) == {"not_null", "unique", "line_balance", "order_balance", "price_coverage", "parseable",
+                            "price_duplicates", "trade_state"}
