@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
+from tallyline.functions import times
 from tallyline.schemas import ExportSpec
 
 
@@ -51,16 +52,17 @@ def read_export(spark: SparkSession, path: str, spec: ExportSpec, fmt: str = "pa
     return select_spec(reader.format(fmt).load(path), spec)
 
 
-def _day_start(day: str | dt.date, plus_days: int = 0) -> Column:
+def day_start(day: str | dt.date, plus_days: int = 0) -> Column:
+    """Midnight of ``day + plus_days`` as a wall-clock (zone-less) timestamp, whatever the session zone."""
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    return F.lit(dt.datetime.combine(d + dt.timedelta(days=plus_days), dt.time()))
+    return F.expr(f"TIMESTAMP_NTZ '{(d + dt.timedelta(days=plus_days)).isoformat()} 00:00:00'")
 
 
 def window_orders(orders: DataFrame, start: str, run_date: str) -> DataFrame:
     """Orders paid in [start, run_date + 1 day); unpaid rows (no paid time) stay, as the export lists them."""
-    paid_ts = F.try_to_timestamp(F.col("paid_time"), F.lit(schemas.CREATED_TIME_FORMAT)).cast("timestamp_ntz")
+    paid_ts = times.parse_created(F.col("paid_time"))
     keep = F.col("paid_time").isNull() | (
-        (paid_ts >= _day_start(start)) & (paid_ts < _day_start(run_date, 1))
+        (paid_ts >= day_start(start)) & (paid_ts < day_start(run_date, 1))
     )
     return orders.filter(keep)
 
@@ -68,7 +70,7 @@ def window_orders(orders: DataFrame, start: str, run_date: str) -> DataFrame:
 def window_time(df: DataFrame, time_col: str, start: str, end_exclusive_days: int, run_date: str) -> DataFrame:
     """Rows whose ``time_col`` is in [start 00:00, run_date + end_exclusive_days 00:00)."""
     c = F.col(time_col)
-    return df.filter((c >= _day_start(start)) & (c < _day_start(run_date, end_exclusive_days)))
+    return df.filter((c >= day_start(start)) & (c < day_start(run_date, end_exclusive_days)))
 
 
 def source_window(tables: dict[str, DataFrame], start: str, run_date: str) -> dict[str, DataFrame]:
