@@ -46,6 +46,27 @@ def cumulative_factory_payable(daily: DataFrame) -> DataFrame:
     )
 
 
+def supplier_statement_by_month(detail: DataFrame) -> DataFrame:
+    """Each factory's monthly statement: lines, quantity, lines still pending, payable, paid, refunds and running payable.
+
+    The monthly aggregate is combined map-side before the shuffle, so a factory
+    holding most lines costs no more than any other; the running total is a
+    window over one factory's months (a few rows per factory).
+    """
+    rows = detail.filter(~F.col("is_fake") & F.col("factory").isNotNull())
+    zero = F.lit(0).cast(schemas.SUM_MONEY)
+    monthly = rows.groupBy("factory", F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("lines"),
+        F.sum("qty").cast("long").alias("qty"),
+        F.count_if(F.col("pending")).alias("pending_lines"),
+        F.coalesce(sum_money(F.sum("payable")), zero).alias("payable"),
+        sum_money(F.sum("paid")).alias("paid"),
+        sum_money(F.sum("refund")).alias("refund"),
+    )
+    per_factory = Window.partitionBy("factory").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("running_payable", sum_money(F.sum("payable").over(per_factory)))
+
+
 FEE_COLUMNS = ["paid", "refund", "commission_fee", "credit_fee", "plan_fee", "insurance_fee", "promotion_fee", "payable", "profit"]
 
 

@@ -295,6 +295,11 @@ def cumulative_factory_payable(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cumulative_factory_payable(daily)
 
 
+def supplier_statement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payable statement per factory, for settling with suppliers month by month."""
+    return analytics.supplier_statement_by_month(_pipe(spark, data_dir).wide_detail)
+
+
 def fee_breakdown_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fee_breakdown_by_listing(_pipe(spark, data_dir).wide_detail)
 

@@ -93,3 +93,44 @@ def test_settlement_lag_by_listing(pipe):
     assert rows and all(r["lines"] > 0 and r["p50_days"] <= r["p90_days"] for r in rows)
     settled = pipe.ledger.filter("settled is not null").count()
     assert sum(r["lines"] for r in rows) == settled
+
+
+def test_supplier_statement_by_month_on_built_rows(spark):
+    from tallyline.operators import analytics
+
+    rows = [
+        # factory, order_date, qty, is_fake, pending, payable, paid, refund
+        ("F1", dt.date(2024, 11, 30), 2, False, False, D("10.00"), D("30.00"), D("0.00")),
+        ("F1", dt.date(2024, 11, 1), 1, False, True, D("0.00"), D("12.00"), D("0.00")),
+        ("F1", dt.date(2024, 12, 1), 3, False, False, D("7.50"), D("40.00"), D("5.00")),
+        ("F1", dt.date(2024, 12, 2), 1, True, False, D("99.00"), D("99.00"), D("0.00")),  # listed fake: left out
+        (None, dt.date(2024, 12, 2), 1, False, False, D("4.00"), D("8.00"), D("0.00")),  # no factory: left out
+        ("F2", dt.date(2024, 12, 31), 1, False, False, None, D("9.00"), None),
+    ]
+    schema = ("factory string, order_date date, qty int, is_fake boolean, pending boolean, "
+              "payable decimal(18,2), paid decimal(18,2), refund decimal(18,2)")
+    got = {
+        (r["factory"], r["month"]): r
+        for r in analytics.supplier_statement_by_month(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert sorted(got) == [("F1", dt.date(2024, 11, 1)), ("F1", dt.date(2024, 12, 1)), ("F2", dt.date(2024, 12, 1))]
+    nov, dec, f2 = got[("F1", dt.date(2024, 11, 1))], got[("F1", dt.date(2024, 12, 1))], got[("F2", dt.date(2024, 12, 1))]
+    assert (nov["lines"], nov["qty"], nov["pending_lines"], nov["payable"], nov["running_payable"]) == (2, 3, 1, D("10.00"), D("10.00"))
+    assert (dec["lines"], dec["payable"], dec["paid"], dec["refund"], dec["running_payable"]) == (1, D("7.50"), D("40.00"), D("5.00"), D("17.50"))
+    assert (f2["payable"], f2["refund"], f2["running_payable"]) == (D("0.00"), None, D("0.00"))
+
+
+def test_supplier_statement_by_month_adds_up_to_factory_totals(pipe):
+    from tallyline.operators import analytics
+
+    wide = pipe.wide_detail
+    months = analytics.supplier_statement_by_month(wide).collect()
+    totals: dict = {}
+    for r in reports.payable_by_factory(wide).collect():
+        totals[r["factory"]] = totals.get(r["factory"], 0) + r["payable"]
+    last = {}
+    for r in months:
+        if r["factory"] not in last or r["month"] > last[r["factory"]]["month"]:
+            last[r["factory"]] = r
+    assert {f: r["running_payable"] for f, r in last.items()} == totals
+    assert sum(r["lines"] for r in months) == wide.filter("not is_fake and factory is not null").count()
