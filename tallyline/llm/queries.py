@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.decontaminate import mark_passages
+from tallyline.llm.importance import resample
+from tallyline.llm.language import identify_languages, learn_languages
 from tallyline.llm.mixing import letter_share, mix, word_count
 from tallyline.llm.near_copies import near_copies
+from tallyline.llm.neighbours import nearest_rows
+from tallyline.llm.sampling import labelled_sample
 from tallyline.llm.token_counts import token_counts
+from tallyline.llm.toxicity import learn_toxicity, score_toxicity
 from tallyline.session import fresh_store, materialize
 
 
@@ -17,6 +23,56 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A part from 0 to ``parts`` - 1 for each doc_id, the same in every run."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from four of five parts of the labelled ones; the fifth is held out."""
+    docs = table(spark, folder, "documents")
+    machine = learn_toxicity(docs, table(spark, folder, "labels").filter(fold(5) != 0))
+    scored = score_toxicity(docs.select("doc_id", "text"), machine)
+    return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in ten-word passages of benchmark items."""
+    marked = mark_passages(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest_rows(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+#: Documents marked as good that the target text is drawn from.
+TARGET_TEXTS = 20_000
+
+
+def good_text_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents, drawn so that they read like those marked as good."""
+    docs = table(spark, folder, "documents")
+    good = labelled_sample(docs, table(spark, folder, "labels").filter("quality = 1"), "quality", TARGET_TEXTS)
+    return resample(docs, materialize(good, "target"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two of three parts of the documents; the third is held out."""
+    docs = table(spark, folder, "documents")
+    model = learn_languages(docs, docs.filter(fold(3) != 1).select("doc_id", "lang"))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, and the one to keep of each."""
     return near_copies(table(spark, folder, "documents"), width=3, percent=85)

@@ -73,6 +73,7 @@ class Words:
     end: np.ndarray
     code: np.ndarray
     first: np.ndarray
+    stems: tuple[np.ndarray, ...] = ()  # codes of the words' first bytes
 
     @property
     def texts(self) -> int:
@@ -100,8 +101,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
-def words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of all texts, case-folded for A-Z, a run of texts at a time."""
+def words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES, stems: tuple[int, ...] = ()) -> Iterator[Words]:
+    """The words of all texts, case-folded for A-Z, a run of texts at a time.
+
+    ``stems`` asks for codes of the first so many bytes of each word, or of all of a shorter one.
+    """
     for row, offsets, data in text_slices(texts, limit):
         n = len(data)
         inside = np.zeros(n + 2, bool)
@@ -115,8 +119,11 @@ def words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES) -> Itera
         up, down = powers(n + 1)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(byte_values()[data] * up[:n], out=sums[1:])
-        code = mix((sums[end] - sums[begin]) * down[begin])
-        yield Words(row, data, begin, end, code, np.searchsorted(begin, offsets))
+        code_to = lambda stop: mix((sums[stop] - sums[begin]) * down[begin])
+        yield Words(
+            row, data, begin, end, code_to(end), np.searchsorted(begin, offsets),
+            tuple(code_to(np.minimum(begin + length, end)) for length in stems),
+        )
 
 
 def shingle_codes(code: np.ndarray, width: int) -> np.ndarray:
