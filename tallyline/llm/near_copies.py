@@ -192,7 +192,8 @@ def near_copies(
     sizes = filled.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
     members = materialize(groups.join(sizes, "node"), "groups")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
-    blocks = _blocks(members, part_nodes, part_shingles).join(texts, "node")
+    # A merge join at every size: the members grow with the documents, so they are never broadcast.
+    blocks = _blocks(members, part_nodes, part_shingles).join(texts.hint("merge"), "node")
     links = blocks.groupBy("root", "block").applyInArrow(_confirm(width, percent), "a long, b long")
     linked = components(links)
     found = copies.join(linked, "node", "left").select("low", "high", F.coalesce("root", "node").alias("component_id"))
