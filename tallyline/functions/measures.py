@@ -73,7 +73,7 @@ def _floor_div(a: Column, b: Column) -> Column:
 
 def commission_rate_value() -> Column:
     """The commission rate as a number (percent), for distribution statistics."""
-    return F.try_divide(commission_fee() * 100, F.col("paid")).cast("double")
+    return F.try_divide((commission_fee() * 100).cast("double"), F.col("paid").cast("double"))
 
 
 def real_discount() -> Column:

@@ -30,9 +30,9 @@ def factory_daily_payable(detail: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_factory_payable(daily: DataFrame) -> DataFrame:
-    """Each factory's running payable for every day from its first order day to the latest day overall."""
-    latest = daily.agg(F.max("order_date")).scalar()
+def cumulative_factory_payable(daily: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Each factory's running payable for every day from its first order day to the latest day of all ``lines``."""
+    latest = (daily if lines is None else lines).agg(F.max("order_date")).scalar()
     spans = daily.groupBy("factory").agg(F.min("order_date").alias("_first"))
     spine = spans.select("factory", F.explode(F.sequence(F.col("_first"), latest)).alias("order_date"))
     days = spine.join(daily.select("factory", "order_date", "payable"), ["factory", "order_date"], "left")

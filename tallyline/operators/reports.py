@@ -180,7 +180,7 @@ def _period_parts(cube: DataFrame, keys: list[str]) -> DataFrame:
 
 def _final(parts: DataFrame, keys: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(
-        F.sum("lines").cast("long").alias("lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
         _z(round2(F.sum("pay_g"))).alias("payable_total"),
         _z(round2(F.sum("profit_g"))).alias("profit_total"),
         _z(round2(F.sum("gmv"))).alias("gmv"),

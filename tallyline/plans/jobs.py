@@ -77,6 +77,9 @@ def write_detail(pipe: Pipeline, out: str, start=None, end=None) -> DataFrame:
         end = end or bounds[1]
     if start is not None and end is not None:
         store.write_days(wide, os.path.join(out, "detail"), _date(start), _date(end))
+    if wide.isEmpty() and not store.path_exists(pipe.spark, os.path.join(out, "detail", f"order_date={schemas.PERIOD_START}")):
+        # A typed table without rows, so that readers find its columns.
+        store.clear_partition(pipe.spark, os.path.join(out, "detail"), "order_date", schemas.PERIOD_START, wide.drop("order_date").schema)
     return wide
 
 
@@ -154,20 +157,21 @@ def period_report_tables(detail: DataFrame, start, end) -> dict[str, DataFrame]:
 def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, start, end) -> DataFrame:
     """Write every period's reports and the totals table; return the stored totals."""
     reports.check_range(start, end)
+    label = range_label(start, end)
+    days = [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
     for name, table in period_report_tables(detail, start, end).items():
+        table = materialize(table, name).hint("rebalance", "period")  # few files for each period
         order = reports.REPORT_ORDER.get(name)
         if order:  # display order inside each period's files, without a global sort
             keys = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
             table = table.sortWithinPartitions(F.col("period"), *keys)
-        store.write_partitions(table, os.path.join(out, "reports", name), "period")
-    label = range_label(start, end)
+        store.replace_periods(table, os.path.join(out, "reports", name), "period", [*days, label])
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
         "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))
     )
     store.write_partitions(totals, os.path.join(out, "reports", "totals"), "period")
     spark = detail.sparkSession
     stored = store.read_table(spark, os.path.join(out, "reports", "totals"))
-    days = [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
     return stored.filter(F.col("period").isin(*days, label)).select(
         F.when(F.col("period") == label, F.lit("all")).otherwise(F.col("period")).alias("period"),
         "lines", "payable_total", "profit_total", "gmv", "refund", "ad_spend",

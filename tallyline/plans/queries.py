@@ -19,7 +19,7 @@ from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.plans import gate, jobs
 from tallyline.plans.pipeline import Pipeline, with_position
-from tallyline.session import fresh_store
+from tallyline.session import fresh_store, materialize
 from tallyline.sources import exports, store
 from tallyline.sources.tables import Tables
 
@@ -291,8 +291,9 @@ def factory_daily_payable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_factory_payable(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = analytics.factory_daily_payable(_pipe(spark, data_dir).wide_detail)
-    return analytics.cumulative_factory_payable(daily)
+    pipe = _pipe(spark, data_dir)
+    daily = materialize(analytics.factory_daily_payable(pipe.wide_detail), "daily-payable")
+    return analytics.cumulative_factory_payable(daily, pipe.stable_ledger)  # the detail has the ledger's days
 
 
 def supplier_statement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each export is selected by its spec (a missing column fails the job, extra
 columns are ignored), written whole as a typed Parquet table, and counted from
-the written files.  An export that came back empty, or was not delivered at
-all, still yields its typed table with no rows.
+the written files.  An export that came back empty still yields its typed
+table with no rows; one that was not delivered fails by name.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from tallyline.sources import exports, store
 
 
 def ingest_export(spark: SparkSession, src: str, spec: schemas.ExportSpec, dest: str, fmt: str = "parquet") -> int:
-    if store.path_exists(spark, src):
-        typed = exports.read_export(spark, src, spec, fmt)
-    else:
-        typed = exports.empty_export(spark, spec)
-    store.write_table(typed, dest)
+    if not store.path_exists(spark, src):
+        raise FileNotFoundError(f"export {spec.name} was not delivered: {src}")
+    store.write_table(exports.read_export(spark, src, spec, fmt), dest)
     return store.read_table(spark, dest).count()
 
 

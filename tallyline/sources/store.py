@@ -46,6 +46,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
+def replace_periods(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Store ``df`` by ``column``; those of ``values`` that it has no rows for are left empty.
+
+    ``df`` should be materialised by the caller, as it is read twice.
+    """
+    spark = df.sparkSession
+    present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one row per period
+    write_partitions(df, path, column)
+    schema = T.StructType([f for f in df.schema.fields if f.name != column])
+    for value in values:
+        if value not in present and path_exists(spark, os.path.join(path, f"{column}={value}")):
+            clear_partition(spark, path, column, value, schema)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 

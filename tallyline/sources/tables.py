@@ -29,11 +29,15 @@ def declared_schema(name: str):
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder/name.parquet`` with its declared columns and types.
 
-    The declared schema is given to the reader, so no file footer is read to
-    infer one and only the declared columns are scanned.  Exports in another
-    layout (portal headers, CSV) go through ``exports.read_export`` instead.
+    A column that the files lack fails by name.  Exports in another layout (portal
+    headers, CSV) go through ``exports.read_export`` instead.
     """
-    return spark.read.schema(declared_schema(name)).parquet(os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
+    schema = declared_schema(name)
+    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"table {name} lacks columns: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables(Mapping):

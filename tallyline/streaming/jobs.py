@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyline import schemas
 from tallyline.functions.measures import sum_money
@@ -35,7 +36,8 @@ from tallyline.sources.exports import select_spec
 
 def read_stream(spark: SparkSession, path: str, spec: schemas.ExportSpec, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of one export: ``path`` is a folder of Parquet files or a single Parquet file."""
-    folder, pattern = (os.path.dirname(path), os.path.basename(path)) if path.endswith(".parquet") else (path, "*.parquet")
+    one_file = path.endswith(".parquet") and not store.is_folder(spark, path)
+    folder, pattern = os.path.split(path) if one_file else (path, "*.parquet")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
@@ -53,9 +55,19 @@ def upsert_sink(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+def stored_rows(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of all batches; with ``schema`` (that of the stream) also where no row has been stored yet."""
+    if schema is None:
+        return spark.read.parquet(table_path)
+    whole = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not store.path_exists(spark, table_path):
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).parquet(table_path)
+
+
+def latest_rows(spark: SparkSession, table_path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """The merged view of an upserted table: per key, the row written by its latest batch."""
-    stored = spark.read.parquet(table_path)
+    stored = stored_rows(spark, table_path, schema)
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -147,8 +159,9 @@ def ad_debits_daily(ad_charges: DataFrame) -> DataFrame:
 # --- jobs: run over a folder of tables and return the stored result --------------------------------
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_store(spark, name)
+def _paths(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
+    """Table and checkpoint of a job: in ``out``, where a later call goes on, or in a new store."""
+    root = out or fresh_store(spark, name)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -156,32 +169,35 @@ def _table(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def settlement_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ck = _paths(spark, "settlement_stream_totals")
-    run(settlement_totals(read_stream(spark, _table(data_dir, "settlements"), schemas.SETTLEMENTS)), table, ck)
-    return latest_rows(spark, table, ["sub_trade_id"])
+def settlement_stream_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    table, ck = _paths(spark, "settlement_stream_totals", out)
+    totals = settlement_totals(read_stream(spark, _table(data_dir, "settlements"), schemas.SETTLEMENTS))
+    run(totals, table, ck)
+    return latest_rows(spark, table, ["sub_trade_id"], totals.schema)
 
 
-def fee_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ck = _paths(spark, "fee_stream_totals")
+def fee_stream_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    table, ck = _paths(spark, "fee_stream_totals", out)
     streams = {n: read_stream(spark, _table(data_dir, n), schemas.SPEC_BY_NAME[n]) for n in FEE_SOURCES}
-    run(fee_totals(streams), table, ck)
-    return latest_rows(spark, table, ["sub_trade_id"])
+    totals = fee_totals(streams)
+    run(totals, table, ck)
+    return latest_rows(spark, table, ["sub_trade_id"], totals.schema)
 
 
-def order_stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ck = _paths(spark, "order_stream_intake")
-    run(paid_intake(read_stream(spark, _table(data_dir, "order_lines"), schemas.ORDER_LINES)), table, ck, "append")
-    return intake_view(spark, table)
+def order_stream_intake(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    table, ck = _paths(spark, "order_stream_intake", out)
+    paid = paid_intake(read_stream(spark, _table(data_dir, "order_lines"), schemas.ORDER_LINES))
+    run(paid, table, ck, "append")
+    return intake_view(spark, table, paid.schema)
 
 
-def intake_view(spark: SparkSession, table_path: str) -> DataFrame:
+def intake_view(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
     """Stored paid lines with ``conflicted``: the sub-order has more than one distinct paid row.
 
     Whole export rows are stored, so two re-exports that differ only in columns
     not shown here still count as two rows.
     """
-    rows = spark.read.parquet(table_path).drop("batch_id").distinct()
+    rows = stored_rows(spark, table_path, schema).drop("batch_id").distinct()
     counts = rows.groupBy("sub_trade_id").agg((F.count("*") > 1).alias("conflicted"))
     return rows.join(counts, "sub_trade_id").select(
         "sub_trade_id",
@@ -195,13 +211,15 @@ def intake_view(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def refund_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ck = _paths(spark, "refund_stream_state")
-    run(refund_state(read_stream(spark, _table(data_dir, "refunds"), schemas.REFUNDS)), table, ck, "append")
-    return spark.read.parquet(table).drop("batch_id").distinct()
+def refund_stream_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    table, ck = _paths(spark, "refund_stream_state", out)
+    state = refund_state(read_stream(spark, _table(data_dir, "refunds"), schemas.REFUNDS))
+    run(state, table, ck, "append")
+    return stored_rows(spark, table, state.schema).drop("batch_id").distinct()
 
 
-def ad_spend_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ck = _paths(spark, "ad_spend_stream_daily")
-    run(ad_debits_daily(read_stream(spark, _table(data_dir, "ad_charges"), schemas.AD_CHARGES)), table, ck)
-    return latest_rows(spark, table, ["charge_date"])
+def ad_spend_stream_daily(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    table, ck = _paths(spark, "ad_spend_stream_daily", out)
+    daily = ad_debits_daily(read_stream(spark, _table(data_dir, "ad_charges"), schemas.AD_CHARGES))
+    run(daily, table, ck)
+    return latest_rows(spark, table, ["charge_date"], daily.schema)

@@ -11,6 +11,7 @@ import pytest
 from builders import order_row, tables
 from pyspark.sql import functions as F
 
+from tallyline.sources.tables import Tables
 from tallyline import schemas
 from tallyline.sources import exports, ingest
 
@@ -40,11 +41,25 @@ def test_ingest_is_typed_counted_and_replaced(spark, sf_small):
 
 def test_empty_export_is_typed(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    n = ingest.ingest_export(spark, os.path.join(out, "absent.parquet"), schemas.CREDIT, os.path.join(out, "credit"))
+    exports.empty_export(spark, schemas.CREDIT).write.parquet(os.path.join(out, "empty.parquet"))
+    n = ingest.ingest_export(spark, os.path.join(out, "empty.parquet"), schemas.CREDIT, os.path.join(out, "credit"))
     assert n == 0
     assert spark.read.parquet(os.path.join(out, "credit")).columns == schemas.CREDIT.columns
 
 
+def test_undelivered_export_fails_by_name(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(FileNotFoundError, match="credit"):
+        ingest.ingest_export(spark, os.path.join(out, "absent.parquet"), schemas.CREDIT, os.path.join(out, "credit"))
+
+
+def test_missing_column_fails_by_name(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf_small}/settlements.parquet").drop("settled").write.parquet(f"{out}/settlements.parquet")
+    with pytest.raises(ValueError, match="settlements lacks columns: settled"):
+        Tables(spark, out)["settlements"]
+
+
 def test_source_window_bounds(spark):
     run = "2025-01-31"
     orders = [
