@@ -13,9 +13,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, s
     by hash, so that reruns agree, before any text is read; the drawn ids, at most
     ``rows`` for each label, are broadcast.
     """
-    draw = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     known = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
-    drawn = known.withColumn("_rank", F.row_number().over(draw)).filter(F.col("_rank") <= rows).drop("_rank")
+    known = known.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id"))
+    # The smallest hashes of a label lie in twice their expected range, so only that range is put in order.
+    place = F.col("_draw") / float(1 << 64) + 0.5
+    near = known.join(known.groupBy(label).agg(F.count("*").alias("_n")), label).filter(place * F.col("_n") <= 2 * rows + 100)
+    draw = Window.partitionBy(label).orderBy("_draw", "doc_id")
+    drawn = near.withColumn("_rank", F.row_number().over(draw)).filter(F.col("_rank") <= rows).select("doc_id", label)
     texts = docs.filter("text is not null").select("doc_id", "text")
     sample = texts.join(F.broadcast(drawn), "doc_id").select("text", label)
     return sample.repartition(1).sortWithinPartitions(label, F.xxhash64("text"))
