@@ -120,13 +120,14 @@ def check_line_balance(order_lines: DataFrame) -> DataFrame:
 
 def check_order_balance(order_lines: DataFrame) -> DataFrame:
     """Parents whose mean repeated order payment differs from the sum of their line payments."""
-    sums = (
-        distinct_orders(order_lines)
-        .groupBy("trade_id")
-        .agg(
-            F.avg("order_paid").cast("decimal(22,6)").alias("order_paid_mean"),
-            sum_money(F.sum("paid")).alias("lines_paid"),
-        )
+    return unbalanced_parents(distinct_orders(order_lines))
+
+
+def unbalanced_parents(orders: DataFrame) -> DataFrame:
+    """``check_order_balance`` on rows that are already distinct."""
+    sums = orders.groupBy("trade_id").agg(
+        F.avg("order_paid").cast("decimal(22,6)").alias("order_paid_mean"),
+        sum_money(F.sum("paid")).alias("lines_paid"),
     )
     ok = F.abs(F.col("order_paid_mean") - F.col("lines_paid")) < _tol()
     return sums.filter(~F.coalesce(ok, F.lit(False)))

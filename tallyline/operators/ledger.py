@@ -1,7 +1,7 @@
 """The order ledger: one validated row per paid sub-order with its bills attached.
 
-Plan shape: the order export is de-duplicated map-side and partitioned by
-``sub_trade_id``; the five bills are stacked, de-duplicated and reduced to one
+Plan shape: the order export is read and de-duplicated once, and stored; its rows are
+partitioned by ``sub_trade_id``; the five bills are stacked, de-duplicated and reduced to one
 row per line in a single aggregate, and that and the successful refunds are
 left-joined on the same key, so the order side is shuffled once.  Data checks ride along as flag
 columns and flagged lines go to quarantine instead of the ledger.
@@ -20,6 +20,7 @@ from tallyline.functions import sku as sku_fn
 from tallyline.functions import times
 from tallyline.functions.measures import sum_money
 from tallyline.operators import bills, checks
+from tallyline.session import materialize
 
 LEDGER_COLUMNS = [
     "sub_trade_id",
@@ -173,9 +174,10 @@ def build_ledger(tables) -> LedgerResult:
     the same per-line aggregate that supplies their values.  Only the parent
     balance check needs its own aggregate (by trade_id).
     """
-    orders = checks.distinct_orders(tables["order_lines"])
+    # Stored once: the row counts, the lines and the parent balance all read it.
+    distinct = materialize(checks.distinct_orders(tables["order_lines"]).drop("supplier_name", "paid_time"), "orders")
     per_line = Window.partitionBy("sub_trade_id")
-    orders = orders.withColumn("_rows", F.count("*").over(per_line))
+    orders = distinct.withColumn("_rows", F.count("*").over(per_line))
 
     paid = (
         orders.filter(F.col("payment_id").isNotNull())
@@ -189,7 +191,7 @@ def build_ledger(tables) -> LedgerResult:
     tol = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
     balanced = F.coalesce(F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < tol, F.lit(False))
     parseable = sku_fn.sku_parse_ok(F.col("sku_raw"), pairs=pairs) & F.col("_created").isNotNull()
-    bad_parents = checks.check_order_balance(tables["order_lines"]).select("trade_id", F.lit(True).alias("_ob"))
+    bad_parents = checks.unbalanced_parents(distinct).select("trade_id", F.lit(True).alias("_ob"))
 
     lines = paid.select(
         "sub_trade_id",

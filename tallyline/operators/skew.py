@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS_PER_TASK = 250_000
 
 
-def key_salts(per_key: DataFrame, key: str, count_col: str, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
-    """(key, _salts): how many salted join keys each key is spread over (1 unless it is hot)."""
-    limit = int(max_rows_per_task)
-    salts = F.when(F.col(count_col) > limit, F.ceil(F.col(count_col) / F.lit(limit))).otherwise(F.lit(1))
-    return per_key.select(key, salts.cast("int").alias("_salts"))
-
-
 def salt_rows(rows: DataFrame, salts: DataFrame, key: str, row_id: str, salt_col: str = "_salt") -> DataFrame:
     """Give each row a salt in [0, salts of its key): a hash of its row id for hot keys, 0 otherwise.
 
@@ -39,12 +32,6 @@ def salt_rows(rows: DataFrame, salts: DataFrame, key: str, row_id: str, salt_col
     )
 
 
-def explode_salts(values: DataFrame, salts: DataFrame, key: str, salt_col: str = "_salt") -> DataFrame:
-    """Replicate each key's values once per salt of that key (hot keys only have more than one)."""
-    with_salts = values.join(salts, key, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
-    return with_salts.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-
-
 def attach_per_key(
     rows: DataFrame,
     per_key: DataFrame,

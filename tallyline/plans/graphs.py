@@ -1,17 +1,8 @@
-"""Shipment groups: orders linked through shared parcels, as connected components.
-
-Nodes are parent orders of tracked ledger lines; an order and a parcel are
-linked when a line of the order went into the parcel.  Components are found by
-min-label propagation over the order-parcel edges: every round, each parcel
-takes the smallest label of its orders and each order the smallest label of
-its parcels.  Labels only decrease, so the loop ends when a round changes
-nothing, with every order labelled by the smallest order id of its component.
-
-Each round is two partial aggregates and two joins; the joins use the salted
-per-key attach, so a parcel shared by very many orders (or an order with very
-many parcels) is split across tasks.  The labels are checkpointed every round
-(written as Parquet under the shared checkpoint folder) to keep the plan
-short and to survive lost executors.
+"""Groups tied together by something they share: orders by parcels, buyers by addresses.
+
+Both are connected components (``operators.graph``): each parcel or address links its
+members to its smallest one, so the links never outnumber the rows, and the rounds
+grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -20,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import measures as m
-from tallyline.operators import skew
+from tallyline.operators.detail import fake_trade_set
+from tallyline.operators.graph import groups_by_shared
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
 from tallyline.sources.tables import Tables
@@ -30,71 +22,46 @@ def parcel_edges(ledger: DataFrame) -> DataFrame:
     return ledger.filter(m.tracked()).select("trade_id", "tracking_no").distinct()
 
 
-def components(edges: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
-    """(trade_id, group_id) with group_id the smallest trade_id of the component.
+def parcel_groups_of(ledger: DataFrame) -> DataFrame:
+    """Per order of a tracked line: its shipment group, with the group's orders and parcels."""
+    trades, parcels = groups_by_shared(materialize(parcel_edges(ledger), "parcel-edges"), "trade_id", "tracking_no")
+    trades = materialize(trades, "trade-groups")
+    n_trades = trades.groupBy("group").agg(F.count("*").alias("group_trades"))
+    n_parcels = parcels.groupBy("group").agg(F.count("*").alias("group_parcels"))
+    sizes = n_trades.join(n_parcels, "group")
+    return trades.join(sizes, "group").select("trade_id", F.col("group").alias("group_id"), "group_trades", "group_parcels")
+
+
+def parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parcel_groups_of(Pipeline(Tables(spark, data_dir)).ledger)
+
+
+def buyer_rings_of(order_buyers: DataFrame, fake_trades: DataFrame) -> DataFrame:
+    """Per buyer: the ring of buyers tied to it by shared addresses, and how many of the ring's orders are listed as fake.
 
-    Each edge carries, computed once, the salt counts of its order and parcel
-    (1 unless the key is hot) and its own salt for each side.  A round then
-    replicates the small label tables per salt and joins on (key, salt), so a
-    hot order or parcel is spread over several tasks; no other join is needed.
+    ``order_buyers`` (trade_id, buyer_id, address_id) may repeat rows.  An unknown address
+    ties nobody, so a buyer without another at its addresses is a ring of one.
     """
-    edges = materialize(edges, "parcel-edges")
-    trade_salts = skew.key_salts(edges.groupBy("trade_id").agg(F.count("*").alias("_n")), "trade_id", "_n", max_rows_per_task)
-    parcel_salts = skew.key_salts(
-        edges.groupBy("tracking_no").agg(F.count("*").alias("_n")), "tracking_no", "_n", max_rows_per_task
-    )
-    salted = (
-        skew.salt_rows(edges, trade_salts, "trade_id", "tracking_no", "_st")
-        .join(trade_salts.withColumnRenamed("_salts", "_nt"), "trade_id")
-        .transform(lambda df: skew.salt_rows(df, parcel_salts, "tracking_no", "trade_id", "_sp"))
-        .join(parcel_salts.withColumnRenamed("_salts", "_np"), "tracking_no")
-    )
-    salted = materialize(salted, "salted-edges")
-
-    def replicate(df: DataFrame, count_col: str, salt_col: str) -> DataFrame:
-        return df.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.col(count_col) - 1))).drop(count_col)
-
-    labels = salted.groupBy("trade_id").agg(F.first("_nt").alias("_nt")).withColumn("label", F.col("trade_id"))
-    labels = materialize(labels, "labels")
-    while True:
-        # Parcels take the smallest label among their orders.
-        by_trade = replicate(labels, "_nt", "_st")
-        parcel_labels = (
-            salted.select("trade_id", "_st", "tracking_no", "_np")
-            .join(by_trade, ["trade_id", "_st"])
-            .groupBy("tracking_no")
-            .agg(F.min("label").alias("label"), F.first("_np").alias("_np"))
-        )
-        # Orders take the smallest label among their parcels.
-        by_parcel = replicate(parcel_labels, "_np", "_sp")
-        new_labels = (
-            salted.select("tracking_no", "_sp", "trade_id", "_nt")
-            .join(by_parcel, ["tracking_no", "_sp"])
-            .groupBy("trade_id")
-            .agg(F.min("label").alias("label"), F.first("_nt").alias("_nt"))
-            .join(labels.select("trade_id", F.col("label").alias("_old")), "trade_id")
-            .withColumn("_changed", F.col("label") != F.col("_old"))
-            .drop("_old")
-        )
-        new_labels = materialize(new_labels, "labels")
-        labels = new_labels.drop("_changed")
-        if new_labels.filter(F.col("_changed")).limit(1).count() == 0:
-            return labels.select("trade_id", F.col("label").alias("group_id"))
-
-
-def parcel_groups_of(ledger: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
-    edges = parcel_edges(ledger)
-    groups = components(edges, max_rows_per_task)
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_trades"))
-    parcels = (
-        edges.join(groups, "trade_id")
-        .groupBy("group_id")
-        .agg(F.count_distinct("tracking_no").alias("group_parcels"))
-    )
-    return groups.join(sizes, "group_id").join(parcels, "group_id").select(
-        "trade_id", "group_id", "group_trades", "group_parcels"
+    orders = materialize(order_buyers.filter("buyer_id is not null").distinct(), "order-buyers")
+    homes = materialize(orders.filter("address_id is not null").select("buyer_id", "address_id").distinct(), "buyer-addresses")
+    tied, addresses = groups_by_shared(homes, "buyer_id", "address_id")
+    buyers = orders.select("buyer_id").distinct().join(tied, "buyer_id", "left")
+    buyers = materialize(buyers.select("buyer_id", F.coalesce("group", "buyer_id").alias("ring_id")), "rings")
+
+    n_buyers = buyers.groupBy("ring_id").agg(F.count("*").alias("ring_buyers"))
+    n_addresses = addresses.groupBy(F.col("group").alias("ring_id")).agg(F.count("*").alias("ring_addresses"))
+    listed = fake_trade_set(fake_trades).withColumn("_listed", F.lit(1))
+    ring_orders = orders.filter("trade_id is not null").join(buyers, "buyer_id").select("ring_id", "trade_id").distinct()
+    n_orders = (
+        ring_orders.join(listed, "trade_id", "left")
+        .groupBy("ring_id")
+        .agg(F.count("*").alias("ring_orders"), F.count("_listed").alias("listed_orders"))
     )
+    rings = n_buyers.join(n_addresses, "ring_id", "left").join(n_orders, "ring_id", "left")
+    counts = ["ring_addresses", "ring_orders", "listed_orders"]
+    return buyers.join(rings, "ring_id").fillna(0, counts).select("buyer_id", "ring_id", "ring_buyers", *counts)
 
 
-def parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parcel_groups_of(Pipeline(Tables(spark, data_dir)).ledger)
+def buyer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return buyer_rings_of(tables["order_buyers"], tables["fake_trades"])

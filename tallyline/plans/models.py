@@ -27,11 +27,14 @@ from tallyline import schemas
 from tallyline.functions import measures as m
 from tallyline.operators import detail as detail_ops
 from tallyline.operators import reconcile
+from tallyline.operators.checks import union_all
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
+FOLDS = 3  # parts of the orders, each scored by a model of the others
+WAITED = (0, 7, 14, 28, 56)  # days a line has already waited, from which on its settlement date is learned
 
 
 def holdout(key: str) -> F.Column:
@@ -114,7 +117,7 @@ def order_features(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
         F.avg(m.tracked().cast("double")).alias("f_tracked"),
         F.avg(F.hour("created_time").cast("double")).alias("f_hour"),
         F.count_distinct("link_id").cast("double").alias("f_listings"),
-        F.first("link_id").alias("f_link"),
+        F.min("link_id").alias("f_link"),
     )
     return per_order.join(shipped, "trade_id", "left").withColumn(
         "f_in_manifest", F.coalesce(F.col("_in_manifest"), F.lit(0.0))
@@ -135,32 +138,34 @@ def fake_order_detector(spark: SparkSession, data_dir: str) -> DataFrame:
         "order-features",
     )
     numeric = ["f_lines", "f_paid", "f_qty", "f_refunded", "f_settled", "f_settle_ratio", "f_tracked", "f_hour", "f_listings", "f_in_manifest"]
-    train, test = orders.filter(~holdout("trade_id")), orders.filter(holdout("trade_id"))
-    model = _classifier(["f_link"], numeric, "is_fake").fit(train)
-    auc = _auc(model.transform(test), "is_fake")
-    scored = model.transform(orders.filter(F.col("is_fake") == 0.0))
-    return scored.select(
-        "trade_id",
-        vector_to_array("probability")[1].alias("score"),
-        "f_in_manifest",
-        F.lit(auc).alias("holdout_auc"),
+    fold = F.pmod(F.xxhash64("trade_id"), F.lit(FOLDS))
+    parts = []
+    for k in range(FOLDS):  # no order is scored by a model that learned from it
+        model = _classifier(["f_link"], numeric, "is_fake").fit(orders.filter(fold != k))
+        parts.append(model.transform(orders.filter(fold == k)))
+    scored = materialize(
+        union_all(parts).select("trade_id", "is_fake", vector_to_array("probability")[1].alias("score"), "f_in_manifest"),
+        "order-scores",
     )
+    auc = _auc(scored.withColumnRenamed("score", "rawPrediction"), "is_fake")
+    return scored.filter("is_fake = 0").select("trade_id", "score", "f_in_manifest", F.lit(auc).alias("holdout_auc"))
 
 
 # --- settlement forecast ------------------------------------------------------------------------
 
 
-def settlement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_forecast(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:
     """Expected settlement amount and date for shipped, unsettled lines.
 
     Settled lines teach two quantities per listing: the share of (paid - refund)
     the platform pays out, and the days from order to settlement (medians, by
-    approximate percentiles, with the all-listing medians as fallback).  The
-    forecast applies them to open shipped lines.  ``holdout_mae`` is the mean
+    approximate percentiles, with the all-listing medians as fallback).  A line that
+    has waited for some time by ``as_of`` learns only from lines that waited longer, and
+    no date lies before the day after ``as_of``.  ``holdout_mae`` is the mean
     absolute error of the amount rule on held-out settled lines.
     """
     tables = Tables(spark, data_dir)
-    ledger = Pipeline(tables).ledger
+    ledger = Pipeline(tables).stable_ledger
     settle_dates = tables["settlements"].groupBy("sub_trade_id").agg(F.max("settle_time").alias("settle_time"))
     settled = (
         ledger.filter(F.col("settled").isNotNull() & ((F.col("paid") - F.col("refund")) > 0))
@@ -173,25 +178,22 @@ def settlement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     train, test = settled.filter(~holdout("sub_trade_id")), settled.filter(holdout("sub_trade_id"))
-    stats = [
-        F.percentile_approx("ratio", 0.5, 10_000).alias("ratio"),
-        F.percentile_approx("lag_days", 0.5, 10_000).alias("lag_days"),
-    ]
-    per_link = train.groupBy("link_id").agg(*stats)
-    # The all-listing medians are single values: scalar subqueries, evaluated once.
-    all_ratio = train.agg(F.percentile_approx("ratio", 0.5, 10_000)).scalar()
-    all_lag = train.agg(F.percentile_approx("lag_days", 0.5, 10_000)).scalar()
+    settled_after = [F.percentile_approx(F.when(F.col("lag_days") > d, F.col("lag_days")), 0.5, 10_000) for d in WAITED]
+    stats = [F.percentile_approx("ratio", 0.5, 10_000).alias("r"), F.array(*settled_after).alias("d")]
+    per_link = materialize(train.groupBy("link_id").agg(*stats), "settlement-rules")
+    overall = train.agg(*stats).withColumnsRenamed({"r": "all_r", "d": "all_d"})  # one row
 
     def rules(df: DataFrame) -> DataFrame:
-        with_rules = df.join(per_link.withColumnRenamed("ratio", "r").withColumnRenamed("lag_days", "d"), "link_id", "left")
-        return with_rules.withColumn("ratio_hat", F.coalesce(F.col("r"), all_ratio)).withColumn(
-            "lag_hat", F.coalesce(F.col("d"), all_lag)
-        )
+        return df.join(per_link, "link_id", "left").join(F.broadcast(overall), how="left").withColumn("ratio_hat", F.coalesce("r", "all_r"))
 
     mae = rules(test).agg(F.avg(F.abs(F.col("ratio_hat") - F.col("ratio")))).first()[0]
     open_lines = ledger.filter(
         m.tracked() & F.col("settled").isNull() & ~F.col("order_status").isin(schemas.STATUS_CLOSED)
     )
+    today = F.lit(as_of).cast("date")
+    waited = F.datediff(today, "order_date")
+    waits = F.greatest(F.lit(1), sum((waited >= d).cast("int") for d in WAITED))
+    lag = F.coalesce(F.try_element_at("d", waits), F.try_element_at("all_d", waits), F.lit(0.0)).cast("int")
     forecast = rules(open_lines)
     return forecast.select(
         "sub_trade_id",
@@ -199,6 +201,6 @@ def settlement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "paid",
         "refund",
         ((F.col("paid") - F.col("refund")).cast("double") * F.col("ratio_hat")).cast(schemas.MONEY).alias("expected_settled"),
-        F.date_add(F.col("order_date"), F.coalesce(F.col("lag_hat"), F.lit(0.0)).cast("int")).alias("expected_date"),
+        F.greatest(F.date_add("order_date", lag), F.date_add(today, 1)).alias("expected_date"),
         F.lit(mae).cast("double").alias("holdout_mae"),
     )

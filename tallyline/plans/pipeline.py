@@ -59,7 +59,8 @@ class Pipeline:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return price_ops.price_list(self.price_rows)
+        """The price list, stored so that its measured size decides how lines are joined to it."""
+        return materialize(price_ops.price_list(self.price_rows), "prices")
 
     @cached_property
     def price_problems(self) -> DataFrame:
@@ -100,6 +101,10 @@ class Pipeline:
     def ledger_with_fake(self) -> DataFrame:
         return detail_ops.flag_fake(self._reusable_ledger(), self.tables["fake_trades"])
 
+    def priced_lines(self) -> DataFrame:
+        """Ledger lines with chosen SKU, prices and fake flag, without postage allocation."""
+        return detail_ops.attach_prices(detail_ops.choose_sku(self.ledger_with_fake(), self.tables["link_config"]), self.prices)
+
     def allocated(self) -> DataFrame:
         """Ledger lines with price-list postage and allocated postage (no fake flag needed)."""
         lines = detail_ops.attach_prices(detail_ops.choose_sku(self.stable_ledger, self.tables["link_config"]), self.prices)

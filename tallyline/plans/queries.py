@@ -7,6 +7,8 @@ must store results (ledger, prices, detail, reports, reconciliation) write.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,10 @@ def source_window(spark: SparkSession, data_dir: str, start: str = schemas.PERIO
 
 
 def load_link_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_ops.load_link_config(Tables(spark, data_dir)["link_config"]).drop("problem")
+    """The listings as typed rows; those with an empty range or a blank sheet are also stored as ``link_problems``."""
+    config = price_ops.load_link_config(Tables(spark, data_dir)["link_config"])
+    store.write_table(config.filter("problem is not null"), os.path.join(fresh_store(spark, "link-config"), "link_problems"))
+    return config.drop("problem")
 
 
 def fake_trade_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,6 @@ DEFAULT_RUN_DATE = "2025-01-31"
 BILL_GRACE_DAYS = 1
 REFUND_GRACE_DAYS = 3
 
-CREATED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 @dataclass(frozen=True)
@@ -230,6 +229,10 @@ LINK_CONFIG = T.StructType(
 
 FAKE_TRADES = T.StructType([T.StructField("trade_id", S)])
 
+ORDER_BUYERS = T.StructType(
+    [T.StructField("trade_id", S), T.StructField("buyer_id", T.LongType()), T.StructField("address_id", T.LongType())]
+)
+
 MANIFEST = T.StructType(
     [
         T.StructField("trade_id", S),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline import schemas
 
 EXPORT_NAMES = tuple(s.name for s in schemas.EXPORTS)
-CONFIG_NAMES = ("price_cells", "link_config", "fake_trades", "manifest")
+CONFIG_NAMES = ("price_cells", "link_config", "fake_trades", "manifest", "order_buyers")
 ALL_NAMES = EXPORT_NAMES + CONFIG_NAMES
 
 _CONFIG_SCHEMAS = {
@@ -18,6 +18,7 @@ _CONFIG_SCHEMAS = {
     "link_config": schemas.LINK_CONFIG,
     "fake_trades": schemas.FAKE_TRADES,
     "manifest": schemas.MANIFEST,
+    "order_buyers": schemas.ORDER_BUYERS,
 }
 
 
@@ -68,7 +69,3 @@ class Tables(Mapping):
         merged = dict(self._cache)
         merged.update(replacements)
         return Tables(self.spark, self.folder, merged)
-
-
-def load(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)

@@ -32,6 +32,6 @@ def test_parcel_groups_match_union_find(spark, sf_mid):
         for t in trades:
             expected[t] = (trades[0], len(trades), len(parcels))
     got = {r["trade_id"]: (r["group_id"], r["group_trades"], r["group_parcels"])
-           for r in parcel_groups_of(ledger, max_rows_per_task=3).collect()}
+           for r in parcel_groups_of(ledger).collect()}
     assert got == expected
     assert any(v[1] > 1 for v in got.values())

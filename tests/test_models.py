@@ -25,4 +25,5 @@ def test_fake_detector_scores_only_unlisted(spark, sf_small):
 def test_settlement_forecast_close_on_holdout(spark, sf_small):
     out = models.settlement_forecast(spark, sf_small)
     row = out.agg(F.first("holdout_mae"), F.count("*")).first()
+    assert out.filter("expected_date is null or expected_date <= date '2025-01-31'").count() == 0
     assert row[1] > 0 and row[0] < 0.05  # the platform keeps a steady share, so the ratio rule is tight

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from tallyline.operators import detail as detail_ops
 from tallyline.plans import queries
+from tallyline.plans.pipeline import Pipeline
+from tallyline.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -30,3 +33,9 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(queries.settlement_by_line(spark, sf_small))
     read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "settle_time" not in read
+
+
+def test_order_export_is_read_once_and_lines_stay_put_for_prices(spark, sf_small):
+    pipe = Pipeline(Tables(spark, sf_small))
+    assert "order_lines.parquet" not in _plan(pipe.ledger)  # read and stored before, once
+    assert not re.search(r"hashpartitioning\(link_id#\d+, sku#\d+", _plan(detail_ops.attach_prices(pipe.lines_with_sku, pipe.prices)))
