@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.graph import components
 from tallyline.llm.words import SPACED, mix, shingle_codes, words
+from tallyline.operators.graph import components
 from tallyline.session import materialize
 
 ROWS = 6  # signature values in a band

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallyline.llm.graph import components
+from tallyline.operators.graph import components
 from tallyline.llm.near_copies import drop_near_copies, near_copies
 
 
