@@ -13,14 +13,13 @@ largest inner product with a query is also the nearest vector in angle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from tallyline.plans.pipeline import with_position
 from tallyline.session import materialize
 
 PLANES = 30
@@ -52,14 +51,13 @@ def inner_product(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", _matrix(left).astype(np.float64), _matrix(right).astype(np.float64)))
 
 
-def _side(seed: int):
-    @F.arrow_udf("bigint")
-    def side(vectors: pa.Array) -> pa.Array:
-        rows = _matrix(vectors)
-        planes = np.random.default_rng(seed).normal(size=(rows.shape[1], PLANES))
-        return pa.array((rows @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)))
-
-    return side
+@F.arrow_udf(ArrayType(LongType()))
+def _sides(vectors: pa.Array) -> pa.Array:
+    """For each set of planes, the sides of them that a vector lies on, as the bits of a number."""
+    rows = _matrix(vectors)
+    planes = np.random.default_rng(0).normal(size=(rows.shape[1], STARTS * PLANES))
+    sides = (rows @ planes > 0).reshape(len(rows), STARTS, PLANES) @ (1 << np.arange(PLANES, dtype=np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * STARTS, pa.int32()), pa.array(sides.ravel()))
 
 
 def _best(ids: np.ndarray, rows: np.ndarray, most: int, floor: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -73,16 +71,9 @@ def _best(ids: np.ndarray, rows: np.ndarray, most: int, floor: np.ndarray | None
     return np.repeat(ids, better.sum(axis=1)), ids[near[better]], found[better].astype(np.float64)
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, rows = np.zeros(0, np.int64), None
-    for batch in batches:
-        ids = np.concatenate([ids, batch.column(0).to_numpy()])
-        rows = _matrix(batch.column(1)) if rows is None or not len(rows) else np.concatenate([rows, _matrix(batch.column(1))])
-        while len(ids) >= 2 * BLOCK:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _best(ids[:BLOCK], rows[:BLOCK], LIST))], ["a", "b", "score"])
-            ids, rows = ids[BLOCK:], rows[BLOCK:]
-    if len(ids) > 1:
-        yield pa.RecordBatch.from_arrays([*map(pa.array, _best(ids, rows, LIST))], ["a", "b", "score"])
+def _compare_block(block: pa.Table) -> pa.Table:
+    ids, rows = block["node"].to_numpy(), _matrix(block["vector"].combine_chunks())
+    return pa.table([*map(pa.array, _best(ids, rows, LIST))], ["a", "b", "score"])
 
 
 @F.arrow_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType()).add("score", DoubleType())))
@@ -115,14 +106,11 @@ def _both_ways(graph: DataFrame, most: int, draw: int = 0) -> DataFrame:
 
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """(a, b, score): the ``LIST`` nearest others found for each of ``vectors`` (node long, vector array<float>)."""
-    starts = [
-        vectors.withColumn("side", _side(seed)("vector")).repartitionByRange("side", "node").sortWithinPartitions("side", "node")
-        for seed in range(STARTS)
-    ]
-    edges = None
-    for start in starts:
-        found = start.select("node", "vector").mapInArrow(_compare_blocks, EDGE)
-        edges = found if edges is None else edges.union(found)
+    # Blocks are cut by place in the whole order, so that they are as large however the rows are partitioned.
+    sides = vectors.select("node", F.posexplode(_sides("vector")).alias("start", "side"))
+    ordered = with_position(sides, ["start", "side", "node"], "place")
+    blocks = ordered.select("node", "start", F.floor(F.col("place") / BLOCK).alias("block")).join(vectors, "node")
+    edges = blocks.select("start", "block", "node", "vector").groupBy("start", "block").applyInArrow(_compare_block, EDGE)
     graph = materialize(_nearest(edges, LIST), "graph")
     for turn in range(ROUNDS):
         floor = graph.groupBy(F.col("a").alias("node")).agg(
