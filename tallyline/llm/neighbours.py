@@ -13,6 +13,8 @@ largest inner product with a query is also the nearest vector in angle.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +29,6 @@ BLOCK = 2_048  # vectors compared with each other at the start
 STARTS = 10  # sets of random planes
 LIST = 32  # neighbours kept for each vector
 JOINED = 24  # neighbours in either direction that meet in one row
-ROUNDS = 3
 SETTLED = 0.01  # share of new list entries at which the graph is good enough
 BEAM = 100  # best vectors that a search goes on from
 
@@ -112,7 +113,8 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     blocks = ordered.select("node", "start", F.floor(F.col("place") / BLOCK).alias("block")).join(vectors, "node")
     edges = blocks.select("start", "block", "node", "vector").groupBy("start", "block").applyInArrow(_compare_block, EDGE)
     graph = materialize(_nearest(edges, LIST), "graph")
-    for turn in range(ROUNDS):
+    # Lists only ever get nearer, so this ends; larger tables take more turns.
+    for turn in itertools.count():
         floor = graph.groupBy(F.col("a").alias("node")).agg(
             F.when(F.count("*") >= LIST, F.min("score")).otherwise(float("-inf")).alias("floor")
         )
@@ -123,8 +125,7 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
         new = improved.join(graph, ["a", "b"], "anti").count()
         graph = improved
         if new <= SETTLED * LIST * floor.count():
-            break
-    return graph
+            return graph
 
 
 def _walk(queries: DataFrame, vectors: DataFrame, graph: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.llm import neighbours
 from tallyline.llm.neighbours import nearest_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -31,6 +32,18 @@ def test_recall_with_lengths_that_differ(spark):
     assert len(found) == 20 * len(expected) and hits >= 0.9 * len(found)
 
 
+def test_graph_improves_until_it_is_settled(spark, monkeypatch):
+    """Small blocks hold few of the true neighbours, as on a large table."""
+    graphs, store = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "BLOCK", 32)
+    monkeypatch.setattr(neighbours, "SETTLED", 0.0005)
+    monkeypatch.setattr(neighbours, "materialize", lambda df, name: graphs.append(store(df, name)) or graphs[-1])
+    vectors = np.random.default_rng(5).normal(size=(2_000, 16)).astype(np.float32)
+    neighbours.neighbour_graph(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>"))
+    new = graphs[-1].join(graphs[-2], ["a", "b"], "anti").count()
+    assert new <= 0.0005 * neighbours.LIST * len(vectors)
+
+
 def test_few_equal_and_odd_vectors(spark):
     good = [(i, [1.0, float(i % 3)]) for i in range(30)]
     odd = [(50, None), (51, []), (52, [0.0, 0.0]), (53, [1.0, None]), (54, [float("nan"), 1.0]), (55, [float("inf"), 1.0]), (56, [1.0]), (None, [1.0, 1.0])]
