@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from tallyline.llm.language import identify_languages, learn_languages
 from tallyline.llm.mixing import letter_share, mix, word_count
 from tallyline.llm.near_copies import near_copies
 from tallyline.llm.neighbours import nearest_rows
-from tallyline.llm.sampling import labelled_sample
 from tallyline.llm.token_counts import token_counts
 from tallyline.llm.toxicity import learn_toxicity, score_toxicity
 from tallyline.session import fresh_store, materialize
@@ -54,15 +54,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_rows(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
-#: Documents marked as good that the target text is drawn from.
-TARGET_TEXTS = 20_000
+#: Ids sent to all workers at once, so that texts are picked where they lie instead of being shuffled.
+IDS_AT_ONCE = 2_000_000
 
 
 def good_text_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Half of the documents, drawn so that they read like those marked as good."""
+    """Half of the documents, drawn so that they read like all those marked as good."""
     docs = table(spark, folder, "documents")
-    good = labelled_sample(docs, table(spark, folder, "labels").filter("quality = 1"), "quality", TARGET_TEXTS)
-    return resample(docs, materialize(good, "target"))
+    good = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    parts = 1 + good.count() // IDS_AT_ONCE
+    ids = [good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part) for part in range(parts)]
+    # Each part is stored before the next one's ids are sent.
+    texts = [materialize(docs.join(F.broadcast(some), "doc_id", "left_semi").select("text"), "target") for some in ids]
+    return resample(docs, reduce(DataFrame.union, texts))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

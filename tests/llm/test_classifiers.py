@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tallyline.llm import queries
 from tallyline.llm.importance import resample
 from tallyline.llm.language import identify_languages, learn_languages
 from tallyline.llm.toxicity import learn_toxicity, score_toxicity
@@ -89,3 +90,12 @@ def test_resampling_prefers_the_target(spark):
     assert sorted(r.draw for r in found) == list(range(1, len(rows) + 1))
     assert resample(docs, target.limit(0), share=0.5).filter("selected").count() == len(rows) // 2
     assert resample(docs.limit(0), target).collect() == []
+
+
+def test_target_counts_every_good_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "IDS_AT_ONCE", 15_000)
+    rows = spark.range(50_000).selectExpr("id AS doc_id", "concat('word', id % 7, ' term', id % 1999) AS text", "int(id % 5 > 0) AS quality")
+    rows.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    weights = lambda found: {r.doc_id: r.log_weight for r in found.select("doc_id", "log_weight").collect()}
+    assert weights(queries.good_text_sample(spark, str(tmp_path))) == pytest.approx(weights(resample(rows, rows.filter("quality = 1"))))
