@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,26 +40,34 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
-def byte_values() -> np.ndarray:
-    """A 64-bit value for each byte; A-Z get those of a-z."""
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    values[65:91] = values[97:123]
-    return values
+#: A 64-bit value for each byte; A-Z get those of a-z.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int, inverse: bool) -> np.ndarray:
-    base = pow(_BASE, -1, 1 << 64) if inverse else _BASE
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+class Powers:
+    """The first powers of the base and of its inverse, computed once in a process.
+
+    Functions that use it are sent to tasks by value; it travels empty.
+    """
+
+    def __init__(self):
+        self.held = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+
+    def __reduce__(self):
+        return Powers, ()
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """``n`` powers or more of each."""
+        if len(self.held[0]) < n:
+            size = max(2 * SLICE_BYTES, 1 << int(n).bit_length())
+            steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+            steps[:, 0] = 1
+            self.held = tuple(np.cumprod(steps, axis=1))
+        return self.held
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the base and of its inverse, ``n`` or more of each."""
-    size = max(2 * SLICE_BYTES, 1 << int(n).bit_length())
-    return _powers(size, False), _powers(size, True)
+POWERS = Powers()
 
 
 @dataclass
@@ -116,9 +123,9 @@ def words(texts: pa.Array, table: np.ndarray, limit: int = SLICE_BYTES, stems: t
         starts[cuts] = inside[1:-1][cuts]
         stops[cuts - 1] = inside[1:-1][cuts - 1]
         begin, end = np.flatnonzero(starts), np.flatnonzero(stops) + 1
-        up, down = powers(n + 1)
+        up, down = POWERS.first(n + 1)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(byte_values()[data] * up[:n], out=sums[1:])
+        np.cumsum(BYTE_VALUES[data] * up[:n], out=sums[1:])
         code_to = lambda stop: mix((sums[stop] - sums[begin]) * down[begin])
         yield Words(
             row, data, begin, end, code_to(end), np.searchsorted(begin, offsets),
