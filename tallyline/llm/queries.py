@@ -8,13 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.clusters import cluster_vectors
 from tallyline.llm.decontaminate import mark_passages
 from tallyline.llm.importance import resample
 from tallyline.llm.language import identify_languages, learn_languages
 from tallyline.llm.mixing import letter_share, mix, word_count
 from tallyline.llm.near_copies import near_copies
 from tallyline.llm.neighbours import nearest_rows
+from tallyline.llm.target_draw import draw_like_target
 from tallyline.llm.token_counts import token_counts
+from tallyline.llm.top_search import highest_products
 from tallyline.llm.toxicity import learn_toxicity, score_toxicity
 from tallyline.session import fresh_store, materialize
 
@@ -93,3 +96,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), letter_share(F.col("text")).alias("weight"))
     return mix(materialize(sized, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark."""
+    return draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 other vectors with the highest inner product for every hundredth embedding, without approximation."""
+    return highest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 40, with how tight its cluster and the whole clustering are."""
+    found = materialize(cluster_vectors(table(spark, folder, "embeddings")), "clustered")
+    per_cluster = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = F.lit(per_cluster.agg(F.sum("cluster_inertia")).first()[0]).cast("long")
+    # At most one row for each of the 40 clusters is broadcast.
+    return found.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256"
+    )
