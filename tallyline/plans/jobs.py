@@ -18,9 +18,11 @@ from tallyline import schemas
 from tallyline.functions.measures import round2, sum_money
 from tallyline.operators import checks, reconcile, reports
 from tallyline.operators import prices as price_ops
+from tallyline.plans import gate
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
 from tallyline.sources import exports, store
+from tallyline.sources.delivered import delivered_tables
 from tallyline.sources.tables import Tables
 
 
@@ -61,7 +63,7 @@ def stored_pipeline(pipe: Pipeline, out: str) -> Pipeline:
     return Pipeline(pipe.tables, pipe.max_rows_per_task, ledger=ledger, prices=prices)
 
 
-def write_detail(pipe: Pipeline, out: str, start=None, end=None) -> DataFrame:
+def write_detail(pipe: Pipeline, out: str, start=None, end=None, fmt: str = "parquet") -> DataFrame:
     """Compute the detail on the whole ledger, report unpriced pairs and impossible states, store it by day.
 
     Only the days of [start, end] are replaced (all days when no range is given);
@@ -76,10 +78,10 @@ def write_detail(pipe: Pipeline, out: str, start=None, end=None) -> DataFrame:
         start = start or bounds[0]
         end = end or bounds[1]
     if start is not None and end is not None:
-        store.write_days(wide, os.path.join(out, "detail"), _date(start), _date(end))
+        store.write_days(wide, os.path.join(out, "detail"), _date(start), _date(end), fmt)
     if wide.isEmpty() and not store.path_exists(pipe.spark, os.path.join(out, "detail", f"order_date={schemas.PERIOD_START}")):
         # A typed table without rows, so that readers find its columns.
-        store.clear_partition(pipe.spark, os.path.join(out, "detail"), "order_date", schemas.PERIOD_START, wide.drop("order_date").schema)
+        store.clear_partition(pipe.spark, os.path.join(out, "detail"), "order_date", schemas.PERIOD_START, wide.drop("order_date").schema, fmt)
     return wide
 
 
@@ -154,8 +156,8 @@ def period_report_tables(detail: DataFrame, start, end) -> dict[str, DataFrame]:
     }
 
 
-def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, start, end) -> DataFrame:
-    """Write every period's reports and the totals table; return the stored totals."""
+def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, start, end, fmt: str = "parquet") -> DataFrame:
+    """Write every period's reports and the totals table, as Parquet or CSV; return the stored totals."""
     reports.check_range(start, end)
     label = range_label(start, end)
     days = [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
@@ -165,13 +167,13 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
         if order:  # display order inside each period's files, without a global sort
             keys = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
             table = table.sortWithinPartitions(F.col("period"), *keys)
-        store.replace_periods(table, os.path.join(out, "reports", name), "period", [*days, label])
+        store.replace_periods(table, os.path.join(out, "reports", name), "period", [*days, label], fmt)
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
         "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))
     )
-    store.write_partitions(totals, os.path.join(out, "reports", "totals"), "period")
+    store.write_partitions(totals, os.path.join(out, "reports", "totals"), "period", fmt)
     spark = detail.sparkSession
-    stored = store.read_table(spark, os.path.join(out, "reports", "totals"))
+    stored = store.read_table(spark, os.path.join(out, "reports", "totals"), fmt, totals.schema)
     return stored.filter(F.col("period").isin(*days, label)).select(
         F.when(F.col("period") == label, F.lit("all")).otherwise(F.col("period")).alias("period"),
         "lines", "payable_total", "profit_total", "gmv", "refund", "ad_spend",
@@ -207,6 +209,25 @@ def archive_run(tables: Tables, out: str, run_date: str = schemas.DEFAULT_RUN_DA
     return totals.filter(F.col("period") == "all")
 
 
+def run_from_files(spark: SparkSession, folder: str, out: str, start: str = schemas.PERIOD_START,
+                   end: str = schemas.DEFAULT_RUN_DATE, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+    """The whole archive from a delivery of workbooks and JSON settings; returns the totals of every day and of the range.
+
+    ``fmt`` is the format of detail and reports: parquet or csv.  A strict run stops before it writes any of them if
+    a data check fails.  The delivery holds the rows of the wanted period, so nothing is left out by date;
+    advertising charges come without dates and count for the range as a whole.
+    """
+    reports.check_range(start, end)
+    tables = delivered_tables(spark, folder)
+    pipe = Pipeline(tables)
+    if strict:
+        gate.quality_gate(pipe, os.path.join(out, "checks"), strict=True)
+    pipe = stored_pipeline(pipe, out)
+    wide = write_detail(pipe, out, start, end, fmt)
+    charges = tables["ad_charges"].withColumn("charge_time", exports.day_start(start))
+    return write_period_reports(wide, charges, out, start, end, fmt)
+
+
 def archive_refresh(tables: Tables, out: str, start, end) -> DataFrame:
     """Rerun detail and reports for [start, end] over current inputs, replacing only those days.
 

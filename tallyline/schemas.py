@@ -22,6 +22,14 @@ SHIPPING_UNSHIPPED = "UNSHIPPED"
 AD_DEBIT = "DEBIT"
 AD_RECHARGE = "RECHARGE"
 
+# Terms of the portal's workbooks, and the status texts they stand for; others are kept as they are.
+PORTAL_TERMS = {
+    "order_status": {"交易成功": STATUS_SUCCESS, "交易关闭": STATUS_CLOSED},
+    "refund_status": {"退款成功": REFUND_OK},
+    "shipping_status": {"未发货": SHIPPING_UNSHIPPED},
+    "direction": {"扣款": AD_DEBIT},
+}
+
 # The attribute of the SKU text that names the colour/variant (the primary SKU value).
 PRIMARY_ATTR = "颜色分类"
 

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Written and read alike, so that text with quotes or line breaks survives in CSV files.
+OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write (replace) a whole table."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").options(**OPTIONS.get(fmt, {})).format(fmt).save(path)
     return path
 
 
@@ -25,7 +29,7 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
     """Replace only the partitions of ``column`` present in ``df``; other partitions stay."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **OPTIONS.get(fmt, {}))
         .partitionBy(column)
         .format(fmt)
         .save(path)
@@ -33,10 +37,9 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
     return path
 
 
-def clear_partition(spark: SparkSession, path: str, column: str, value: str, schema) -> None:
+def clear_partition(spark: SparkSession, path: str, column: str, value: str, schema, fmt: str = "parquet") -> None:
     """Make one partition hold no rows by overwriting it with an empty result."""
-    empty = spark.createDataFrame([], schema)
-    empty.write.mode("overwrite").parquet(os.path.join(path, f"{column}={value}"))
+    write_table(spark.createDataFrame([], schema), os.path.join(path, f"{column}={value}"), fmt)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -51,25 +54,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
-def replace_periods(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+def replace_periods(df: DataFrame, path: str, column: str, values: list[str], fmt: str = "parquet") -> None:
     """Store ``df`` by ``column``; those of ``values`` that it has no rows for are left empty.
 
     ``df`` should be materialised by the caller, as it is read twice.
     """
     spark = df.sparkSession
     present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one row per period
-    write_partitions(df, path, column)
+    write_partitions(df, path, column, fmt)
     schema = T.StructType([f for f in df.schema.fields if f.name != column])
     for value in values:
         if value not in present and path_exists(spark, os.path.join(path, f"{column}={value}")):
-            clear_partition(spark, path, column, value, schema)
+            clear_partition(spark, path, column, value, schema, fmt)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored table; files that do not hold their types, such as CSV, need the ``schema``."""
+    reader = spark.read.options(**OPTIONS.get(fmt, {})).format(fmt)
+    return (reader.schema(schema) if schema else reader).load(path)
 
 
-def write_days(detail: DataFrame, path: str, start: dt.date, end: dt.date) -> list[dt.date]:
+def write_days(detail: DataFrame, path: str, start: dt.date, end: dt.date, fmt: str = "parquet") -> list[dt.date]:
     """Store detail rows of [start, end] by ``order_date``, replacing those days only.
 
     ``detail`` should be materialised (checkpointed) by the caller: the days it
@@ -82,12 +87,12 @@ def write_days(detail: DataFrame, path: str, start: dt.date, end: dt.date) -> li
     spark = detail.sparkSession
     rows = detail.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") <= F.lit(end)))
     present = sorted(r[0] for r in rows.select("order_date").distinct().collect())
-    write_partitions(rows, path, "order_date")
+    write_partitions(rows, path, "order_date", fmt)
     data_schema = T.StructType([f for f in rows.schema.fields if f.name != "order_date"])
     have = set(present)
     day = start
     while day <= end:
         if day not in have and path_exists(spark, os.path.join(path, f"order_date={day.isoformat()}")):
-            clear_partition(spark, path, "order_date", day.isoformat(), data_schema)
+            clear_partition(spark, path, "order_date", day.isoformat(), data_schema, fmt)
         day += dt.timedelta(days=1)
     return present
