@@ -119,6 +119,12 @@ def ad_spend(ad_charges: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def ad_spend_by_day(ad_charges: DataFrame) -> DataFrame:
+    """(charge_date as text, charged): the debit charges of each day that has any."""
+    debits = ad_charges.filter(F.col("direction") == F.lit(schemas.AD_DEBIT))
+    return debits.groupBy(F.date_format("charge_time", "yyyy-MM-dd").alias("charge_date")).agg(sum_money(F.sum("amount")).alias("charged"))
+
+
 def report_ordering_keys() -> list[Column]:
     """Display order of the payable report: pending first, most lines, then listing and SKU, descending."""
     return [F.col("pending").desc(), F.col("lines").desc(), F.col("link_id").desc(), F.col("sku").desc()]

@@ -18,7 +18,7 @@ from tallyline import schemas
 from tallyline.functions.measures import round2, sum_money
 from tallyline.operators import checks, reconcile, reports
 from tallyline.operators import prices as price_ops
-from tallyline.plans import gate
+from tallyline.plans import gate, ranges
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
 from tallyline.sources import exports, store
@@ -171,6 +171,9 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
         "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))
     )
+    # What was charged on each day, so that other ranges can be added up from their days.
+    charged = reports.ad_spend_by_day(ad_charges).withColumnRenamed("charge_date", "period")
+    totals = totals.join(charged, "period", "left").withColumn("charged", F.coalesce("ad_spend", "charged", F.lit(0).cast(schemas.SUM_MONEY)))
     store.write_partitions(totals, os.path.join(out, "reports", "totals"), "period", fmt)
     spark = detail.sparkSession
     stored = store.read_table(spark, os.path.join(out, "reports", "totals"), fmt, totals.schema)
@@ -232,12 +235,14 @@ def archive_refresh(tables: Tables, out: str, start, end) -> DataFrame:
     """Rerun detail and reports for [start, end] over current inputs, replacing only those days.
 
     The detail is always computed from the full ledger before slicing, so late
-    bills and postage moved by new lines are reflected.
+    bills and postage moved by new lines are reflected.  Reports of longer ranges that hold
+    some of these days are brought up to date too.
     """
     reports.check_range(start, end)
     pipe = stored_pipeline(Pipeline(tables), out)
     wide = write_detail(pipe, out, start, end)
     write_period_reports(wide, tables["ad_charges"], out, start, end)
+    ranges.update_ranges(pipe.spark, out, start, end)
     return stored_days(pipe.spark, os.path.join(out, "detail"))
 
 
