@@ -34,7 +34,7 @@ def _date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def _days(spark: SparkSession, ranges: list[tuple]) -> DataFrame:
+def range_days(spark: SparkSession, ranges: list[tuple]) -> DataFrame:
     """(start_date, end_date, period) for every day of every range, both ends included."""
     rows = spark.createDataFrame([(_date(s), _date(e)) for s, e in ranges], "start_date date, end_date date").distinct()
     return rows.withColumn("period", F.explode(F.transform(F.sequence("start_date", "end_date"), lambda d: F.date_format(d, "yyyy-MM-dd"))))
@@ -54,7 +54,7 @@ def range_totals(spark: SparkSession, out: str, ranges: list[tuple]) -> DataFram
         check_range(start, end)
     daily = store.read_table(spark, os.path.join(out, "reports", "totals")).withColumn("ad_spend", F.col("charged"))
     values = ["lines", "payable_total", "profit_total", "gmv", "refund", "ad_spend"]
-    rows = _days(spark, ranges).join(daily.select("period", *values), "period", "left")
+    rows = range_days(spark, ranges).join(daily.select("period", *values), "period", "left")
     return _added(rows, ["start_date", "end_date"], values).fillna(0)
 
 
@@ -95,7 +95,7 @@ def _update_report(spark: SparkSession, path: str, keys: list[str], ranges: list
     """Replace the partitions of whole ranges in a stored report by the sums of their days."""
     report = store.read_table(spark, path)
     values = [c for c in report.columns if c not in (*keys, "period")]
-    rows = _days(spark, ranges).join(report, "period")
+    rows = range_days(spark, ranges).join(report, "period")
     if "charged" in values:  # spend stands on whole ranges only
         rows = rows.withColumn("ad_spend", F.col("charged"))
     whole = _added(rows, ["start_date", "end_date", *keys], values).withColumn("period", F.concat_ws("_to_", "start_date", "end_date"))

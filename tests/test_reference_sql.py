@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck, duck_rows, spark_rows
 
-from tallyline.plans import queries, reference_sql
+from tallyline.plans import advertising, dispatch, queries, reference_sql
 
 NAMES = sorted(reference_sql.all_sql())
 
@@ -17,7 +17,8 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb(spark, folder, name):
-    df = getattr(queries, name)(spark, folder)
+    module = next(m for m in (queries, advertising, dispatch) if hasattr(m, name))
+    df = getattr(module, name)(spark, folder)
     got = spark_rows(df)
     want = duck_rows(duck(folder), reference_sql.query_sql(name), df.columns)
     assert got == want, diff(got, want)
