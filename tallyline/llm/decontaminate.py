@@ -182,11 +182,13 @@ def find_windows(text: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray]
 
 def _marker(docs: DataFrame, windows: Windows | None):
     """Column function of a text: its number of words, the spans of words that windows cover, and the items they are from."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)  # no larger than a block of the benchmark
+    # Plain values only: a broadcast value is not sent with its class.  It is no larger than a block of the benchmark.
+    held = (vars(windows), vars(windows.text)) if windows else None
+    shared = docs.sparkSession.sparkContext.broadcast(held and ({k: v for k, v in held[0].items() if k != "text"}, held[1]))
 
     @F.arrow_udf(MARKS)
     def mark(texts: pa.Array) -> pa.Array:
-        windows = shared.value
+        windows = Windows(text=Words(**shared.value[1]), **shared.value[0]) if shared.value else None
         counts = np.zeros(len(texts), np.int64)
         spans, items = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for text in words(texts, ALPHANUMERIC):

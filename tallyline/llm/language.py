@@ -107,33 +107,39 @@ def learn_languages(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.n
 
 
 def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``docs`` (text string, any more columns) with lang_pred and score.
+    """``docs`` (text string, any more columns) with lang_pred, score and lead.
 
     Every piece of a text has a say in proportion to its length.  ``score`` lies between 0
-    and 1, higher where the language stands out more.  A text that is null or has no
-    letter gets ``und`` and score 0, as does every text where no language was learned.
+    and 1, higher where the language stands out more among all.  ``lead`` is how far it is
+    ahead of the second one (0 to about 2), which does not depend on how many languages were learned.
+    A text that is null or has no letter gets ``und``, score 0 and lead 0, as does every text where no
+    language was learned.
     Input columns of the added names are replaced.
     """
     names, weights = model
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # a fixed number of buckets for each language
 
-    @F.arrow_udf("struct<best: int, score: double>")
+    @F.arrow_udf("struct<best: int, score: double, lead: double>")
     def best(texts: pa.Array) -> pa.Array:
         total = np.zeros((len(texts), shared.value.shape[1]))
         count = np.zeros(len(texts))
         for row, owner, seen in presence(texts):
             np.add.at(total, row + owner, seen @ shared.value)
             np.add.at(count, row + owner, 1)
-        odds = np.exp(SHARPNESS * total / np.maximum(count, 1)[:, None])
+        total /= np.maximum(count, 1)[:, None]
+        odds = np.exp(SHARPNESS * total)
         odds /= odds.sum(axis=1, keepdims=True)
-        return pa.StructArray.from_arrays([pa.array(odds.argmax(axis=1).astype(np.int32)), pa.array(odds.max(axis=1))], ["best", "score"])
+        # Scores lie about -1 (another language) and 1; a single language is compared with the former.
+        ranked = np.sort(np.column_stack([total, np.full(len(total), -1.0)]), axis=1)
+        columns = [odds.argmax(axis=1).astype(np.int32), odds.max(axis=1), ranked[:, -1] - ranked[:, -2]]
+        return pa.StructArray.from_arrays([*map(pa.array, columns)], ["best", "score", "lead"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "lead")]
     if not names:
-        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("lead"))
     spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select(*kept, best("text").alias("_best"), spoken.alias("_spoken")).select(
         *kept,
         F.when(F.col("_spoken"), F.array(*map(F.lit, names))[F.col("_best.best")]).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(F.col("_spoken"), F.col("_best.score")).otherwise(0.0).alias("score"),
+        *[F.when(F.col("_spoken"), F.col(f"_best.{c}")).otherwise(0.0).alias(c) for c in ("score", "lead")],
     )

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import materialize
+
 BIN_ROWS = 20_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -110,6 +112,8 @@ def mix(
     plan = plan.join(cut, F.col("source").eqNullSafe(F.col("c")), "left").select(
         F.col("source").alias("s"), "source_size", "target", "epochs", "rest", "cut", "with_cut"
     )
+    # Stored, so that Spark knows how small a row for each source is and need not move documents by source.
+    plan = materialize(plan, "mix-plan")
     chosen = (F.col("rest") > 0) & ((F.col("_key") < F.col("cut")) | (F.col("with_cut") & (F.col("_key") == F.col("cut"))))
     repeats = (F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("int")).cast("int")
     return (

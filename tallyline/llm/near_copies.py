@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.words import SPACED, mix, shingle_codes, words
 from tallyline.operators.graph import components
+from tallyline.plans.pipeline import with_position
 from tallyline.session import materialize
 
 ROWS = 6  # signature values in a band
@@ -160,6 +161,40 @@ def _blocks(members: DataFrame, part_nodes: int, part_shingles: int) -> DataFram
     return members.join(parts, "root").withColumn("part", part).select("root", "node", F.explode(others).alias("block"))
 
 
+def _grouped(docs: DataFrame, width: int, percent: int, part_nodes: int, part_shingles: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id, first) for each row of ``docs``.
+
+    ``first`` marks the rows of the one text that stands for its group.
+    """
+    sign, text_key = signature(width, percent / 100), F.xxhash64("text").alias("text_key")
+    signed = materialize(docs.select("doc_id", text_key, sign("text").alias("sign")).select("doc_id", "text_key", "sign.*"), "signatures")
+    filled = signed.filter("n_shingles > 0 and doc_id is not null")
+    # Exact copies have one set: only the first row of each set goes on, as a node.  Nodes are numbered in order of
+    # doc_id, so that the smallest node of a group has its smallest doc_id, and two texts under one doc_id stay apart.
+    copies = filled.groupBy("low", "high").agg(F.min(F.struct("doc_id", "text_key")).alias("of")).select("low", "high", "of.*")
+    numbered = with_position(copies, [F.col("doc_id"), F.col("text_key")], "node")
+    nodes = filled.dropDuplicates(["doc_id", "text_key"]).join(numbered.select("doc_id", "text_key", "node"), ["doc_id", "text_key"])
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("root"), F.max("node").alias("last")).filter("root < last")
+    groups = components(banded.join(shared.select("band", "root"), "band").select(F.col("node").alias("a"), F.col("root").alias("b")))
+    members = materialize(groups.join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node"), "groups")
+    texts = docs.select("doc_id", text_key, "text")
+    # A merge join at every size: the members grow with the documents, so they are never broadcast.
+    blocks = _blocks(members, part_nodes, part_shingles).join(members.select("node", "doc_id", "text_key"), "node")
+    blocks = blocks.join(texts.hint("merge"), ["doc_id", "text_key"]).select("root", "block", "node", "text")
+    links = blocks.groupBy("root", "block").applyInArrow(_confirm(width, percent), "a long, b long")
+    linked = components(links).join(numbered.select(F.col("node").alias("root"), F.col("doc_id").alias("component_id")), "root")
+    found = numbered.join(linked, "node", "left").select(
+        "low", "high", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.when(F.coalesce("root", "node") == F.col("node"), F.col("text_key")).alias("_first"),
+    )
+    ids = signed.drop("bands").join(found, ["low", "high"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    alone = F.col("n_shingles") == 0
+    first = F.col("doc_id").isNull() | alone | ((F.col("doc_id") == F.col("component_id")) & F.col("text_key").eqNullSafe(F.col("_first")))
+    return ids.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.coalesce(first, F.lit(False)).alias("first"))
+
+
 def near_copies(
     docs: DataFrame,
     width: int = 5,
@@ -178,36 +213,22 @@ def near_copies(
     (smallest doc_id reachable through links, the row's own included) and kept
     (doc_id = component_id).  A null, empty or blank text has no shingles and is
     linked with nothing.  Rows without doc_id get no component_id and are kept.
-    Repeated rows belong to one component.  Other columns are not read.
+    Repeated rows belong to one component; different texts under one doc_id are
+    linked on their own.  Other columns are not read.
     """
-    sign = signature(width, percent / 100)
-    signed = materialize(docs.select("doc_id", sign("text").alias("sign")).select("doc_id", "sign.*"), "signatures")
-    filled = signed.filter("n_shingles > 0 and doc_id is not null")
-    # Exact copies have one set: only the smallest doc_id of each set goes on.
-    copies = filled.groupBy("low", "high").agg(F.min("doc_id").alias("node"))
-    nodes = filled.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "semi")
-    banded = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("root"), F.max("node").alias("last")).filter("root < last")
-    groups = components(banded.join(shared.select("band", "root"), "band").select(F.col("node").alias("a"), F.col("root").alias("b")))
-    sizes = filled.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
-    members = materialize(groups.join(sizes, "node"), "groups")
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-    # A merge join at every size: the members grow with the documents, so they are never broadcast.
-    blocks = _blocks(members, part_nodes, part_shingles).join(texts.hint("merge"), "node")
-    links = blocks.groupBy("root", "block").applyInArrow(_confirm(width, percent), "a long, b long")
-    linked = components(links)
-    found = copies.join(linked, "node", "left").select("low", "high", F.coalesce("root", "node").alias("component_id"))
-    ids = signed.drop("bands").join(found, ["low", "high"], "left")
-    return ids.select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    found = _grouped(docs, width, percent, part_nodes, part_shingles)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document left of each group of near copies; all its columns stay.
 
-    Of repeated rows of a doc_id one stays.  Rows without doc_id stay.
+    Of repeated rows one stays; different texts under one doc_id are different documents.  Rows without
+    doc_id stay.
     """
-    kept = near_copies(docs, width, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    found = _grouped(docs, width, percent, PART_NODES, PART_SHINGLES)
+    kept = found.filter("first and doc_id is not null").select("doc_id", F.col("text_key").alias("_key")).distinct()
+    named = docs.filter("doc_id is not null").withColumn("_key", F.xxhash64("text"))
+    left = named.join(kept, ["doc_id", "_key"], "semi").dropDuplicates(["doc_id", "_key"])
+    return left.select(docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +56,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_rows(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
-#: Ids sent to all workers at once, so that texts are picked where they lie instead of being shuffled.
-IDS_AT_ONCE = 2_000_000
-
-
 def good_text_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the documents, drawn so that they read like all those marked as good."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
-    parts = 1 + good.count() // IDS_AT_ONCE
-    ids = [good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part) for part in range(parts)]
-    # Each part is stored before the next one's ids are sent.
-    texts = [materialize(docs.join(F.broadcast(some), "doc_id", "left_semi").select("text"), "target") for some in ids]
-    return resample(docs, reduce(DataFrame.union, texts))
+    return resample(docs, materialize(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

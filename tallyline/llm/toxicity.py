@@ -21,87 +21,118 @@ from tallyline.llm.words import ALPHANUMERIC, mix, words
 BUCKETS = 1 << 20
 STEMS = (4, 6, 8)  # bytes
 SAMPLE_TEXTS = 8_000  # documents of either label to learn from
-TERMS = 1_024  # those that tell the labels apart best
+LEAST_TEXTS = 3  # of them that a term has to occur in
+BEYOND_CHANCE = 3.0  # standard errors by which a term's share has to differ between the labels
 FACTORS = 4
-STEPS = 400
+STEPS = 600
+BATCH = 1_000
+RATE = 0.02
+
+
+def row_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values`` from each of ``ends`` to the next."""
+    out = np.zeros((len(ends) - 1, values.shape[1]), values.dtype)
+    filled = ends[:-1] < ends[1:]
+    if filled.any():
+        out[filled] = np.add.reduceat(values, ends[:-1][filled], axis=0)
+    return out
 
 
 @dataclass
 class Machine:
-    """Bias, weight and factors of the chosen terms; ``place`` takes a bucket to its term, or to -1."""
+    """Bias, and for each chosen term its weight and factors; ``place`` takes a bucket to its term, or to -1."""
 
     place: np.ndarray
     bias: float
-    weight: np.ndarray
-    factors: np.ndarray
+    values: np.ndarray  # a row for each term: weight, factors
 
-    def raw(self, present: np.ndarray) -> np.ndarray:
-        """Score before the logistic function of rows of term presence."""
-        summed = present @ self.factors
-        pairs = (summed**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        return self.bias + present @ self.weight + pairs / 2
+    def raw(self, term: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(score before the logistic function, summed factors) of texts, given the distinct terms of each in a row."""
+        held = self.values[term]
+        squares = (held[:, 1:] ** 2).sum(axis=1, keepdims=True)
+        summed = row_sums(np.hstack([held, squares]), ends)
+        factors = summed[:, 1:-1]
+        return self.bias + summed[:, 0] + ((factors**2).sum(axis=1) - summed[:, -1]) / 2, factors
 
 
 def terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, number of texts, text of each term, bucket of each term) of runs of texts; terms may repeat."""
+    """(first row, number of texts, text of each term, bucket of each term) of runs of texts; every text has a term once.
+
+    Terms are words, and the stems of longer words.
+    """
     for text in words(texts, ALPHANUMERIC, stems=STEMS):
-        codes = [text.code, *(mix(stem + np.uint64(k + 1)) for k, stem in enumerate(text.stems))]
-        buckets = np.concatenate([(code >> np.uint64(44)).astype(np.int64) for code in codes])
-        yield text.row, text.texts, np.tile(text.text_of_word(), len(codes)), buckets
+        owner, length = text.text_of_word(), text.end - text.begin
+        found = [owner * BUCKETS + (text.code >> np.uint64(44)).astype(np.int64)]
+        for k, (size, stem) in enumerate(zip(STEMS, text.stems, strict=True)):
+            longer = length > size
+            found.append(owner[longer] * BUCKETS + (mix(stem[longer] + np.uint64(k + 1)) >> np.uint64(44)).astype(np.int64))
+        pairs = np.unique(np.concatenate(found))
+        yield text.row, text.texts, pairs // BUCKETS, pairs % BUCKETS
 
 
-def fit_machine(present: np.ndarray, toxic: np.ndarray, place: np.ndarray, steps: int = STEPS) -> Machine:
-    """Minimise the logistic loss by full gradient steps with momentum and scaling (Adam)."""
+def fit_machine(term: np.ndarray, ends: np.ndarray, toxic: np.ndarray, place: np.ndarray, steps: int = STEPS) -> Machine:
+    """Minimise the logistic loss on batches of texts, by gradient steps with momentum and scaling (Adam)."""
     rng = np.random.default_rng(11)
-    n = len(toxic)
+    n, n_terms = len(toxic), int(place.max(initial=-1)) + 1
     rate = np.clip(toxic.mean(), 1 / (n + 2), 1 - 1 / (n + 2))
-    machine = Machine(place, float(np.log(rate / (1 - rate))), np.zeros(present.shape[1], np.float32), rng.normal(0, 0.05, (present.shape[1], FACTORS)).astype(np.float32))
-    values = [np.array([machine.bias], np.float32), machine.weight, machine.factors]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    values = np.hstack([np.zeros((n_terms, 1)), rng.normal(0, 0.05, (n_terms, FACTORS))]).astype(np.float32)
+    machine = Machine(place, float(np.log(rate / (1 - rate))), values)
+    everything = np.vstack([values, np.zeros((1, FACTORS + 1), np.float32)])  # the last row's weight is the bias
+    everything[-1, 0] = machine.bias
+    machine.values = everything[:-1]
+    mean, square = np.zeros_like(everything), np.zeros_like(everything)
+    left = np.zeros(0, np.int64)
     for step in range(1, steps + 1):
-        machine.bias = float(values[0][0])
-        error = ((1 / (1 + np.exp(-np.clip(machine.raw(present), -30, 30))) - toxic) / n).astype(np.float32)
-        pulled = error @ present
-        slopes = [
-            np.array([error.sum()], np.float32),
-            pulled + 1e-4 * machine.weight,
-            present.T @ (error[:, None] * (present @ machine.factors)) - pulled[:, None] * machine.factors + 1e-4 * machine.factors,
-        ]
-        for value, slope, mean, square in zip(values, slopes, first, second, strict=True):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope**2 - square)
-            value -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        if len(left) < min(n, BATCH):
+            left = np.concatenate([left, rng.permutation(n)])
+        rows, left = left[: min(n, BATCH)], left[min(n, BATCH) :]
+        size = ends[rows + 1] - ends[rows]
+        stops = np.concatenate([[0], np.cumsum(size)])
+        mine = term[np.repeat(ends[rows] - stops[:-1], size) + np.arange(stops[-1])]
+        machine.bias = float(everything[-1, 0])
+        raw, factors = machine.raw(mine, stops)
+        error = ((1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic[rows]) / len(rows)).astype(np.float32)
+        pull = np.repeat(error, size)
+        towards = np.repeat(np.hstack([np.ones((len(rows), 1), np.float32), factors]), size, axis=0)
+        towards[:, 1:] -= machine.values[mine, 1:]
+        slope = 1e-4 * everything
+        for column in range(FACTORS + 1):
+            slope[:-1, column] += np.bincount(mine, pull * towards[:, column], minlength=n_terms)
+        slope[-1] = 0
+        slope[-1, 0] = error.sum()
+        mean += 0.1 * (slope - mean)
+        square += 0.001 * (slope**2 - square)
+        everything -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    machine.bias = float(everything[-1, 0])
     return machine
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found, toxic = [], []
+    found, sizes, toxic = [], [], []
     seen = np.zeros((2, BUCKETS), np.int32)
     for batch in batches:
         label = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         toxic.append(label)
         for row, n, owner, bucket in terms(batch.column(0)):
-            pairs = np.unique(owner * BUCKETS + bucket)
-            owner, bucket = pairs // BUCKETS, (pairs % BUCKETS).astype(np.int32)
-            cuts = np.searchsorted(owner, np.arange(n + 1))
-            found += [bucket[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            found.append(bucket.astype(np.int32))
+            sizes.append(np.bincount(owner, minlength=n))
             for value in (0, 1):
                 seen[value] += np.bincount(bucket[label[row + owner] == value], minlength=BUCKETS).astype(np.int32)
     if not found:
         return
-    toxic = np.concatenate(toxic)
-    share = (seen + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1.0)
-    spread = np.sqrt(share.mean(axis=0) * (1 - share.mean(axis=0)).clip(1e-9))
-    apart = np.where(seen.sum(axis=0) >= 3, np.abs(share[1] - share[0]) / spread, 0)
-    chosen = np.sort(np.argpartition(-apart, TERMS)[:TERMS])
+    toxic, bucket, sizes = np.concatenate(toxic), np.concatenate(found), np.concatenate(sizes)
+    count = np.array([[(~toxic).sum()], [toxic.sum()]]) + 1.0
+    share = (seen + 0.5) / count
+    pooled = (seen.sum(axis=0) + 1) / count.sum()
+    error = np.sqrt(pooled * (1 - pooled).clip(1e-9) * (1 / count).sum())
+    chosen = np.flatnonzero((seen.sum(axis=0) >= LEAST_TEXTS) & (np.abs(share[1] - share[0]) > BEYOND_CHANCE * error))
     place = np.full(BUCKETS, -1, np.int32)
-    place[chosen] = np.arange(TERMS)
-    present = np.zeros((len(found), TERMS), np.float32)
-    for row, bucket in enumerate(found):
-        at = place[bucket]
-        present[row, at[at >= 0]] = 1
-    machine = fit_machine(present, toxic, place)
-    rows = np.column_stack([machine.weight, machine.factors]).astype(np.float64).tolist()
+    place[chosen] = np.arange(len(chosen))
+    term, owner = place[bucket], np.repeat(np.arange(len(sizes)), sizes)
+    known = term >= 0
+    ends = np.searchsorted(owner[known], np.arange(len(sizes) + 1))
+    machine = fit_machine(term[known], ends, toxic, place)
+    rows = machine.values.astype(np.float64).tolist()
     yield pa.RecordBatch.from_arrays(
         [pa.array([-1, *chosen.tolist()], pa.int64()), pa.array([[machine.bias], *rows], pa.list_(pa.float64()))], ["bucket", "weights"]
     )
@@ -114,15 +145,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Machine | None:
     document has a label.
     """
     sample = labelled_sample(docs, labels, "toxic", SAMPLE_TEXTS)
-    rows = sample.mapInArrow(_fit, "bucket long, weights array<double>").collect()  # one row for each chosen term
+    rows = sample.mapInArrow(_fit, "bucket long, weights array<double>").collect()  # a row for each chosen term: fewer than there are buckets
     if not rows:
         return None
     bias = next(r.weights[0] for r in rows if r.bucket < 0)
     chosen = [r for r in rows if r.bucket >= 0]
     place = np.full(BUCKETS, -1, np.int32)
     place[[r.bucket for r in chosen]] = np.arange(len(chosen))
-    values = np.array([r.weights for r in chosen], np.float32)
-    return Machine(place, bias, values[:, 0].copy(), values[:, 1:].copy())
+    return Machine(place, bias, np.array([r.weights for r in chosen], np.float32).reshape(-1, FACTORS + 1))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine | None) -> DataFrame:
@@ -133,19 +163,17 @@ def score_toxicity(docs: DataFrame, machine: Machine | None) -> DataFrame:
     a text without any known term; without a machine every score is 0.  Input columns
     of the added names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)  # a fixed number of buckets and terms
+    # Arrays only: a broadcast value is not sent with its class.  There are fewer terms than buckets.
+    shared = docs.sparkSession.sparkContext.broadcast((machine.place, machine.bias, machine.values) if machine else None)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        machine = shared.value
+        machine = Machine(*shared.value)
         raw = np.full(len(texts), machine.bias)
         for row, n, owner, bucket in terms(texts):
-            at = machine.place[bucket]
-            for start in range(0, n, 4_096):
-                here = (at >= 0) & (owner >= start) & (owner < start + 4_096)
-                present = np.zeros((min(4_096, n - start), len(machine.weight)), np.float32)
-                present[owner[here] - start, at[here]] = 1
-                raw[row + start : row + start + len(present)] = machine.raw(present)
+            term = machine.place[bucket]
+            known = term >= 0
+            raw[row : row + n], _ = machine.raw(term[known], np.searchsorted(owner[known], np.arange(n + 1)))
         return pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
     kept = [c for c in docs.columns if c not in ("score", "predicted")]

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import LEAST_LANGUAGE_LEAD
 from tallyline.llm import queries
 from tallyline.llm.importance import resample
 from tallyline.llm.language import identify_languages, learn_languages
@@ -76,6 +77,19 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in identify_languages(asked, unlearned).collect()} == {"und"}
 
 
+def test_short_clean_texts_stand_out_among_many_languages(spark):
+    # Thirty made-up languages, each with syllables of its own.
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    spoken = [["".join(rng.choices(letters, k=3)) for _ in range(12)] for _ in range(30)]
+    say = lambda lang, n: " ".join("".join(rng.choices(spoken[lang], k=2)) for _ in range(n))
+    rows = [(i, say(i % 30, 60), f"l{i % 30}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(say(i % 30, 12), f"l{i % 30}") for i in range(90)], "text string, lang string")
+    found = identify_languages(asked, learn_languages(docs, docs.select("doc_id", "lang"))).collect()
+    assert share_right([r.lang == r.lang_pred and r.lead >= LEAST_LANGUAGE_LEAD for r in found]) > 0.95
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(2)
     say = lambda words: " ".join(rng.choices(words, k=40))
@@ -92,8 +106,7 @@ def test_resampling_prefers_the_target(spark):
     assert resample(docs.limit(0), target).collect() == []
 
 
-def test_target_counts_every_good_text(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(queries, "IDS_AT_ONCE", 15_000)
+def test_target_counts_every_good_text(spark, tmp_path):
     rows = spark.range(50_000).selectExpr("id AS doc_id", "concat('word', id % 7, ' term', id % 1999) AS text", "int(id % 5 > 0) AS quality")
     rows.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")

@@ -83,6 +83,14 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert sorted([r.doc_id for r in left.collect()], key=str) == [2, 9, None]
 
 
+def test_different_texts_under_one_id_are_both_kept(spark):
+    copy, other = "a b c d e f g h i j", "quite another text that has no copy at all"
+    rows = [(1, copy), (5, copy), (5, other), (5, other), (7, None), (7, "z y x w v u t"), (8, other + " .")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in drop_near_copies(docs, percent=50).collect() if r.text)
+    assert left == [(1, copy), (5, other), (7, "z y x w v u t")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).collect() == []

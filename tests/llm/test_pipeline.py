@@ -23,3 +23,10 @@ def test_stages_drop_and_keep(spark, sf_mid):
 
 def test_odd_documents(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_mixing_replaces_columns_of_its_own_names(spark):
+    rows = [(i, f"some words {i}", "s" if i % 3 else None, "old", "old") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, copy string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert mixed and {r["size"] for r in mixed} == {3} and {r["copy"] for r in mixed} <= {1, 2}

@@ -21,7 +21,8 @@ jobs = [queries.toxicity_scores, queries.benchmark_passages, queries.good_text_s
         queries.document_languages, queries.benchmark_like_documents, queries.highest_embedding_products,
         queries.embedding_clusters, queries.source_mix]
 for job in jobs:
-    print(job.__name__, job(spark, sys.argv[2]).count())
+    job(spark, sys.argv[2]).write.format("noop").mode("overwrite").save()  # a count would skip the columns
+    print(job.__name__)
 """
 
 
