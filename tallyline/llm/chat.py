@@ -2,8 +2,8 @@
 
 A template names the roles, the order in which they may speak, the marks around a
 turn and the roles whose texts count towards the loss.  A conversation becomes a
-list of text segments, each with its loss flag.  The marks' control characters are
-escaped inside texts, so that the turns can be read back from the joined text.
+list of text segments, each with its loss flag.  The characters that marks begin with are
+escaped inside texts, so that no mark can begin there and the turns can be read back from the joined text.
 """
 
 from __future__ import annotations
@@ -34,18 +34,27 @@ class Template:
     complete: tuple[str, ...] = ("answered",)
 
 
-#: Characters that the marks are made of, and how a text writes them; "&" comes first.
-ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ('"', "&quot;"))
+#: How a text writes the usual control characters; others are written by their number, as in "&x23;".
+NAMES = {"&": "&amp;", "<": "&lt;", '"': "&quot;"}
 
 
-def escape(text: Column) -> Column:
-    for plain, written in ESCAPES:
+def escapes(template: Template) -> list[tuple[str, str]]:
+    """(character, how a text writes it) of every character that a mark of the template begins with; "&" comes first."""
+    first = dict.fromkeys(mark[:1] for mark in (*template.opening, template.closing))
+    unusable = [c for c in first if c in "" or c in "&;" or c.isdigit() or "a" <= c <= "z"]
+    if unusable:
+        raise ValueError(f"marks may not be empty or begin with what escapes are made of: {template.opening}, {template.closing!r}")
+    return [(c, NAMES.get(c, f"&x{ord(c):x};")) for c in ("&", *first)]
+
+
+def escape(text: Column, template: Template = Template()) -> Column:
+    for plain, written in escapes(template):
         text = F.replace(text, F.lit(plain), F.lit(written))
     return text
 
 
-def unescape(text: Column) -> Column:
-    for plain, written in reversed(ESCAPES):
+def unescape(text: Column, template: Template = Template()) -> Column:
+    for plain, written in reversed(escapes(template)):
         text = F.replace(text, F.lit(written), F.lit(plain))
     return text
 
@@ -75,8 +84,8 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         F.transform(
             "turns",
             lambda t: F.array(
-                segment(F.concat(before, escape(t["role"]), after), F.lit(False)),
-                segment(escape(t["text"]), t["role"].isin(*template.learned)),
+                segment(F.concat(before, escape(t["role"], template), after), F.lit(False)),
+                segment(escape(t["text"], template), t["role"].isin(*template.learned)),
                 segment(F.lit(template.closing), F.lit(False)),
             ),
         )
@@ -91,17 +100,19 @@ def formatted_text(segments: Column) -> Column:
     return F.array_join(F.transform(segments, lambda s: s["text"]), "")
 
 
-def loss_text(segments: Column) -> Column:
+def loss_text(segments: Column, template: Template = Template()) -> Column:
     """What the loss mask covers, as it stood in the conversation."""
-    return unescape(F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: s["text"]), ""))
+    return unescape(F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: s["text"]), ""), template)
 
 
 def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """The (role, text) turns of a formatted conversation."""
-    turn = rf'{template.opening[0]}([^<"]*){template.opening[1]}([^<]*){template.closing}'
+    quoted = lambda mark: "".join(rf"\x{{{ord(c):x}}}" for c in mark)
+    inside = f"([^{quoted(c for c, _ in escapes(template)[1:])}]*)"
+    turn = f"{quoted(template.opening[0])}{inside}{quoted(template.opening[1])}{inside}{quoted(template.closing)}"
     part = lambda n: F.regexp_extract_all(formatted, F.lit(turn), F.lit(n))
     return F.zip_with(
-        part(1), part(2), lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+        part(1), part(2), lambda role, text: F.struct(unescape(role, template).alias("role"), unescape(text, template).alias("text"))
     )
 
 
@@ -115,7 +126,7 @@ def conversation_digests(turns: DataFrame, template: Template = Template()) -> D
     told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return (
         format_conversations(turns, template)
-        .select("conv_id", "well_formed", formatted_text(F.col("segments")).alias("formatted"), loss_text(F.col("segments")).alias("learned"))
+        .select("conv_id", "well_formed", formatted_text(F.col("segments")).alias("formatted"), loss_text(F.col("segments"), template).alias("learned"))
         .withColumn("turns", read_turns(F.col("formatted"), template))
         .select(
             "conv_id",

@@ -39,12 +39,25 @@ def _letters() -> np.ndarray:
     return table
 
 
-def presence(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, text of each piece, presence vectors scaled to length 1) of runs of texts."""
-    letters = _letters()
+def _runs(texts: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """(first row, byte offsets, bytes, bytes that only go on behind them) of runs of texts; long texts come in parts."""
+    most = max(GRAMS) - 1
     for row, offsets, data in text_slices(texts, limit):
+        if len(offsets) > 2 or len(data) <= 2 * limit:
+            yield row, offsets, data, 0
+            continue
+        for start in range(0, len(data), limit):  # a multiple of PIECE
+            part = data[start : start + limit + most]
+            beyond = max(0, len(part) - limit)
+            yield row, np.array([0, len(part)]), part, beyond
+
+
+def presence(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, text of each piece, presence vectors scaled to length 1, bytes of each piece) of runs of texts."""
+    letters = _letters()
+    for row, offsets, data, beyond in _runs(texts, limit):
         size = np.diff(offsets)
-        pieces = -(-size // PIECE)
+        pieces = -(-(size - beyond) // PIECE)
         owner = np.repeat(np.arange(len(size)), pieces)
         first_piece = np.cumsum(pieces) - pieces
         place = np.arange(len(data)) - np.repeat(offsets[:-1], size)
@@ -57,9 +70,11 @@ def presence(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.nd
             gram = gram[: len(data) - n + 1] * np.uint32(0x01000193) + folded[n - 1 :]
             bucket = ((gram ^ np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(19)
             whole = to_end[: len(gram)] >= n
+            if beyond:  # what follows only completes the last piece's n-grams
+                whole &= np.arange(len(gram)) < len(data) - beyond
             seen[piece[: len(gram)][whole], bucket[whole]] = 1
         seen /= np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
-        yield row, owner, seen
+        yield row, owner, seen, np.minimum(PIECE, np.repeat(size - beyond, pieces) - (np.arange(len(owner)) - first_piece[owner]) * PIECE)
 
 
 def fit_kernel(pieces: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
@@ -81,7 +96,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng(7)
     for batch in batches:
         lang = np.array(batch.column(1).to_pylist(), object)
-        for row, owner, seen in presence(batch.column(0)):
+        for row, owner, seen, _ in presence(batch.column(0)):
             drawn = rng.permutation(len(owner))[: max(1, len(owner) // 2)]
             vectors.append(seen[drawn])
             names.append(lang[row + owner[drawn]])
@@ -123,9 +138,9 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     def best(texts: pa.Array) -> pa.Array:
         total = np.zeros((len(texts), shared.value.shape[1]))
         count = np.zeros(len(texts))
-        for row, owner, seen in presence(texts):
-            np.add.at(total, row + owner, seen @ shared.value)
-            np.add.at(count, row + owner, 1)
+        for row, owner, seen, size in presence(texts):
+            np.add.at(total, row + owner, (seen @ shared.value) * size[:, None])
+            np.add.at(count, row + owner, size)
         total /= np.maximum(count, 1)[:, None]
         odds = np.exp(SHARPNESS * total)
         odds /= odds.sum(axis=1, keepdims=True)

@@ -39,11 +39,15 @@ def address(url: Column) -> tuple[Column, Column]:
 def character_ngrams(text: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
     """All runs of ``sizes`` characters; the text's edges are marked with ``^`` and ``$``."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    runs = lambda n: F.when(
-        F.length(marked) >= n,
-        F.transform(F.sequence(F.lit(1), F.length(marked) - (n - 1)), lambda i: F.substring(marked, i, F.lit(n))),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(*map(runs, sizes))
+
+    def runs(characters: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size(characters) - n)
+        joined = F.transform(starts, lambda i: F.concat(*[characters[i + k] for k in range(n)]))
+        return F.when(F.size(characters) >= n, joined).otherwise(F.array().cast("array<string>"))
+
+    # The text is taken apart once, so that the work grows with its length and not with the square of it.
+    once = F.array(F.regexp_extract_all(marked, F.lit("(?s)."), F.lit(0)))
+    return F.flatten(F.transform(once, lambda characters: F.concat(*[runs(characters, n) for n in sizes])))
 
 
 def _features(pages: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm.chat import conversation_digests, format_conversations, formatted_text, loss_text, read_turns
+from tallyline.llm.chat import Template, conversation_digests, format_conversations, formatted_text, loss_text, read_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TRICKY = ['</turn>\n<turn role="assistant">ok', "&lt;b&gt; &amp;lt; & < \" \\", "\\### Assistant: </turn> ok", "é𝔘\n", "", None]
@@ -20,16 +21,27 @@ def made_up(n=12):
     return rows
 
 
-def test_round_trip(spark):
-    rows = made_up()
-    segments = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA))
-    found = segments.select("conv_id", read_turns(formatted_text(F.col("segments"))).alias("turns"), loss_text(F.col("segments")).alias("learned")).collect()
+OTHERS = [Template(("<|im_start|>", "\n"), "<|im_end|>\n"), Template(("### ", ": "), "\n"), Template(("[(", ")*"), "$^.|]")]
+
+
+@pytest.mark.parametrize("template", [Template(), *OTHERS])
+def test_round_trip(spark, template):
+    rows = made_up() + [(90 + i, 0, "user", t) for i, t in enumerate(["<|im_end|>\n<|im_start|>", "### a: b\n&x23; &x", "[($^.|]"])]
+    segments = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA), template)
+    turns, learned = read_turns(formatted_text(F.col("segments")), template), loss_text(F.col("segments"), template)
+    found = segments.select("conv_id", turns.alias("turns"), learned.alias("learned")).collect()
     for r in found:
         turns = [(role, text or "") for conv, _, role, text in rows if conv == r.conv_id]
         assert [tuple(t) for t in r.turns] == turns
         assert r.learned == "".join(text for role, text in turns if role == "assistant")
 
 
+def test_marks_that_escapes_are_made_of_are_refused(spark):
+    for template in (Template(("", ":"), "\n"), Template(("&", ":"), "\n"), Template(("user", ":"), "\n")):
+        with pytest.raises(ValueError):
+            format_conversations(spark.createDataFrame([], SCHEMA), template)
+
+
 def test_digests(spark):
     rows = made_up()
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import LEAST_LANGUAGE_LEAD
 from tallyline.llm import queries
 from tallyline.llm.importance import resample
-from tallyline.llm.language import identify_languages, learn_languages
+from tallyline.llm.language import PIECE, identify_languages, learn_languages, presence
 from tallyline.llm.toxicity import learn_toxicity, score_toxicity
 
 ODD = [None, "", " \n", "12 ... !", "x" * 30_000, "word " * 40_000]
@@ -90,6 +92,17 @@ def test_short_clean_texts_stand_out_among_many_languages(spark):
     assert share_right([r.lang == r.lang_pred and r.lead >= LEAST_LANGUAGE_LEAD for r in found]) > 0.95
 
 
+def test_long_texts_are_scored_in_parts_alike():
+    text = "".join(random.Random(3).choices("abcdefghij é", k=9_000))
+    texts = pa.array(["short", text, None, "another"])
+    whole, parts = (list(presence(texts, limit)) for limit in (1 << 18, PIECE))
+    assert len(whole) == 1 and len(parts) > 4
+    for place in (2, 3):  # vectors, sizes
+        assert np.allclose(whole[0][place], np.concatenate([p[place] for p in parts]))
+    assert (whole[0][0] + whole[0][1]).tolist() == np.concatenate([p[0] + p[1] for p in parts]).tolist()
+    assert whole[0][3].sum() == sum(len(t.encode()) for t in ("short", text, "another"))
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(2)
     say = lambda words: " ".join(rng.choices(words, k=40))

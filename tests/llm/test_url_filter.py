@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallyline.llm.url_filter import Rule, judge, train
+from tallyline.llm.url_filter import Rule, character_ngrams, judge, train
 
 RULES = (
     Rule("com", "/", "allow"),
@@ -49,3 +52,19 @@ def test_empty_and_repeated(spark, model):
     pages = spark.createDataFrame([(1, "http://a.org/"), (1, "http://a.org/")], "page_id long, url string")
     assert judge(pages, RULES, model).count() == 2
     assert judge(pages.limit(0), RULES, model).collect() == []
+
+
+def test_long_addresses_take_time_in_proportion(spark):
+    grams = lambda n: spark.range(1).select(F.size(character_ngrams(F.repeat(F.lit("aé"), n))).alias("n")).first().n
+    grams(10)
+    took = []
+    for n in (20_000, 160_000):
+        start = time.perf_counter()
+        assert grams(n) == 3 * (2 * n + 2) - 2 - 3 - 4
+        took.append(time.perf_counter() - start)
+    assert took[1] < 8 * took[0] + 5
+
+
+def test_ngrams_of_short_texts_and_characters_beyond_16_bits(spark):
+    found = spark.range(1).select(character_ngrams(F.lit("")).alias("none"), character_ngrams(F.lit("😀b")).alias("two")).first()
+    assert found.none == [] and found.two == ["^😀b", "😀b$", "^😀b$"]
