@@ -56,18 +56,24 @@ class Machine:
 
 
 def terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, number of texts, text of each term, bucket of each term) of runs of texts; every text has a term once.
+    """(first row, number of texts, text of each term, bucket of each term) of runs of texts; terms may repeat.
 
     Terms are words, and the stems of longer words.
     """
     for text in words(texts, ALPHANUMERIC, stems=STEMS):
         owner, length = text.text_of_word(), text.end - text.begin
-        found = [owner * BUCKETS + (text.code >> np.uint64(44)).astype(np.int64)]
+        owners, codes = [owner], [text.code]
         for k, (size, stem) in enumerate(zip(STEMS, text.stems, strict=True)):
             longer = length > size
-            found.append(owner[longer] * BUCKETS + (mix(stem[longer] + np.uint64(k + 1)) >> np.uint64(44)).astype(np.int64))
-        pairs = np.unique(np.concatenate(found))
-        yield text.row, text.texts, pairs // BUCKETS, pairs % BUCKETS
+            owners.append(owner[longer])
+            codes.append(mix(stem[longer] + np.uint64(k + 1)))
+        yield text.row, text.texts, np.concatenate(owners), (np.concatenate(codes) >> np.uint64(44)).astype(np.int64)
+
+
+def once(owner: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once for each text, in order of the texts."""
+    pairs = np.unique(owner * BUCKETS + term)
+    return pairs // BUCKETS, pairs % BUCKETS
 
 
 def fit_machine(term: np.ndarray, ends: np.ndarray, toxic: np.ndarray, place: np.ndarray, steps: int = STEPS) -> Machine:
@@ -114,6 +120,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         toxic.append(label)
         for row, n, owner, bucket in terms(batch.column(0)):
+            owner, bucket = once(owner, bucket)
             found.append(bucket.astype(np.int32))
             sizes.append(np.bincount(owner, minlength=n))
             for value in (0, 1):
@@ -173,7 +180,8 @@ def score_toxicity(docs: DataFrame, machine: Machine | None) -> DataFrame:
         for row, n, owner, bucket in terms(texts):
             term = machine.place[bucket]
             known = term >= 0
-            raw[row : row + n], _ = machine.raw(term[known], np.searchsorted(owner[known], np.arange(n + 1)))
+            owner, term = once(owner[known], term[known].astype(np.int64))
+            raw[row : row + n], _ = machine.raw(term, np.searchsorted(owner, np.arange(n + 1)))
         return pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
