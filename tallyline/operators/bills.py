@@ -58,16 +58,3 @@ def marketing_by_line(marketing: DataFrame) -> DataFrame:
         sum_money(F.sum("plan_fee")).alias("plan_fee"),
         F.count_distinct("plan_id").alias("plans"),
     )
-
-
-def single_bill_by_line(bill: DataFrame, value_cols: list[str]) -> DataFrame:
-    """A bill meant to hold one row per sub-order: its (first) row's values and the bill count.
-
-    Sub-orders with more than one distinct bill are quarantined by the uniqueness
-    check, so taking the values of one row is only ever seen for unique bills.
-    """
-    rows = dedupe_records(bill, "bill_id")
-    return rows.groupBy("sub_trade_id").agg(
-        *[F.min_by(F.col(c), F.col("bill_id")).alias(c) for c in value_cols],
-        F.count("*").alias("bills"),
-    )

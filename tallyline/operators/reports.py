@@ -125,12 +125,7 @@ def ad_spend_by_day(ad_charges: DataFrame) -> DataFrame:
     return debits.groupBy(F.date_format("charge_time", "yyyy-MM-dd").alias("charge_date")).agg(sum_money(F.sum("amount")).alias("charged"))
 
 
-def report_ordering_keys() -> list[Column]:
-    """Display order of the payable report: pending first, most lines, then listing and SKU, descending."""
-    return [F.col("pending").desc(), F.col("lines").desc(), F.col("link_id").desc(), F.col("sku").desc()]
-
-
-# Display orders of the reports, applied only when a report is written for people to read.
+# Display orders of the reports: (column, ascending).  The payable report shows pending goods first, then most lines.
 REPORT_ORDER = {
     "payable_by_sku": [("pending", False), ("lines", False), ("link_id", False), ("sku", False)],
     "profit_by_sku": [("link_id", False), ("sku", False)],
@@ -139,9 +134,9 @@ REPORT_ORDER = {
 }
 
 
-def sort_report(df: DataFrame, kind: str) -> DataFrame:
-    """Sort a report into its display order (a distributed range sort)."""
-    return df.orderBy(*[F.col(c).asc() if asc else F.col(c).desc() for c, asc in REPORT_ORDER[kind]])
+def display_order(kind: str) -> list[Column]:
+    """The keys that put a report into its display order."""
+    return [F.col(c).asc() if ascending else F.col(c).desc() for c, ascending in REPORT_ORDER[kind]]
 
 
 # ---------------------------------------------------------------------------

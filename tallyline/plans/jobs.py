@@ -163,10 +163,8 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
     days = [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
     for name, table in period_report_tables(detail, start, end).items():
         table = materialize(table, name).hint("rebalance", "period")  # few files for each period
-        order = reports.REPORT_ORDER.get(name)
-        if order:  # display order inside each period's files, without a global sort
-            keys = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-            table = table.sortWithinPartitions(F.col("period"), *keys)
+        if name in reports.REPORT_ORDER:  # display order inside each period's files, without a global sort
+            table = table.sortWithinPartitions(F.col("period"), *reports.display_order(name))
         store.replace_periods(table, os.path.join(out, "reports", name), "period", [*days, label], fmt)
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
         "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))

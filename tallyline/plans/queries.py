@@ -21,7 +21,7 @@ from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.plans import gate, jobs
 from tallyline.plans.pipeline import Pipeline, with_position
-from tallyline.session import fresh_store, materialize
+from tallyline.session import fresh_store, materialize, store_root
 from tallyline.sources import exports, store
 from tallyline.sources.tables import Tables
 
@@ -42,10 +42,14 @@ def source_window(spark: SparkSession, data_dir: str, start: str = schemas.PERIO
     return checks.union_all(parts)
 
 
-def load_link_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings as typed rows; those with an empty range or a blank sheet are also stored as ``link_problems``."""
+def load_link_config(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The listings as typed rows; those with an empty range or a blank sheet are also reported.
+
+    The report is the table ``link_problems`` in ``out``, or else in the ``link-config`` folder of the session's store.
+    """
     config = price_ops.load_link_config(Tables(spark, data_dir)["link_config"])
-    store.write_table(config.filter("problem is not null"), os.path.join(fresh_store(spark, "link-config"), "link_problems"))
+    folder = out or os.path.join(store_root(spark), "link-config")
+    store.write_table(config.filter("problem is not null"), os.path.join(folder, "link_problems"))
     return config.drop("problem")
 
 
@@ -179,7 +183,7 @@ def factory_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_template(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
-    return with_position(price_ops.price_template(p.lines_with_sku), [F.col("link_id").asc(), F.col("sku").asc()])
+    return with_position(price_ops.price_template(p.lines_with_sku), reports.display_order("price_template"))
 
 
 # --- ledger-level measures ------------------------------------------------------
@@ -285,7 +289,7 @@ def ad_spend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFr
 
 def report_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reports.payable_by_sku(_pipe(spark, data_dir).wide_detail).select("link_id", "sku", "pending", "lines")
-    return with_position(rows, reports.report_ordering_keys())
+    return with_position(rows, reports.display_order("payable_by_sku"))
 
 
 # --- statements and dashboards ---------------------------------------------------
