@@ -39,13 +39,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(totals)], ["bucket", "n"])
 
 
-def gram_model(texts: DataFrame) -> np.ndarray:
-    """Log probability of each bucket over all of ``texts`` (text string), smoothed by one count."""
+def gram_model(texts: DataFrame) -> np.ndarray | None:
+    """Log probability of each bucket over all of ``texts`` (text string), smoothed by one count; None without any word."""
     counts = texts.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
     seen = np.ones(BUCKETS)
     for row in counts:  # one row for each bucket
         seen[row.bucket] += row.n
-    return np.log(seen / seen.sum())
+    return np.log(seen / seen.sum()) if seen.sum() > BUCKETS else None
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float = 0.5, seed: int = 23) -> DataFrame:
@@ -54,10 +54,11 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.5, seed: int =
     Returns a row for each row: doc_id, log_weight (log of the likelihood ratio, per word and
     pair, times the root of their number), draw (position in the order of drawing, from 1) and
     selected.  The root keeps long texts from deciding everything.  A null or wordless text
-    weighs as much as one that both models find alike; with an empty target all do.
+    weighs as much as one that both models find alike; with a target without words all do.
     The noise comes from a hash, so that reruns agree.  Other columns are not read.
     """
-    ratio = gram_model(target) - gram_model(docs) if not target.isEmpty() else np.zeros(BUCKETS)
+    wanted, raw = gram_model(target), gram_model(docs)
+    ratio = np.zeros(BUCKETS) if wanted is None or raw is None else wanted - raw
     shared = docs.sparkSession.sparkContext.broadcast(ratio)  # a fixed number of buckets
 
     @F.arrow_udf("double")

@@ -60,7 +60,8 @@ def good_text_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the documents, drawn so that they read like all those marked as good."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").filter("quality = 1").select("doc_id")
-    return resample(docs, materialize(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
+    # A merge join at every size: the ids grow with the documents, so they are never broadcast.
+    return resample(docs, docs.join(good.hint("merge"), "doc_id", "left_semi").select("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
