@@ -1,9 +1,9 @@
 """Jobs that store their results: ledger, prices, detail, period reports, reconciliation, archive runs.
 
-Each job writes under a store folder it is given.  A result used by several
-outputs is checkpointed once into the shared checkpoint folder, which both cuts
-its lineage (a lost executor does not recompute the ledger) and keeps the
-outputs consistent with each other.
+Each job writes to an archive in the folder it is given and commits once, at its
+end, so readers never see half of a run.  A result used by several outputs is
+written once and read back, which both cuts its lineage (a lost executor does not
+recompute the ledger) and keeps the outputs consistent with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from tallyline.operators import prices as price_ops
 from tallyline.plans import gate, ranges
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
-from tallyline.sources import exports, store
+from tallyline.sources import exports
+from tallyline.sources.archive import Archive
 from tallyline.sources.delivered import delivered_tables
 from tallyline.sources.tables import Tables
 
@@ -33,55 +34,48 @@ def _date(d) -> dt.date:
 # --- ledger and prices ----------------------------------------------------------
 
 
-def write_ledger(pipe: Pipeline, out: str) -> DataFrame:
+def write_ledger(pipe: Pipeline, archive: Archive) -> DataFrame:
     """Write the ledger and the quarantine of flagged sub-orders; return the stored ledger."""
     joined = materialize(pipe.ledger_result.joined, "ledger-flagged")
     ledger = joined.filter(F.size("_checks") == 0).drop("_checks")
     quarantine = joined.filter(F.size("_checks") > 0).select(
         "sub_trade_id", "trade_id", F.explode("_checks").alias("check_name")
     )
-    store.write_table(quarantine, os.path.join(out, "quarantine"))
-    store.write_table(ledger, os.path.join(out, "ledger"))
-    return store.read_table(pipe.spark, os.path.join(out, "ledger"))
+    archive.write(quarantine, "quarantine")
+    return archive.write(ledger, "ledger")
 
 
-def write_prices(pipe: Pipeline, out: str) -> DataFrame:
+def write_prices(pipe: Pipeline, archive: Archive) -> DataFrame:
     """Write the price list and its problem report (duplicate and incomplete pairs); return the price list."""
     rows = materialize(pipe.price_rows, "price-rows")
-    store.write_table(price_ops.price_duplicates(rows), os.path.join(out, "price_problems"))
-    store.write_table(price_ops.price_list(rows), os.path.join(out, "prices"))
-    return store.read_table(pipe.spark, os.path.join(out, "prices"))
+    archive.write(price_ops.price_duplicates(rows), "price_problems")
+    return archive.write(price_ops.price_list(rows), "prices")
 
 
 # --- detail ------------------------------------------------------------------------
 
 
-def stored_pipeline(pipe: Pipeline, out: str) -> Pipeline:
+def stored_pipeline(pipe: Pipeline, archive: Archive) -> Pipeline:
     """A pipeline whose ledger and prices are the stored tables (written first)."""
-    ledger = write_ledger(pipe, out)
-    prices = write_prices(pipe, out)
+    ledger = write_ledger(pipe, archive)
+    prices = write_prices(pipe, archive)
     return Pipeline(pipe.tables, pipe.max_rows_per_task, ledger=ledger, prices=prices)
 
 
-def write_detail(pipe: Pipeline, out: str, start=None, end=None, fmt: str = "parquet") -> DataFrame:
-    """Compute the detail on the whole ledger, report unpriced pairs and impossible states, store it by day.
+def days_between(start, end) -> list[str]:
+    return [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
 
-    Only the days of [start, end] are replaced (all days when no range is given);
-    days of the range that became empty are cleared.
+
+def write_detail(pipe: Pipeline, archive: Archive, start=None, end=None, fmt: str = "parquet") -> DataFrame:
+    """Compute the detail on the whole ledger, store it by day, report unpriced pairs and impossible states.
+
+    Only the days of [start, end] are replaced (with no range, the whole detail); days of the range that
+    became empty hold no lines.  Returns the lines of all days.
     """
-    wide = materialize(pipe.wide_detail, "detail")
-    unpriced = checks.check_price_coverage(pipe.lines_with_sku, pipe.prices)
-    store.write_table(unpriced, os.path.join(out, "unpriced"))
-    store.write_table(checks.check_trade_state(wide), os.path.join(out, "trade_state"))
-    if start is None or end is None:
-        bounds = wide.agg(F.min("order_date"), F.max("order_date")).first()
-        start = start or bounds[0]
-        end = end or bounds[1]
-    if start is not None and end is not None:
-        store.write_days(wide, os.path.join(out, "detail"), _date(start), _date(end), fmt)
-    if wide.isEmpty() and not store.path_exists(pipe.spark, os.path.join(out, "detail", f"order_date={schemas.PERIOD_START}")):
-        # A typed table without rows, so that readers find its columns.
-        store.clear_partition(pipe.spark, os.path.join(out, "detail"), "order_date", schemas.PERIOD_START, wide.drop("order_date").schema, fmt)
+    days = days_between(start, end) if start and end else None
+    wide = archive.write(pipe.wide_detail.hint("rebalance", "order_date"), "detail", "order_date", days, fmt)
+    archive.write(checks.check_price_coverage(pipe.lines_with_sku, pipe.prices), "unpriced")
+    archive.write(checks.check_trade_state(wide), "trade_state")
     return wide
 
 
@@ -156,26 +150,23 @@ def period_report_tables(detail: DataFrame, start, end) -> dict[str, DataFrame]:
     }
 
 
-def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, start, end, fmt: str = "parquet") -> DataFrame:
+def write_period_reports(detail: DataFrame, ad_charges: DataFrame, archive: Archive, start, end, fmt: str = "parquet") -> DataFrame:
     """Write every period's reports and the totals table, as Parquet or CSV; return the stored totals."""
     reports.check_range(start, end)
     label = range_label(start, end)
-    days = [(_date(start) + dt.timedelta(days=i)).isoformat() for i in range((_date(end) - _date(start)).days + 1)]
+    periods = [*days_between(start, end), label]
     for name, table in period_report_tables(detail, start, end).items():
         table = materialize(table, name).hint("rebalance", "period")  # few files for each period
         if name in reports.REPORT_ORDER:  # display order inside each period's files, without a global sort
             table = table.sortWithinPartitions(F.col("period"), *reports.display_order(name))
-        store.replace_periods(table, os.path.join(out, "reports", name), "period", [*days, label], fmt)
+        archive.write(table, f"reports/{name}", "period", periods, fmt)
     totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
         "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))
     )
     # What was charged on each day, so that other ranges can be added up from their days.
     charged = reports.ad_spend_by_day(ad_charges).withColumnRenamed("charge_date", "period")
     totals = totals.join(charged, "period", "left").withColumn("charged", F.coalesce("ad_spend", "charged", F.lit(0).cast(schemas.SUM_MONEY)))
-    store.write_partitions(totals, os.path.join(out, "reports", "totals"), "period", fmt)
-    spark = detail.sparkSession
-    stored = store.read_table(spark, os.path.join(out, "reports", "totals"), fmt, totals.schema)
-    return stored.filter(F.col("period").isin(*days, label)).select(
+    return archive.write(totals, "reports/totals", "period", periods, fmt).select(
         F.when(F.col("period") == label, F.lit("all")).otherwise(F.col("period")).alias("period"),
         "lines", "payable_total", "profit_total", "gmv", "refund", "ad_spend",
     )
@@ -184,17 +175,15 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, out: str, sta
 # --- reconciliation --------------------------------------------------------------------
 
 
-def reconcile_shipments(spark: SparkSession, detail_path: str, manifest: DataFrame, out: str) -> DataFrame:
+def reconcile_shipments(archive: Archive, manifest: DataFrame) -> DataFrame:
     """Match the stored detail with the manifest; write the shipment view, missing ids and totals."""
-    detail = store.read_table(spark, detail_path)
+    detail = archive.read("detail")
     lines = materialize(reconcile.shipped_lines(detail, manifest), "shipped-lines")
-    store.write_table(reconcile.shipment_view(lines), os.path.join(out, "shipment_view"))
-    store.write_table(reconcile.missing_shipments(manifest, detail), os.path.join(out, "missing_shipments"))
-    store.write_table(reconcile.shipped_total(lines), os.path.join(out, "shipped_total"))
-    store.write_table(reconcile.shipped_by_factory(lines), os.path.join(out, "shipped_by_factory"))
-    result = reconcile.shipment_reconciliation(lines)
-    store.write_table(result, os.path.join(out, "shipment_reconciliation"))
-    return store.read_table(spark, os.path.join(out, "shipment_reconciliation"))
+    archive.write(reconcile.shipment_view(lines), "shipment_view")
+    archive.write(reconcile.missing_shipments(manifest, detail), "missing_shipments")
+    archive.write(reconcile.shipped_total(lines), "shipped_total")
+    archive.write(reconcile.shipped_by_factory(lines), "shipped_by_factory")
+    return archive.write(reconcile.shipment_reconciliation(lines), "shipment_reconciliation")
 
 
 # --- archive runs -------------------------------------------------------------------------
@@ -204,9 +193,11 @@ def archive_run(tables: Tables, out: str, run_date: str = schemas.DEFAULT_RUN_DA
                 start: str = schemas.PERIOD_START) -> DataFrame:
     """The scheduled run: window the sources by run date, then ledger, prices, detail and reports from start."""
     windowed = exports.source_window({n: tables[n] for n in (s.name for s in schemas.EXPORTS)}, start, run_date)
-    pipe = stored_pipeline(Pipeline(tables.with_tables(**windowed)), out)
-    wide = write_detail(pipe, out, start, run_date)
-    totals = write_period_reports(wide, windowed["ad_charges"], out, start, run_date)
+    archive = Archive(tables.spark, out)
+    pipe = stored_pipeline(Pipeline(tables.with_tables(**windowed)), archive)
+    wide = write_detail(pipe, archive, start, run_date)
+    totals = write_period_reports(wide, windowed["ad_charges"], archive, start, run_date)
+    archive.commit()
     return totals.filter(F.col("period") == "all")
 
 
@@ -223,10 +214,13 @@ def run_from_files(spark: SparkSession, folder: str, out: str, start: str = sche
     pipe = Pipeline(tables)
     if strict:
         gate.quality_gate(pipe, os.path.join(out, "checks"), strict=True)
-    pipe = stored_pipeline(pipe, out)
-    wide = write_detail(pipe, out, start, end, fmt)
+    archive = Archive(spark, out)
+    pipe = stored_pipeline(pipe, archive)
+    wide = write_detail(pipe, archive, start, end, fmt)
     charges = tables["ad_charges"].withColumn("charge_time", exports.day_start(start))
-    return write_period_reports(wide, charges, out, start, end, fmt)
+    totals = write_period_reports(wide, charges, archive, start, end, fmt)
+    archive.commit()
+    return totals
 
 
 def archive_refresh(tables: Tables, out: str, start, end) -> DataFrame:
@@ -234,19 +228,20 @@ def archive_refresh(tables: Tables, out: str, start, end) -> DataFrame:
 
     The detail is always computed from the full ledger before slicing, so late
     bills and postage moved by new lines are reflected.  Reports of longer ranges that hold
-    some of these days are brought up to date too.
+    some of these days are brought up to date too.  Readers see all of it change at once.
     """
     reports.check_range(start, end)
-    pipe = stored_pipeline(Pipeline(tables), out)
-    wide = write_detail(pipe, out, start, end)
-    write_period_reports(wide, tables["ad_charges"], out, start, end)
-    ranges.update_ranges(pipe.spark, out, start, end)
-    return stored_days(pipe.spark, os.path.join(out, "detail"))
+    archive = Archive(tables.spark, out)
+    pipe = stored_pipeline(Pipeline(tables), archive)
+    wide = write_detail(pipe, archive, start, end)
+    write_period_reports(wide, tables["ad_charges"], archive, start, end)
+    ranges.update_ranges(archive, start, end)
+    archive.commit()
+    return stored_days(archive)
 
 
-def stored_days(spark: SparkSession, detail_path: str) -> DataFrame:
+def stored_days(archive: Archive) -> DataFrame:
     """Line count and summed profit per stored order_date."""
-    detail = store.read_table(spark, detail_path)
-    return detail.groupBy("order_date").agg(
+    return archive.read("detail").groupBy("order_date").agg(
         F.count("*").alias("lines"), sum_money(F.sum("profit")).alias("profit")
     )

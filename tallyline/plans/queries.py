@@ -23,6 +23,7 @@ from tallyline.plans import gate, jobs
 from tallyline.plans.pipeline import Pipeline, with_position
 from tallyline.session import fresh_store, materialize, store_root
 from tallyline.sources import exports, store
+from tallyline.sources.archive import Archive
 from tallyline.sources.tables import Tables
 
 
@@ -372,38 +373,49 @@ def shipped_by_factory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the ledger and the quarantine; return the stored ledger."""
-    return jobs.write_ledger(_pipe(spark, data_dir), fresh_store(spark, "order_ledger"))
+    archive = Archive(spark, fresh_store(spark, "order_ledger"))
+    ledger = jobs.write_ledger(_pipe(spark, data_dir), archive)
+    archive.commit()
+    return ledger
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the price list and its problem report; return the stored price list."""
-    return jobs.write_prices(_pipe(spark, data_dir), fresh_store(spark, "price_list"))
+    archive = Archive(spark, fresh_store(spark, "price_list"))
+    prices = jobs.write_prices(_pipe(spark, data_dir), archive)
+    archive.commit()
+    return prices
 
 
 def profit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ledger, prices and the detail by creation day; return the stored detail."""
-    out = fresh_store(spark, "profit_detail")
-    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
-    jobs.write_detail(pipe, out)
-    return store.read_table(spark, f"{out}/detail").select(*detail_ops.DETAIL_COLUMNS)
+    archive = Archive(spark, fresh_store(spark, "profit_detail"))
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), archive)
+    jobs.write_detail(pipe, archive)
+    archive.commit()
+    return archive.read("detail").select(*detail_ops.DETAIL_COLUMNS)
 
 
 def period_reports(spark: SparkSession, data_dir: str, start: str = schemas.PERIOD_START,
                    end: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:
     """Store the detail and every period's reports for [start, end]; return the per-period totals."""
     reports.check_range(start, end)
-    out = fresh_store(spark, "period_reports")
-    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
-    wide = jobs.write_detail(pipe, out, start, end)
-    return jobs.write_period_reports(wide, pipe.tables["ad_charges"], out, start, end)
+    archive = Archive(spark, fresh_store(spark, "period_reports"))
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), archive)
+    wide = jobs.write_detail(pipe, archive, start, end)
+    totals = jobs.write_period_reports(wide, pipe.tables["ad_charges"], archive, start, end)
+    archive.commit()
+    return totals
 
 
 def shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detail, then reconcile the stored detail against the manifest."""
-    out = fresh_store(spark, "shipment_reconciliation")
-    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), out)
-    jobs.write_detail(pipe, out)
-    return jobs.reconcile_shipments(spark, f"{out}/detail", pipe.tables["manifest"], out)
+    archive = Archive(spark, fresh_store(spark, "shipment_reconciliation"))
+    pipe = jobs.stored_pipeline(_pipe(spark, data_dir), archive)
+    jobs.write_detail(pipe, archive)
+    result = jobs.reconcile_shipments(archive, pipe.tables["manifest"])
+    archive.commit()
+    return result
 
 
 def archive_run(spark: SparkSession, data_dir: str, run_date: str = schemas.DEFAULT_RUN_DATE) -> DataFrame:

@@ -8,15 +8,13 @@ when some days change, the ranges that hold them are brought up to date the same
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.operators.reports import check_range
-from tallyline.session import materialize
-from tallyline.sources import store
+from tallyline.sources.archive import Archive
 
 # What the rows of each stored report are by; all their other columns add up.
 REPORT_KEYS = {
@@ -48,24 +46,30 @@ def _added(report: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 # --- totals of any range -----------------------------------------------------------
 
 
-def range_totals(spark: SparkSession, out: str, ranges: list[tuple]) -> DataFrame:
+def range_totals(archive: Archive, ranges: list[tuple]) -> DataFrame:
     """Totals of each range (start, end) from the stored daily totals alone; days without any count as zero."""
-    for start, end in ranges:
-        check_range(start, end)
-    daily = store.read_table(spark, os.path.join(out, "reports", "totals")).withColumn("ad_spend", F.col("charged"))
+    daily = archive.read("reports/totals").withColumn("ad_spend", F.col("charged"))
     values = ["lines", "payable_total", "profit_total", "gmv", "refund", "ad_spend"]
-    rows = range_days(spark, ranges).join(daily.select("period", *values), "period", "left")
+    rows = range_days(archive.spark, ranges).join(daily.select("period", *values), "period", "left")
     return _added(rows, ["start_date", "end_date"], values).fillna(0)
 
 
+def _store_ranges(archive: Archive, ranges: list[tuple]) -> None:
+    totals = range_totals(archive, ranges).withColumn("range", F.concat_ws("_to_", "start_date", "end_date"))
+    archive.write(totals, "ranges", "range", [_label(_date(s), _date(e)) for s, e in ranges])
+
+
 def report_ranges(spark: SparkSession, out: str, ranges: list[tuple]) -> None:
     """Store the totals of the ranges; those stored earlier stay."""
-    totals = range_totals(spark, out, ranges).withColumn("range", F.concat_ws("_to_", "start_date", "end_date"))
-    store.write_partitions(totals, os.path.join(out, "ranges"), "range")
+    for start, end in ranges:
+        check_range(start, end)
+    archive = Archive(spark, out)
+    _store_ranges(archive, ranges)
+    archive.commit()
 
 
 def stored_ranges(spark: SparkSession, out: str) -> DataFrame:
-    return store.read_table(spark, os.path.join(out, "ranges")).drop("range")
+    return Archive(spark, out).read("ranges").drop("range")
 
 
 # --- after some days changed ----------------------------------------------------------
@@ -75,29 +79,29 @@ def _label(start: dt.date, end: dt.date) -> str:
     return f"{start.isoformat()}_to_{end.isoformat()}"
 
 
-def update_ranges(spark: SparkSession, out: str, start, end) -> None:
+def update_ranges(archive: Archive, start, end) -> None:
     """Bring everything stored for a range that holds a day of [start, end] up to date with the stored days."""
     start, end = _date(start), _date(end)
-    if store.path_exists(spark, os.path.join(out, "ranges")):
-        touched = stored_ranges(spark, out).filter((F.col("start_date") <= end) & (F.col("end_date") >= start))
+    if "ranges" in archive:
+        touched = archive.read("ranges").filter((F.col("start_date") <= end) & (F.col("end_date") >= start))
         stale = [tuple(r) for r in touched.select("start_date", "end_date").collect()]  # one row for each range
         if stale:
-            report_ranges(spark, out, stale)
-    totals = store.read_table(spark, os.path.join(out, "reports", "totals"))
-    labels = [r.period.split("_to_") for r in totals.filter(F.col("period").contains("_to_")).select("period").distinct().collect()]
+            _store_ranges(archive, stale)
+    periods = [part.removeprefix("period=") for part in archive.tables["reports/totals"].parts]
+    labels = [period.split("_to_") for period in periods if "_to_" in period]
     stale = [(_date(a), _date(b)) for a, b in labels if _date(a) <= end and _date(b) >= start and (_date(a), _date(b)) != (start, end)]
     if stale:
         for name, keys in REPORT_KEYS.items():
-            _update_report(spark, os.path.join(out, "reports", name), keys, stale)
+            _update_report(archive, f"reports/{name}", keys, stale)
 
 
-def _update_report(spark: SparkSession, path: str, keys: list[str], ranges: list[tuple]) -> None:
+def _update_report(archive: Archive, name: str, keys: list[str], ranges: list[tuple]) -> None:
     """Replace the partitions of whole ranges in a stored report by the sums of their days."""
-    report = store.read_table(spark, path)
+    report = archive.read(name)
     values = [c for c in report.columns if c not in (*keys, "period")]
-    rows = range_days(spark, ranges).join(report, "period")
+    rows = range_days(archive.spark, ranges).join(report, "period")
     if "charged" in values:  # spend stands on whole ranges only
         rows = rows.withColumn("ad_spend", F.col("charged"))
     whole = _added(rows, ["start_date", "end_date", *keys], values).withColumn("period", F.concat_ws("_to_", "start_date", "end_date"))
-    whole = materialize(whole.select(report.columns), "range-report").hint("rebalance", "period")
-    store.replace_periods(whole, path, "period", [_label(*r) for r in ranges])
+    whole = whole.select(report.columns).hint("rebalance", "period")
+    archive.write(whole, name, "period", [_label(*r) for r in ranges], archive.tables[name].fmt)

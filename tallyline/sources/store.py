@@ -1,17 +1,15 @@
 """Writing and reading back the tables jobs produce.
 
-Stores are plain Parquet folders.  Tables partitioned by day or period are
-written with dynamic partition overwrite, so a rerun replaces exactly the
-partitions it writes and a job stopped midway is repaired by running it again.
+Stores are plain Parquet folders.  Partitioned tables are written with dynamic
+partition overwrite, so a rerun replaces exactly the partitions it writes and a
+job stopped midway is repaired by running it again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,11 +35,6 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
     return path
 
 
-def clear_partition(spark: SparkSession, path: str, column: str, value: str, schema, fmt: str = "parquet") -> None:
-    """Make one partition hold no rows by overwriting it with an empty result."""
-    write_table(spark.createDataFrame([], schema), os.path.join(path, f"{column}={value}"), fmt)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the cluster uses."""
     jvm = spark.sparkContext._jvm
@@ -54,45 +47,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
-def replace_periods(df: DataFrame, path: str, column: str, values: list[str], fmt: str = "parquet") -> None:
-    """Store ``df`` by ``column``; those of ``values`` that it has no rows for are left empty.
-
-    ``df`` should be materialised by the caller, as it is read twice.
-    """
-    spark = df.sparkSession
-    present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one row per period
-    write_partitions(df, path, column, fmt)
-    schema = T.StructType([f for f in df.schema.fields if f.name != column])
-    for value in values:
-        if value not in present and path_exists(spark, os.path.join(path, f"{column}={value}")):
-            clear_partition(spark, path, column, value, schema, fmt)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; none where it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(s.getPath().getName() for s in found)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; files that do not hold their types, such as CSV, need the ``schema``."""
     reader = spark.read.options(**OPTIONS.get(fmt, {})).format(fmt)
     return (reader.schema(schema) if schema else reader).load(path)
-
-
-def write_days(detail: DataFrame, path: str, start: dt.date, end: dt.date, fmt: str = "parquet") -> list[dt.date]:
-    """Store detail rows of [start, end] by ``order_date``, replacing those days only.
-
-    ``detail`` should be materialised (checkpointed) by the caller: the days it
-    holds are read from it (one small aggregate, at most one row per day of the
-    range), then the rows are written with dynamic partition overwrite.  Days of
-    the range left without rows are overwritten with an empty result, so a day
-    that became empty holds no stale rows.  Days outside the range are untouched.
-    Returns the days that hold rows.
-    """
-    spark = detail.sparkSession
-    rows = detail.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") <= F.lit(end)))
-    present = sorted(r[0] for r in rows.select("order_date").distinct().collect())
-    write_partitions(rows, path, "order_date", fmt)
-    data_schema = T.StructType([f for f in rows.schema.fields if f.name != "order_date"])
-    have = set(present)
-    day = start
-    while day <= end:
-        if day not in have and path_exists(spark, os.path.join(path, f"order_date={day.isoformat()}")):
-            clear_partition(spark, path, "order_date", day.isoformat(), data_schema, fmt)
-        day += dt.timedelta(days=1)
-    return present

@@ -12,29 +12,23 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.store import path_exists
+from tallyline.sources.store import folder_names, path_exists
 
 _VERSION = re.compile(r"version=(\d+)$")
 COMPLETE = "_SUCCESS"
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``; none where it does not exist."""
-    if not path_exists(spark, path):
-        return []
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-    return sorted(s.getPath().getName() for s in found)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(m[1]) for m in map(_VERSION.search, folder_names(spark, path)) if m)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(m[1]) for m in map(_VERSION.search, _names(spark, path)) if m)
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(_versions(spark, path), default=0) + 1
 
 
-def publish(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the newest version of the table at ``path``."""
-    version = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.parquet(os.path.join(path, f"version={version}"))
+def publish(df: DataFrame, path: str, number: int | None = None) -> None:
+    """Write ``df`` as the newest version of the table at ``path``; fails if its ``number`` is taken by now."""
+    df.write.parquet(os.path.join(path, f"version={number or next_version(df.sparkSession, path)}"))
 
 
 def published(spark: SparkSession, path: str) -> DataFrame | None:

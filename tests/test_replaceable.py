@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.functions.times import parse_created
 from tallyline.plans import jobs
-from tallyline.sources import store
+from tallyline.sources.archive import Archive
 from tallyline.streaming import jobs as stream_jobs
 
 
@@ -34,11 +34,11 @@ def test_stream_without_qualifying_rows(spark, sf_small, tmp_path):
 
 
 def test_periods_without_rows_are_emptied(spark, tmp_path):
-    path = str(tmp_path / "report")
+    archive = Archive(spark, str(tmp_path))
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "period string, n int")
-    store.replace_periods(rows, path, "period", ["a", "b", "c"])
-    store.replace_periods(rows.filter("period = 'a'").withColumn("n", F.lit(9)), path, "period", ["a", "b"])
-    assert sorted((r.period, r.n) for r in spark.read.parquet(path).collect()) == [("a", 9), ("c", 3)]
+    archive.write(rows, "report", "period", ["a", "b", "c"])
+    archive.write(rows.filter("period = 'a'").withColumn("n", F.lit(9)), "report", "period", ["a", "b"])
+    assert sorted((r.period, r.n) for r in archive.read("report").collect()) == [("a", 9), ("c", 3)]
 
 
 def test_creation_times_are_strict(spark):
