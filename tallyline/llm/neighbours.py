@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from tallyline.operators.skew import attach_per_key
 from tallyline.plans.pipeline import with_position
 from tallyline.session import materialize
 
@@ -31,6 +32,7 @@ LIST = 32  # neighbours kept for each vector
 JOINED = 24  # neighbours in either direction that meet in one row
 SETTLED = 0.01  # share of new list entries at which the graph is good enough
 BEAM = 100  # best vectors that a search goes on from
+COPIES = 250_000  # rows with one vector that a task takes; more are dealt to several
 
 EDGE = "a long, b long, score double"
 
@@ -89,8 +91,8 @@ def _introduce(groups: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32()), pairs)
 
 
-def _top(edges: DataFrame, most: int, *order: Column) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(*order))
+def _top(edges: DataFrame, most: int, *order: Column, by: str = "a") -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     return edges.withColumn("rank", rank).filter(F.col("rank") <= most).drop("rank")
 
 
@@ -163,9 +165,9 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.filter(F.size("embedding") == (usual.n if usual else 0)).groupBy("vec_id", "embedding").agg(F.max("asks").alias("asks"))
-    # Of equal vectors, the k + 1 smallest ids are enough for any query among them.
-    place = Window.partitionBy("embedding")
-    placed = materialize(rows.withColumn("node", F.min("vec_id").over(place)), "places")
+    rows = materialize(rows, "usable")
+    nodes = rows.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    placed = materialize(attach_per_key(rows, nodes, "embedding", "copies", "vec_id", COPIES), "places")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     nodes = placed.filter("node = vec_id").select("node", "embedding", norm.alias("norm"))
     longest = nodes.agg(F.max("norm")).first()[0] or 1.0
@@ -177,6 +179,7 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     asked = asked.select("query", F.concat(F.col("embedding").cast("array<float>"), F.array(F.lit(0.0).cast("float"))).alias("vector"))
     found = _walk(asked, levelled, neighbour_graph(levelled))
 
+    # Of equal vectors, the k + 1 smallest ids are enough for any query among them.
     copies = _top(placed.select(F.col("node").alias("a"), "vec_id"), k + 1, F.col("vec_id"))
     scored = (
         found.select("query", F.col("b").alias("node"))
@@ -184,6 +187,8 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
         .join(nodes.select(F.col("node").alias("query"), F.col("embedding").alias("asked")), "query")
         .select("query", F.col("node").alias("a"), inner_product("asked", "embedding").alias("score"))
     )
+    # So are the k + 1 nearest places: each holds a row other than the query, but for the query's own.
+    scored = _top(scored, k + 1, F.desc("score"), F.col("a"), by="query")
     askers = placed.filter("asks").select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"))
     pairs = askers.join(scored, "query").join(copies, "a").filter("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

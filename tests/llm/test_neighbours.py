@@ -56,6 +56,18 @@ def test_few_equal_and_odd_vectors(spark):
     assert len(found) == 60
 
 
+def test_a_third_of_all_rows_with_one_vector(spark, monkeypatch):
+    """Copies are dealt to several tasks; queries among them find each other, smallest ids first."""
+    monkeypatch.setattr(neighbours, "COPIES", 7)
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-3, 4, size=(300, 6)).astype(float) + [0, 0, 0, 0, 0, 9]
+    rows = [(i, [2.0, 2.0, 2.0, 2.0, 2.0, 12.0] if i % 3 == 0 else v.tolist()) for i, v in enumerate(vectors)]
+    found = nearest_rows(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, k=8).collect()
+    for query, near in exact(rows, 8, lambda i: i % 5 == 0).items():
+        mine = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
+        assert [(r.vec_id, r.score) for r in mine] == near
+
+
 def test_too_few_candidates(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0])], SCHEMA)
     assert nearest_rows(one, F.lit(True)).collect() == []
