@@ -3,7 +3,7 @@
 Postage allocation needs, per parcel, the newest line that was not refunded as
 unshipped.  Instead of a window over each parcel (all untracked lines share the
 parcel key '', which would put them in one task), the cut-off is a partial
-aggregate per parcel joined back with a salted join (``skew.attach_per_key``).
+aggregate per parcel joined back so that no task gets a large parcel whole (``skew.attach_small_values``).
 Allocation always runs over the whole ledger, before any date slice.
 """
 
@@ -69,7 +69,12 @@ def flag_fake(lines: DataFrame, fake_trades: DataFrame) -> DataFrame:
 
 
 def allocate_postage(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
-    """Charge each parcel's postage newest first, up to and including its first line not refunded as unshipped.
+    """Charge each parcel's postage newest first, up to and including its first line not refunded as unshipped."""
+    return charge_postage(mark_bearers(lines, max_rows_per_task))
+
+
+def mark_bearers(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
+    """``lines`` with ``_bears``: whether the line is charged its postage.  Needs no prices.
 
     Per parcel the cut-off is the greatest order key among lines whose shipping
     status is not UNSHIPPED (null counts as shipped).  A line keeps its postage
@@ -80,11 +85,14 @@ def allocate_postage(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX
         F.max(F.when(uses_up, _order_key())).alias("_cutoff"),
         F.count("*").alias("_n"),
     )
-    joined = skew.attach_per_key(lines, per_parcel, "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
-    keep = F.col("_cutoff").isNull() | (_order_key() >= F.col("_cutoff"))
-    return joined.withColumn(
-        "alloc_postage", F.when(keep, F.col("postage")).otherwise(F.lit(0)).cast(m.MONEY)
-    ).drop("_cutoff")
+    # A line alone in its parcel is always charged.
+    joined = skew.attach_small_values(lines, per_parcel.filter("_n > 1"), "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
+    return joined.withColumn("_bears", F.col("_cutoff").isNull() | (_order_key() >= F.col("_cutoff"))).drop("_cutoff")
+
+
+def charge_postage(lines: DataFrame) -> DataFrame:
+    """alloc_postage: the price list's postage on the lines that ``mark_bearers`` found, 0 on the others."""
+    return lines.withColumn("alloc_postage", F.when(F.col("_bears"), F.col("postage")).otherwise(F.lit(0)).cast(m.MONEY)).drop("_bears")
 
 
 def measure(lines: DataFrame) -> DataFrame:
@@ -108,6 +116,18 @@ def measure(lines: DataFrame) -> DataFrame:
     )
 
 
+def charged_lines(
+    ledger: DataFrame,
+    prices: DataFrame,
+    link_config: DataFrame,
+    fake_trades: DataFrame,
+    max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """Ledger lines with SKU, prices, fake flag and postage; lines move between tasks before prices widen them."""
+    lines = mark_bearers(choose_sku(ledger, link_config), max_rows_per_task)
+    return charge_postage(flag_fake(attach_prices(lines, prices), fake_trades))
+
+
 def wide_detail(
     ledger: DataFrame,
     prices: DataFrame,
@@ -116,10 +136,7 @@ def wide_detail(
     max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """The detail with every ledger column kept, for reports and reconciliation."""
-    lines = attach_prices(choose_sku(ledger, link_config), prices)
-    lines = flag_fake(lines, fake_trades)
-    lines = allocate_postage(lines, max_rows_per_task)
-    return measure(lines)
+    return measure(charged_lines(ledger, prices, link_config, fake_trades, max_rows_per_task))
 
 
 def profit_detail(wide: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """The order ledger: one validated row per paid sub-order with its bills attached.
 
-Plan shape: the order export is read and de-duplicated once, and stored; its rows are
-partitioned by ``sub_trade_id``; the five bills are stacked, de-duplicated and reduced to one
-row per line in a single aggregate, and that and the successful refunds are
-left-joined on the same key, so the order side is shuffled once.  Data checks ride along as flag
-columns and flagged lines go to quarantine instead of the ledger.
+Plan shape: the order export is partitioned by ``sub_trade_id`` once and de-duplicated there; the five
+bills are stacked, de-duplicated and reduced to one row per line in a single aggregate, and that and
+the successful refunds are left-joined on the same key, so whole order rows are shuffled once.  The joined
+lines are stored; whether a line's parent order balances is looked up in the short list of parents that do not.
+Data checks ride along as flag columns and flagged lines go to quarantine instead of the ledger.
 """
 
 from __future__ import annotations
@@ -93,8 +93,7 @@ def order_time_columns(order_lines: DataFrame, zone: str = "UTC") -> DataFrame:
 @dataclass
 class LedgerResult:
     ledger: DataFrame
-    quarantine: DataFrame  # sub_trade_id, trade_id, check_name
-    joined: DataFrame  # every paid line with its bills and flags, before the split
+    quarantine: DataFrame | None  # sub_trade_id, trade_id, check_name; None where the ledger was given
 
 
 def _any_null(cols: list[str]) -> Column:
@@ -133,13 +132,14 @@ def stacked_bills(tables) -> DataFrame:
 def bills_by_line(tables) -> DataFrame:
     """All bill values and flags of a sub-order from one de-duplication and one aggregate.
 
-    Copies of a bill row (same source and record id) collapse map-side; the
-    per-line aggregate is partial too.  Per source it yields the line's values
+    Copies of a bill row (same source and record id) name the same sub-order, so one shuffle by
+    sub-order serves both and the join after them.  Per source it yields the line's values
     (sums for settlements and marketing, the single row's values for the
     one-row bills), ``_X_nn`` (a needed column is null) and ``_X_uq`` (more than
     one distinct bill where at most one is allowed).
     """
-    rows = stacked_bills(tables).dropDuplicates(["src", "rid"])
+    bills_of_lines = stacked_bills(tables).filter(F.col("sub_trade_id").isNotNull())
+    rows = bills_of_lines.repartition("sub_trade_id").dropDuplicates(["sub_trade_id", "src", "rid"])
 
     def of(tag: str, c: str) -> Column:
         return F.when(F.col("src") == tag, F.col(c))
@@ -174,14 +174,13 @@ def build_ledger(tables) -> LedgerResult:
     the same per-line aggregate that supplies their values.  Only the parent
     balance check needs its own aggregate (by trade_id).
     """
-    # Stored once: the row counts, the lines and the parent balance all read it.
-    distinct = materialize(checks.distinct_orders(tables["order_lines"]).drop("supplier_name", "paid_time"), "orders")
+    # Repeated rows share their sub-order, so one shuffle serves the de-duplication, the row count and the joins.
+    distinct = checks.distinct_orders(tables["order_lines"].repartition("sub_trade_id"))
     per_line = Window.partitionBy("sub_trade_id")
     orders = distinct.withColumn("_rows", F.count("*").over(per_line))
 
-    paid = (
-        orders.filter(F.col("payment_id").isNotNull())
-        .withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
+    parsed = (
+        orders.withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
         .withColumn("tracking_no", F.coalesce(F.col("tracking_no"), F.lit("")))
         .withColumn("_pairs", sku_fn.sku_pairs(F.col("sku_raw")))
         .withColumn("_created", times.parse_created(F.col("created_time")))
@@ -191,9 +190,8 @@ def build_ledger(tables) -> LedgerResult:
     tol = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
     balanced = F.coalesce(F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < tol, F.lit(False))
     parseable = sku_fn.sku_parse_ok(F.col("sku_raw"), pairs=pairs) & F.col("_created").isNotNull()
-    bad_parents = checks.unbalanced_parents(distinct).select("trade_id", F.lit(True).alias("_ob"))
 
-    lines = paid.select(
+    lines = parsed.select(
         "sub_trade_id",
         "trade_id",
         "order_status",
@@ -210,6 +208,8 @@ def build_ledger(tables) -> LedgerResult:
         (F.col("_rows") > 1).alias("_o_uq"),
         (~balanced).alias("_o_lb"),
         (~parseable).alias("_o_pa"),
+        "order_paid",
+        F.col("payment_id").isNotNull().alias("_is_paid"),
     )
 
     ok_refunds = tables["refunds"].filter(
@@ -223,9 +223,11 @@ def build_ledger(tables) -> LedgerResult:
         (F.min("shipping_status") != F.max("shipping_status")).alias("_r_uq"),
     )
 
-    joined = lines.join(bills_by_line(tables), "sub_trade_id", "left").join(refunds, "sub_trade_id", "left")
-    # Parent flags last, after the joins that share the sub-order partitioning.
-    joined = joined.join(bad_parents, "trade_id", "left").withColumnRenamed("_ob", "_o_ob")
+    # Stored once: the parent balance, which counts unpaid lines too, and every use of the ledger read it.
+    stored = materialize(lines.join(bills_by_line(tables), "sub_trade_id", "left").join(refunds, "sub_trade_id", "left"), "lines")
+    # Few parents fail.  Stored, their measured size lets the lines stay where they are in this join.
+    bad_parents = materialize(checks.unbalanced_parents(stored).select("trade_id", F.lit(True).alias("_o_ob")), "unbalanced")
+    joined = stored.filter("_is_paid").join(bad_parents, "trade_id", "left")
 
     def flag(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(False))
@@ -247,7 +249,7 @@ def build_ledger(tables) -> LedgerResult:
     quarantine = joined.filter(F.size("_checks") > 0).select(
         "sub_trade_id", "trade_id", F.explode("_checks").alias("check_name")
     )
-    return LedgerResult(ledger, quarantine, joined)
+    return LedgerResult(ledger, quarantine)
 
 
 def order_ledger(tables) -> DataFrame:

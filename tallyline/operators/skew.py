@@ -60,3 +60,31 @@ def attach_per_key(
         "left",
     )
     return joined.drop("_k", salted_values["_salt"]).drop("_salt")
+
+
+def attach_small_values(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    count_col: str,
+    row_id: str,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """``attach_per_key`` for text keys with small values, in fewer shuffles: ``per_key`` is shuffled by its key only.
+
+    The values of keys over the limit are broadcast, at most ``total rows / max_rows_per_task`` of them, and the
+    rows of these keys are dealt out by their row id.
+    """
+    values = [c for c in per_key.columns if c not in (key, count_col)]
+    is_hot = F.col(count_col) > int(max_rows_per_task)
+
+    def packed(part: DataFrame, name: str) -> DataFrame:
+        return part.select(F.col(key).alias(f"{name}_key"), F.struct(*values).alias(name))
+
+    hot, other = packed(per_key.filter(is_hot), "_hot"), packed(per_key.filter(~is_hot), "_other")
+    marked = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
+    alone = F.concat(F.lit("\0"), F.col(row_id))  # matches no key
+    by = F.when(F.col("_hot_key").isNotNull() | F.col(key).isNull(), alone).otherwise(F.col(key))
+    joined = marked.withColumn("_by", by).join(other, F.col("_by") == F.col("_other_key"), "left")
+    found = F.coalesce("_hot", "_other")
+    return joined.select(*rows.columns, *[found[c].alias(c) for c in values])

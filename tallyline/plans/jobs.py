@@ -36,13 +36,8 @@ def _date(d) -> dt.date:
 
 def write_ledger(pipe: Pipeline, archive: Archive) -> DataFrame:
     """Write the ledger and the quarantine of flagged sub-orders; return the stored ledger."""
-    joined = materialize(pipe.ledger_result.joined, "ledger-flagged")
-    ledger = joined.filter(F.size("_checks") == 0).drop("_checks")
-    quarantine = joined.filter(F.size("_checks") > 0).select(
-        "sub_trade_id", "trade_id", F.explode("_checks").alias("check_name")
-    )
-    archive.write(quarantine, "quarantine")
-    return archive.write(ledger, "ledger")
+    archive.write(pipe.quarantine, "quarantine")
+    return archive.write(pipe.ledger, "ledger")
 
 
 def write_prices(pipe: Pipeline, archive: Archive) -> DataFrame:
@@ -69,13 +64,13 @@ def days_between(start, end) -> list[str]:
 def write_detail(pipe: Pipeline, archive: Archive, start=None, end=None, fmt: str = "parquet") -> DataFrame:
     """Compute the detail on the whole ledger, store it by day, report unpriced pairs and impossible states.
 
-    Only the days of [start, end] are replaced (with no range, the whole detail); days of the range that
-    became empty hold no lines.  Returns the lines of all days.
+    Only the days of [start, end] are written and replaced (with no range, the whole detail); days of the range
+    that became empty hold no lines.  Returns the lines written.  The two checks cover the lines of all days.
     """
     days = days_between(start, end) if start and end else None
-    wide = archive.write(pipe.wide_detail.hint("rebalance", "order_date"), "detail", "order_date", days, fmt)
+    wide = archive.write(pipe.detail_by_day(start, end) if days else pipe.detail_by_day(), "detail", "order_date", days, fmt)
     archive.write(checks.check_price_coverage(pipe.lines_with_sku, pipe.prices), "unpriced")
-    archive.write(checks.check_trade_state(wide), "trade_state")
+    archive.write(checks.check_trade_state(pipe.line_states()), "trade_state")
     return wide
 
 

@@ -11,10 +11,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions import measures
 from tallyline.operators import detail as detail_ops
 from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.operators import skew
+from tallyline.operators.reports import in_range
 from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
@@ -31,9 +33,8 @@ class Pipeline:
     ):
         self.tables = tables
         self.max_rows_per_task = max_rows_per_task
-        self._ledger_given = ledger is not None
         if ledger is not None:
-            self.__dict__["ledger_result"] = ledger_ops.LedgerResult(ledger, None, None)
+            self.__dict__["ledger_result"] = ledger_ops.LedgerResult(ledger, None)
         if prices is not None:
             self.__dict__["prices"] = prices
 
@@ -66,40 +67,38 @@ class Pipeline:
     def price_problems(self) -> DataFrame:
         return price_ops.price_duplicates(self.price_rows)
 
-    def _reusable_ledger(self) -> DataFrame:
-        """The materialised ledger if this run already wrote one, else the lazy plan."""
-        return self.__dict__.get("stable_ledger", self.ledger)
-
     @cached_property
     def lines_with_sku(self) -> DataFrame:
         """Ledger lines with the SKU form their listing is priced by."""
-        return detail_ops.choose_sku(self._reusable_ledger(), self.tables["link_config"])
+        return detail_ops.choose_sku(self.ledger, self.tables["link_config"])
 
     @cached_property
-    def stable_ledger(self) -> DataFrame:
-        """The ledger checkpointed once, for plans that read it from several branches.
-
-        Postage allocation reads the ledger twice (per-parcel cut-offs and the
-        lines themselves); writing it once as Parquet under the checkpoint folder
-        computes its seven joins once and cuts the lineage, so a lost executor
-        does not recompute them, and later reads prune its columns.
-        """
-        if self._ledger_given:
-            return self.ledger
-        return materialize(self.ledger, "ledger")
+    def _charged_lines(self) -> DataFrame:
+        return detail_ops.charged_lines(
+            self.ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task
+        )
 
     @cached_property
     def wide_detail(self) -> DataFrame:
-        return detail_ops.wide_detail(
-            self.stable_ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task
-        )
+        return detail_ops.measure(self._charged_lines)
+
+    def detail_by_day(self, start=None, end=None) -> DataFrame:
+        """``wide_detail`` of the days in [start, end], lines of a day together; they move before the measures widen them.
+
+        Postage follows from all lines, but only those of the wanted days are looked up and moved.
+        """
+        return detail_ops.measure(in_range(self._charged_lines, start, end).hint("rebalance", "order_date"))
+
+    def line_states(self) -> DataFrame:
+        """Ledger lines with ``pending`` and ``done``, which need neither prices nor postage."""
+        return self.ledger_with_fake().withColumns({"pending": measures.pending(), "done": measures.trade_done()})
 
     @property
     def detail(self) -> DataFrame:
         return detail_ops.profit_detail(self.wide_detail)
 
     def ledger_with_fake(self) -> DataFrame:
-        return detail_ops.flag_fake(self._reusable_ledger(), self.tables["fake_trades"])
+        return detail_ops.flag_fake(self.ledger, self.tables["fake_trades"])
 
     def priced_lines(self) -> DataFrame:
         """Ledger lines with chosen SKU, prices and fake flag, without postage allocation."""
@@ -107,7 +106,7 @@ class Pipeline:
 
     def allocated(self) -> DataFrame:
         """Ledger lines with price-list postage and allocated postage (no fake flag needed)."""
-        lines = detail_ops.attach_prices(detail_ops.choose_sku(self.stable_ledger, self.tables["link_config"]), self.prices)
+        lines = detail_ops.attach_prices(detail_ops.choose_sku(self.ledger, self.tables["link_config"]), self.prices)
         return detail_ops.allocate_postage(lines, self.max_rows_per_task)
 
 

@@ -303,7 +303,7 @@ def factory_daily_payable(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_factory_payable(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _pipe(spark, data_dir)
     daily = materialize(analytics.factory_daily_payable(pipe.wide_detail), "daily-payable")
-    return analytics.cumulative_factory_payable(daily, pipe.stable_ledger)  # the detail has the ledger's days
+    return analytics.cumulative_factory_payable(daily, pipe.ledger)  # the detail has the ledger's days
 
 
 def supplier_statement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     later reads prune columns and push filters down to it.
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 
 #: Written and read alike, so that text with quotes or line breaks survives in CSV files.
-OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+OPTIONS = {"parquet": {"compression": "zstd"}, "csv": {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:

@@ -28,7 +28,7 @@ def next_version(spark: SparkSession, path: str) -> int:
 
 def publish(df: DataFrame, path: str, number: int | None = None) -> None:
     """Write ``df`` as the newest version of the table at ``path``; fails if its ``number`` is taken by now."""
-    df.write.parquet(os.path.join(path, f"version={number or next_version(df.sparkSession, path)}"))
+    df.write.parquet(os.path.join(path, f"version={number or next_version(df.sparkSession, path)}"), compression="zstd")
 
 
 def published(spark: SparkSession, path: str) -> DataFrame | None:

@@ -34,3 +34,15 @@ def test_allocation_matches_window_with_hot_parcels(spark, sf_mid):
     a = sorted(map(tuple, salted.select("sub_trade_id", "alloc_postage").collect()))
     b = sorted(map(tuple, brute.select("sub_trade_id", "alloc_postage").collect()))
     assert a == b
+
+
+def test_small_values_match_join(spark):
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("rid"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+    )
+    per_key = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("rid").alias("v"))
+    got = skew.attach_small_values(rows, per_key, "k", "n", "rid", max_rows_per_task=100)
+    plain = rows.join(per_key.drop("n"), "k", "left").select("rid", "k", "v")
+    assert got.columns == plain.columns
+    assert set(map(tuple, got.collect())) == set(map(tuple, plain.collect())) and got.count() == 2000
