@@ -123,9 +123,9 @@ def check_order_balance(order_lines: DataFrame) -> DataFrame:
     return unbalanced_parents(distinct_orders(order_lines))
 
 
-def unbalanced_parents(orders: DataFrame) -> DataFrame:
-    """``check_order_balance`` on rows that are already distinct."""
-    sums = orders.groupBy("trade_id").agg(
+def unbalanced_parents(orders: DataFrame, *within: str) -> DataFrame:
+    """``check_order_balance`` on rows that are already distinct; apart for each value of the columns ``within``."""
+    sums = orders.groupBy("trade_id", *within).agg(
         F.avg("order_paid").cast("decimal(22,6)").alias("order_paid_mean"),
         sum_money(F.sum("paid")).alias("lines_paid"),
     )

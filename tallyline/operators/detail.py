@@ -73,20 +73,25 @@ def allocate_postage(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX
     return charge_postage(mark_bearers(lines, max_rows_per_task))
 
 
-def mark_bearers(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK) -> DataFrame:
+def mark_bearers(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK, runs: int | None = None) -> DataFrame:
     """``lines`` with ``_bears``: whether the line is charged its postage.  Needs no prices.
 
     Per parcel the cut-off is the greatest order key among lines whose shipping
     status is not UNSHIPPED (null counts as shipped).  A line keeps its postage
     when the parcel has no cut-off or the line is at or above it; later lines get 0.
+    With ``runs``, lines carry their ``run``, and a parcel has a cut-off in each.
     """
     uses_up = ~m.is_unshipped()
+    of_run = [F.col("run") == place for place in range(runs)] if runs else [F.lit(True)]
     per_parcel = lines.groupBy("tracking_no").agg(
-        F.max(F.when(uses_up, _order_key())).alias("_cutoff"),
+        F.array(*[F.max(F.when(uses_up & here, _order_key())) for here in of_run]).alias("_cutoffs"),
+        F.array_max(F.array(*[F.count_if(here) for here in of_run])).alias("_together"),
         F.count("*").alias("_n"),
     )
     # A line alone in its parcel is always charged.
-    joined = skew.attach_small_values(lines, per_parcel.filter("_n > 1"), "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
+    shared = per_parcel.filter("_together > 1").drop("_together")
+    joined = skew.attach_small_values(lines, shared, "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
+    joined = joined.withColumn("_cutoff", F.col("_cutoffs")[F.col("run") if runs else 0]).drop("_cutoffs")
     return joined.withColumn("_bears", F.col("_cutoff").isNull() | (_order_key() >= F.col("_cutoff"))).drop("_cutoff")
 
 
@@ -122,9 +127,10 @@ def charged_lines(
     link_config: DataFrame,
     fake_trades: DataFrame,
     max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
+    runs: int | None = None,
 ) -> DataFrame:
     """Ledger lines with SKU, prices, fake flag and postage; lines move between tasks before prices widen them."""
-    lines = mark_bearers(choose_sku(ledger, link_config), max_rows_per_task)
+    lines = mark_bearers(choose_sku(ledger, link_config), max_rows_per_task, runs)
     return charge_postage(flag_fake(attach_prices(lines, prices), fake_trades))
 
 

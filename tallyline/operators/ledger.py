@@ -5,6 +5,9 @@ bills are stacked, de-duplicated and reduced to one row per line in a single agg
 the successful refunds are left-joined on the same key, so whole order rows are shuffled once.  The joined
 lines are stored; whether a line's parent order balances is looked up in the short list of parents that do not.
 Data checks ride along as flag columns and flagged lines go to quarantine instead of the ledger.
+
+The ledgers of several run dates come out of the same plan: source rows are shuffled once and only then
+repeated for every run that sees them, next to each other, where they compress to little.
 """
 
 from __future__ import annotations
@@ -110,8 +113,21 @@ _BILL_ROWS = {
 }
 
 
-def stacked_bills(tables) -> DataFrame:
-    """The five bills stacked into one table: (src, rid, sub_trade_id, amount, text, plan_id, nn)."""
+def for_each_run(rows: DataFrame, runs: int) -> DataFrame:
+    """Each row once for every run from its ``first_run`` on, as the column ``run``."""
+    return rows.withColumn("run", F.explode(F.sequence("first_run", F.lit(runs - 1)))).drop("first_run")
+
+
+def attach_to_lines(lines: DataFrame, values: DataFrame, name: str, runs: int | None) -> DataFrame:
+    """Left-join values by line; those of several runs as one map ``name`` from run to values, so that lines stay where they are."""
+    if runs:
+        of_run = F.struct("run", F.struct(*[c for c in values.columns if c not in line_key(runs)]))
+        values = values.groupBy("sub_trade_id").agg(F.map_from_entries(F.collect_list(of_run)).alias(name))
+    return lines.join(values, "sub_trade_id", "left")
+
+
+def stacked_bills(tables, *more: str) -> DataFrame:
+    """The five bills stacked into one table: (src, rid, sub_trade_id, amount, text, plan_id, nn) and the columns ``more``."""
     parts = []
     for tag, (name, rid, amount, text, plan) in _BILL_ROWS.items():
         needed = checks.NOT_NULL_COLUMNS[name]
@@ -124,22 +140,24 @@ def stacked_bills(tables) -> DataFrame:
                 (F.col(text) if text else F.lit(None)).cast("string").alias("text"),
                 (F.col(plan) if plan else F.lit(None)).cast("string").alias("plan_id"),
                 _any_null(needed).alias("nn"),
+                *more,
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def bills_by_line(tables) -> DataFrame:
+def bills_by_line(tables, runs: int | None = None) -> DataFrame:
     """All bill values and flags of a sub-order from one de-duplication and one aggregate.
 
     Copies of a bill row (same source and record id) name the same sub-order, so one shuffle by
     sub-order serves both and the join after them.  Per source it yields the line's values
     (sums for settlements and marketing, the single row's values for the
     one-row bills), ``_X_nn`` (a needed column is null) and ``_X_uq`` (more than
-    one distinct bill where at most one is allowed).
+    one distinct bill where at most one is allowed).  With ``runs``, all of it for each run.
     """
-    bills_of_lines = stacked_bills(tables).filter(F.col("sub_trade_id").isNotNull())
-    rows = bills_of_lines.repartition("sub_trade_id").dropDuplicates(["sub_trade_id", "src", "rid"])
+    line = line_key(runs)
+    rows = stacked_bills(tables, *(["first_run"] if runs else [])).filter(F.col("sub_trade_id").isNotNull()).repartition("sub_trade_id")
+    rows = (for_each_run(rows, runs) if runs else rows).dropDuplicates([*line, "src", "rid"])
 
     def of(tag: str, c: str) -> Column:
         return F.when(F.col("src") == tag, F.col(c))
@@ -162,10 +180,14 @@ def bills_by_line(tables) -> DataFrame:
         aggs.append(F.bool_or((F.col("src") == tag) & F.col("nn")).alias(f"_{tag}_nn"))
     for tag in ("i", "p", "c"):
         aggs.append((F.count_if(F.col("src") == tag) > 1).alias(f"_{tag}_uq"))
-    return rows.groupBy("sub_trade_id").agg(*aggs)
+    return rows.groupBy(*line).agg(*aggs)
 
 
-def build_ledger(tables) -> LedgerResult:
+def line_key(runs: int | None) -> list[str]:
+    return ["sub_trade_id", "run"] if runs else ["sub_trade_id"]
+
+
+def build_ledger(tables, runs: int | None = None) -> LedgerResult:
     """Validate the export and bills and join them into one ledger row per clean paid sub-order.
 
     The checks run fused into the plan: row-level checks are columns, the
@@ -173,14 +195,16 @@ def build_ledger(tables) -> LedgerResult:
     bill join uses anyway, and the bills' null and uniqueness flags come out of
     the same per-line aggregate that supplies their values.  Only the parent
     balance check needs its own aggregate (by trade_id).
+
+    With ``runs``, the sources come from ``exports.source_windows`` for that many run dates; ledger and
+    quarantine then hold the rows of every run, told apart by the column ``run``.
     """
+    line, run = line_key(runs), ["run"] if runs else []
     # Repeated rows share their sub-order, so one shuffle serves the de-duplication, the row count and the joins.
     distinct = checks.distinct_orders(tables["order_lines"].repartition("sub_trade_id"))
-    per_line = Window.partitionBy("sub_trade_id")
-    orders = distinct.withColumn("_rows", F.count("*").over(per_line))
 
     parsed = (
-        orders.withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
+        distinct.withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
         .withColumn("tracking_no", F.coalesce(F.col("tracking_no"), F.lit("")))
         .withColumn("_pairs", sku_fn.sku_pairs(F.col("sku_raw")))
         .withColumn("_created", times.parse_created(F.col("created_time")))
@@ -205,11 +229,11 @@ def build_ledger(tables) -> LedgerResult:
         F.to_date(F.col("_created")).alias("order_date"),
         "tracking_no",
         _any_null(checks.NOT_NULL_COLUMNS["order_lines"]).alias("_o_nn"),
-        (F.col("_rows") > 1).alias("_o_uq"),
         (~balanced).alias("_o_lb"),
         (~parseable).alias("_o_pa"),
         "order_paid",
         F.col("payment_id").isNotNull().alias("_is_paid"),
+        *(["first_run"] if runs else []),
     )
 
     ok_refunds = tables["refunds"].filter(
@@ -217,17 +241,26 @@ def build_ledger(tables) -> LedgerResult:
         & F.col("sub_trade_id").isNotNull()
         & F.col("shipping_status").isNotNull()
     )
-    refunds = ok_refunds.groupBy("sub_trade_id").agg(
+    ok_refunds = for_each_run(ok_refunds.repartition("sub_trade_id"), runs) if runs else ok_refunds
+    refunds = ok_refunds.groupBy(*line).agg(
         F.min("shipping_status").alias("shipping_status"),
         F.lit(schemas.REFUND_OK).alias("refund_status"),
         (F.min("shipping_status") != F.max("shipping_status")).alias("_r_uq"),
     )
 
+    lines = attach_to_lines(lines, bills_by_line(tables, runs), "_bills", runs)
+    lines = attach_to_lines(lines, refunds, "_refunds", runs)
+    if runs:
+        of_run = {name: F.try_element_at(name, F.col("run")) for name in ("_bills", "_refunds")}
+        lines = for_each_run(lines, runs).withColumns(of_run).select("*", "_bills.*", "_refunds.*").drop(*of_run)
+    lines = lines.withColumn("_o_uq", F.count("*").over(Window.partitionBy(*line)) > 1)
+
     # Stored once: the parent balance, which counts unpaid lines too, and every use of the ledger read it.
-    stored = materialize(lines.join(bills_by_line(tables), "sub_trade_id", "left").join(refunds, "sub_trade_id", "left"), "lines")
+    stored = materialize(lines, "lines")
     # Few parents fail.  Stored, their measured size lets the lines stay where they are in this join.
-    bad_parents = materialize(checks.unbalanced_parents(stored).select("trade_id", F.lit(True).alias("_o_ob")), "unbalanced")
-    joined = stored.filter("_is_paid").join(bad_parents, "trade_id", "left")
+    payments = stored.select("trade_id", "run", "order_paid", "paid").repartition("trade_id") if runs else stored
+    bad_parents = materialize(checks.unbalanced_parents(payments, *run).select("trade_id", *run, F.lit(True).alias("_o_ob")), "unbalanced")
+    joined = stored.filter("_is_paid").join(bad_parents, ["trade_id", *run], "left")
 
     def flag(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(False))
@@ -244,10 +277,10 @@ def build_ledger(tables) -> LedgerResult:
         ),
         lambda x: x.isNotNull(),
     )
-    joined = joined.withColumn("_checks", check_names).select(*LEDGER_COLUMNS, "_checks")
-    ledger = joined.filter(F.size("_checks") == 0).select(*LEDGER_COLUMNS)
+    joined = joined.withColumn("_checks", check_names).select(*LEDGER_COLUMNS, *run, "_checks")
+    ledger = joined.filter(F.size("_checks") == 0).select(*LEDGER_COLUMNS, *run)
     quarantine = joined.filter(F.size("_checks") > 0).select(
-        "sub_trade_id", "trade_id", F.explode("_checks").alias("check_name")
+        "sub_trade_id", "trade_id", *run, F.explode("_checks").alias("check_name")
     )
     return LedgerResult(ledger, quarantine)
 

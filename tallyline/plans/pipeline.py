@@ -22,7 +22,11 @@ from tallyline.sources.tables import Tables
 
 
 class Pipeline:
-    """Stages of one run.  ``ledger`` and ``prices`` may be given (for example read from a store)."""
+    """Stages of one run.  ``ledger`` and ``prices`` may be given (for example read from a store).
+
+    With ``runs``, the stages of that many run dates over sources from ``exports.source_windows``: ledger and
+    detail hold the lines of every run, told apart by the column ``run``.
+    """
 
     def __init__(
         self,
@@ -30,9 +34,11 @@ class Pipeline:
         max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
         ledger: DataFrame | None = None,
         prices: DataFrame | None = None,
+        runs: int | None = None,
     ):
         self.tables = tables
         self.max_rows_per_task = max_rows_per_task
+        self.runs = runs
         if ledger is not None:
             self.__dict__["ledger_result"] = ledger_ops.LedgerResult(ledger, None)
         if prices is not None:
@@ -44,7 +50,7 @@ class Pipeline:
 
     @cached_property
     def ledger_result(self) -> ledger_ops.LedgerResult:
-        return ledger_ops.build_ledger(self.tables)
+        return ledger_ops.build_ledger(self.tables, self.runs)
 
     @property
     def ledger(self) -> DataFrame:
@@ -75,7 +81,7 @@ class Pipeline:
     @cached_property
     def _charged_lines(self) -> DataFrame:
         return detail_ops.charged_lines(
-            self.ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task
+            self.ledger, self.prices, self.tables["link_config"], self.tables["fake_trades"], self.max_rows_per_task, self.runs
         )
 
     @cached_property

@@ -58,19 +58,28 @@ def day_start(day: str | dt.date, plus_days: int = 0) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{(d + dt.timedelta(days=plus_days)).isoformat()} 00:00:00'")
 
 
-def window_orders(orders: DataFrame, start: str, run_date: str) -> DataFrame:
+def orders_in_window(start: str, run_date: str) -> Column:
     """Orders paid in [start, run_date + 1 day); unpaid rows (no paid time) stay, as the export lists them."""
     paid_ts = times.parse_created(F.col("paid_time"))
-    keep = F.col("paid_time").isNull() | (
-        (paid_ts >= day_start(start)) & (paid_ts < day_start(run_date, 1))
-    )
-    return orders.filter(keep)
+    return F.col("paid_time").isNull() | ((paid_ts >= day_start(start)) & (paid_ts < day_start(run_date, 1)))
 
 
-def window_time(df: DataFrame, time_col: str, start: str, end_exclusive_days: int, run_date: str) -> DataFrame:
+def time_in_window(time_col: str, start: str, end_exclusive_days: int, run_date: str) -> Column:
     """Rows whose ``time_col`` is in [start 00:00, run_date + end_exclusive_days 00:00)."""
     c = F.col(time_col)
-    return df.filter((c >= day_start(start)) & (c < day_start(run_date, end_exclusive_days)))
+    return (c >= day_start(start)) & (c < day_start(run_date, end_exclusive_days))
+
+
+def windows(start: str, run_date: str) -> dict[str, Column]:
+    """Which rows of each export a run date's window keeps."""
+    kept = {
+        "order_lines": orders_in_window(start, run_date),
+        "refunds": time_in_window("applied_time", start, schemas.REFUND_GRACE_DAYS, run_date),
+        "ad_charges": time_in_window("charge_time", start, 1, run_date),
+    }
+    for name in ("settlements", "marketing", "insurance", "promotion", "credit"):
+        kept[name] = time_in_window(schemas.SPEC_BY_NAME[name].time_col, start, schemas.BILL_GRACE_DAYS + 1, run_date)
+    return kept
 
 
 def source_window(tables: dict[str, DataFrame], start: str, run_date: str) -> dict[str, DataFrame]:
@@ -80,11 +89,18 @@ def source_window(tables: dict[str, DataFrame], start: str, run_date: str) -> di
     five bills one day past it (by bill date, inclusive), advertising charges up
     to the run date.  Rows are kept whole, repeats included.
     """
-    out = dict(tables)
-    out["order_lines"] = window_orders(tables["order_lines"], start, run_date)
-    out["refunds"] = window_time(tables["refunds"], "applied_time", start, schemas.REFUND_GRACE_DAYS, run_date)
-    for name in ("settlements", "marketing", "insurance", "promotion", "credit"):
-        spec = schemas.SPEC_BY_NAME[name]
-        out[name] = window_time(tables[name], spec.time_col, start, schemas.BILL_GRACE_DAYS + 1, run_date)
-    out["ad_charges"] = window_time(tables["ad_charges"], "charge_time", start, 1, run_date)
-    return out
+    return dict(tables) | {name: tables[name].filter(kept) for name, kept in windows(start, run_date).items()}
+
+
+def source_windows(tables: dict[str, DataFrame], start: str, run_dates: list[str]) -> dict[str, DataFrame]:
+    """``source_window`` for several run dates at once, given in ascending order.
+
+    A row that one run date keeps is kept by all later ones, so each row is returned once,
+    with ``first_run``: the place of the first run date that keeps it.
+    """
+    kept = [windows(start, run_date) for run_date in run_dates]
+
+    def first_run(name: str) -> Column:
+        return F.coalesce(*[F.when(k[name], F.lit(place)) for place, k in enumerate(kept)])
+
+    return dict(tables) | {name: tables[name].withColumn("first_run", first_run(name)).filter("first_run is not null") for name in kept[0]}

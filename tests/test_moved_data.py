@@ -6,9 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyline.plans import jobs
+from tallyline import schemas
+from tallyline.plans import closings, jobs
 from tallyline.plans.pipeline import Pipeline
+from tallyline.session import checkpoint_dir
+from tallyline.sources import exports
 from tallyline.sources.archive import Archive
+from tallyline.sources.store import folder_names
 from tallyline.sources.tables import Tables
 
 
@@ -25,3 +29,19 @@ def test_only_wanted_days_are_written(spark, sf_small, tmp_path):
     wanted = pipe.wide_detail.filter(F.col("order_date").between("2024-12-01", "2024-12-02"))
     assert stored.count() == written.count() == wanted.count() > 0
     assert written.select("sub_trade_id", "profit").exceptAll(wanted.select("sub_trade_id", "profit")).isEmpty()
+
+
+def stored_lines(spark) -> int:
+    return sum(name.startswith("lines-") for name in folder_names(spark, os.path.join(checkpoint_dir(spark), "tables")))
+
+
+def test_closings_share_one_pass_over_the_sources(spark, sf_small, tmp_path):
+    tables, out, before = Tables(spark, sf_small), str(tmp_path), stored_lines(spark)
+    closings.close_books(tables, out, ["2024-12-31", "2024-11-30"])
+    assert stored_lines(spark) == before + 1
+    for day in ("2024-11-30", "2024-12-31"):
+        windowed = exports.source_window({spec.name: tables[spec.name] for spec in schemas.EXPORTS}, schemas.PERIOD_START, day)
+        alone = Pipeline(tables.with_tables(**windowed)).wide_detail
+        found = closings.closed_books(spark, out, day).select(alone.columns)
+        assert found.count() == alone.count() > 0
+        assert found.exceptAll(alone).isEmpty()
