@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
+from tallyline.operators.detail import DETAIL_COLUMNS
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import materialize
 from tallyline.sources import exports
@@ -44,11 +45,7 @@ def profit_changes(spark: SparkSession, data_dir: str, first_run: str = "2025-01
     if first_run >= second_run:
         raise ValueError(f"the first run date {first_run} must come before the second, {second_run}")
     tables = Tables(spark, data_dir)
-    prices = Pipeline(tables).prices
     raw = {spec.name: tables[spec.name] for spec in schemas.EXPORTS}
-
-    def detail(run_date: str) -> DataFrame:
-        windowed = exports.source_window(raw, schemas.PERIOD_START, run_date)
-        return materialize(Pipeline(tables.with_tables(**windowed), prices=prices).detail, "run-detail")
-
-    return detail_changes(detail(first_run), detail(second_run))
+    windowed = exports.source_windows(raw, schemas.PERIOD_START, [first_run, second_run])
+    both = materialize(Pipeline(tables.with_tables(**windowed), runs=2).wide_detail.select(*DETAIL_COLUMNS, "run"), "run-details")
+    return detail_changes(*[both.filter(F.col("run") == run).drop("run") for run in (0, 1)])

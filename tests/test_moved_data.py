@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallyline import schemas
-from tallyline.plans import closings, jobs
+from tallyline.plans import changes, closings, jobs
 from tallyline.plans.pipeline import Pipeline
 from tallyline.session import checkpoint_dir
 from tallyline.sources import exports
@@ -45,3 +45,9 @@ def test_closings_share_one_pass_over_the_sources(spark, sf_small, tmp_path):
         found = closings.closed_books(spark, out, day).select(alone.columns)
         assert found.count() == alone.count() > 0
         assert found.exceptAll(alone).isEmpty()
+
+
+def test_changes_between_runs_share_one_pass_over_the_sources(spark, sf_small):
+    before = stored_lines(spark)
+    assert not changes.profit_changes(spark, sf_small).isEmpty()
+    assert stored_lines(spark) == before + 1
