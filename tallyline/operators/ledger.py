@@ -183,6 +183,28 @@ def bills_by_line(tables, runs: int | None = None) -> DataFrame:
     return rows.groupBy(*line).agg(*aggs)
 
 
+def order_rows(order_lines: DataFrame, *more: str) -> DataFrame:
+    """Order rows as the ledger takes them, narrower than in the export: equal where, and only where, whole rows are.
+
+    Columns that only enter a check, or only tell rows apart, are long texts for the most part.  The checks'
+    outcomes and one 64-bit hash stand for them.
+    """
+    kept = ["sub_trade_id", "trade_id", "order_status", "qty", "paid", "order_paid", "refund", "sku_raw", "link_id", "tracking_no"]
+    others = [c for c in schemas.ORDER_LINES.columns if c not in kept]
+    tol = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
+    balanced = F.coalesce(F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < tol, F.lit(False))
+    return order_lines.select(
+        *kept,
+        times.parse_created(F.col("created_time")).alias("_created"),
+        F.col("payment_id").isNotNull().alias("_is_paid"),
+        _any_null(checks.NOT_NULL_COLUMNS["order_lines"]).alias("_o_nn"),
+        (~balanced).alias("_o_lb"),
+        # Hashing passes over nulls, so it is told where they are.
+        F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("_others"),
+        *more,
+    )
+
+
 def line_key(runs: int | None) -> list[str]:
     return ["sub_trade_id", "run"] if runs else ["sub_trade_id"]
 
@@ -201,18 +223,16 @@ def build_ledger(tables, runs: int | None = None) -> LedgerResult:
     """
     line, run = line_key(runs), ["run"] if runs else []
     # Repeated rows share their sub-order, so one shuffle serves the de-duplication, the row count and the joins.
-    distinct = checks.distinct_orders(tables["order_lines"].repartition("sub_trade_id"))
+    rows = order_rows(tables["order_lines"], *(["first_run"] if runs else []))
+    distinct = checks.distinct_orders(rows.repartition("sub_trade_id"))
 
     parsed = (
         distinct.withColumn("refund", F.coalesce(F.col("refund"), F.lit(0).cast(schemas.MONEY)))
         .withColumn("tracking_no", F.coalesce(F.col("tracking_no"), F.lit("")))
         .withColumn("_pairs", sku_fn.sku_pairs(F.col("sku_raw")))
-        .withColumn("_created", times.parse_created(F.col("created_time")))
     )
     pairs = F.col("_pairs")
 
-    tol = F.lit(schemas.TOLERANCE).cast("decimal(10,4)")
-    balanced = F.coalesce(F.abs(F.col("goods_fee") + F.col("buyer_postage") - F.col("total_fee")) < tol, F.lit(False))
     parseable = sku_fn.sku_parse_ok(F.col("sku_raw"), pairs=pairs) & F.col("_created").isNotNull()
 
     lines = parsed.select(
@@ -228,11 +248,11 @@ def build_ledger(tables, runs: int | None = None) -> LedgerResult:
         F.col("_created").alias("created_time"),
         F.to_date(F.col("_created")).alias("order_date"),
         "tracking_no",
-        _any_null(checks.NOT_NULL_COLUMNS["order_lines"]).alias("_o_nn"),
-        (~balanced).alias("_o_lb"),
+        "_o_nn",
+        "_o_lb",
         (~parseable).alias("_o_pa"),
         "order_paid",
-        F.col("payment_id").isNotNull().alias("_is_paid"),
+        "_is_paid",
         *(["first_run"] if runs else []),
     )
 

@@ -2,8 +2,8 @@
 
 Totals follow the bookkeeping rule of the archive: a period's payable total is
 the rounded sum of per-SKU payables that were each rounded, and likewise for
-profit.  ``period_totals`` computes every day of a range and the range itself
-from one partial aggregate of the detail (days x SKUs), so the detail is read once.
+profit.  ``sku_figures`` holds every day of a range and the range itself in one aggregate
+of the detail (days x SKUs), from which the reports by SKU and all totals follow.
 """
 
 from __future__ import annotations
@@ -69,6 +69,18 @@ def payable_total(detail: DataFrame, start=None, end=None) -> DataFrame:
     return payable_by_sku(detail, start, end).agg(_z(round2(F.sum("payable"))).alias("payable_total"))
 
 
+PROFIT_COLUMNS = [
+    "total_lines",
+    "real_lines",
+    "done_lines",
+    "profit",
+    "high_refund_lines",
+    "real_done_lines",
+    "real_profit",
+    "real_high_refund_lines",
+]
+
+
 def profit_aggregates() -> list[Column]:
     real = ~F.col("is_fake")
     done = F.col("done")
@@ -140,85 +152,63 @@ def display_order(kind: str) -> list[Column]:
 
 
 # ---------------------------------------------------------------------------
-# Period totals from one pass
-
+# Every day of a range and the range itself from one pass
 
-def _sku_cube(detail: DataFrame) -> DataFrame:
-    """Per (order_date, link_id, sku, pending, is_fake): line count and unrounded sums."""
-    return detail.groupBy("order_date", "link_id", "sku", "pending", "is_fake").agg(
-        F.count("*").alias("lines"),
-        sum_money(F.sum("payable")).alias("payable"),
-        sum_money(F.sum("profit")).alias("profit"),
-        sum_money(F.sum("paid")).alias("paid"),
-        sum_money(F.sum("refund")).alias("refund"),
-    )
 
+def sku_figures(detail: DataFrame, start, end, whole: str = "all") -> DataFrame:
+    """All that the reports by SKU hold, for each day of [start, end] and for the range, named ``whole``, as ``period``.
 
-def _period_parts(cube: DataFrame, keys: list[str]) -> DataFrame:
-    """Rounded per-group payables and profits and the flat sums, stacked for one final aggregate."""
-    none = F.lit(None).cast(schemas.SUM_MONEY)
-    pay = (
-        cube.filter(~F.col("is_fake") & F.col("link_id").isNotNull() & F.col("sku").isNotNull())
-        .groupBy(*keys, "link_id", "sku", "pending")
-        .agg(round2(F.sum("payable")).alias("pay_g"))
-        .select(*keys, "pay_g", none.alias("profit_g"), F.lit(0).cast("long").alias("lines"), none.alias("gmv"), none.alias("refund"))
-    )
-    profit = (
-        cube.groupBy(*keys, "link_id", "sku")
-        .agg(_z(round2(F.sum("profit"))).alias("profit_g"))
-        .select(*keys, none.alias("pay_g"), "profit_g", F.lit(0).cast("long").alias("lines"), none.alias("gmv"), none.alias("refund"))
-    )
-    flat = cube.select(
-        *keys,
-        none.alias("pay_g"),
-        none.alias("profit_g"),
-        F.col("lines").cast("long").alias("lines"),
-        F.when(~F.col("is_fake"), F.col("paid")).cast(schemas.SUM_MONEY).alias("gmv"),
-        F.when(~F.col("is_fake"), F.col("refund")).cast(schemas.SUM_MONEY).alias("refund"),
+    One row per (period, link_id, sku) with the profit report's columns and, of genuine lines, those still owed
+    (``owed_``) and all others (``other_``).  The detail is aggregated once for all of these reports.
+    """
+    check_range(start, end)
+    sides = {"owed": ~F.col("is_fake") & F.col("pending"), "other": ~F.col("is_fake") & ~F.col("pending")}
+    split = []
+    for side, here in sides.items():
+        split += [F.count_if(here).alias(f"{side}_lines"), round2(F.sum(F.when(here, F.col("payable")))).alias(f"{side}_payable")]
+        split += [sum_money(F.sum(F.when(here, F.col(c)))).alias(f"{side}_{c}") for c in ("paid", "refund")]
+    period = F.when(F.grouping("order_date") == 1, F.lit(whole)).otherwise(F.date_format("order_date", "yyyy-MM-dd"))
+    keys = ["link_id", "sku"]
+    return (
+        in_range(detail, start, end)
+        .groupingSets([["order_date", *keys], keys], "order_date", *keys)
+        .agg(*profit_aggregates(), *split, period.alias("period"))
+        .drop("order_date")
     )
-    return pay.unionByName(profit).unionByName(flat)
-
 
-def _final(parts: DataFrame, keys: list[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
-        _z(round2(F.sum("pay_g"))).alias("payable_total"),
-        _z(round2(F.sum("profit_g"))).alias("profit_total"),
-        _z(round2(F.sum("gmv"))).alias("gmv"),
-        _z(round2(F.sum("refund"))).alias("refund"),
-    )
 
+def both_sides(name: str) -> Column:
+    """A sum over all genuine lines of ``sku_figures``; null where neither side has one."""
+    owed, other = F.col(f"owed_{name}"), F.col(f"other_{name}")
+    return sum_money(F.coalesce(owed + other, owed, other))
 
-def period_totals(detail: DataFrame, ad_charges: DataFrame, start, end) -> DataFrame:
-    """One row per day of [start, end] (empty days as zeros) and one row 'all' for the range.
 
-    No joins: the day spine, the rounded group sums and the flat sums are stacked
-    and reduced by one small aggregate per level.
-    """
-    check_range(start, end)
+def totals_of(figures: DataFrame, ad_charges: DataFrame, start, end, whole: str = "all") -> DataFrame:
+    """One row per day of [start, end] (empty days as zeros) and one row for the range, from its ``sku_figures``."""
     s, e = _date(start), _date(end)
-    cube = _sku_cube(in_range(detail, s, e))
-    spark = detail.sparkSession
     none = F.lit(None).cast(schemas.SUM_MONEY)
-    spine = spark.range(1).select(
-        F.explode(F.sequence(F.lit(s), F.lit(e))).alias("order_date"),
-        none.alias("pay_g"),
-        none.alias("profit_g"),
-        F.lit(0).cast("long").alias("lines"),
-        none.alias("gmv"),
-        none.alias("refund"),
+    priced = F.col("link_id").isNotNull() & F.col("sku").isNotNull()
+    parts = figures.select(
+        "period",
+        F.col("total_lines").alias("lines"),
+        F.when(priced, both_sides("payable")).alias("payable_total"),
+        F.col("profit").alias("profit_total"),
+        both_sides("paid").alias("gmv"),
+        both_sides("refund").alias("refund"),
     )
-    days = _final(spine.unionByName(_period_parts(cube, ["order_date"])), ["order_date"]).select(
-        F.date_format("order_date", "yyyy-MM-dd").alias("period"),
-        "lines",
-        "payable_total",
-        "profit_total",
-        "gmv",
-        "refund",
-        none.alias("ad_spend"),
+    days = F.transform(F.sequence(F.lit(s), F.lit(e)), lambda d: F.date_format(d, "yyyy-MM-dd"))
+    spine = figures.sparkSession.range(1).select(
+        F.explode(F.concat(days, F.array(F.lit(whole)))).alias("period"),
+        F.lit(0).cast("long").alias("lines"),
+        *[none.alias(c) for c in parts.columns[2:]],
     )
-    whole = _final(_period_parts(cube, []), []).select(
-        F.lit("all").alias("period"), "lines", "payable_total", "profit_total", "gmv", "refund"
+    totals = spine.unionByName(parts).groupBy("period").agg(
+        F.sum("lines").alias("lines"), *[_z(round2(F.sum(c))).alias(c) for c in parts.columns[2:]]
     )
-    spend = ad_spend(ad_charges, s, e).select(F.lit("all").alias("period"), F.col("ad_spend").cast(schemas.SUM_MONEY))
-    return days.unionByName(whole.join(spend, "period"))
+    spend = ad_spend(ad_charges, s, e).select(F.lit(whole).alias("period"), F.col("ad_spend").cast(schemas.SUM_MONEY))
+    return totals.join(spend, "period", "left")
+
+
+def period_totals(detail: DataFrame, ad_charges: DataFrame, start, end) -> DataFrame:
+    """One row per day of [start, end] (empty days as zeros) and one row 'all' for the range."""
+    return totals_of(sku_figures(detail, start, end), ad_charges, start, end)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import schemas
-from tallyline.functions.measures import round2, sum_money
+from tallyline.functions.measures import sum_money
 from tallyline.operators import checks, reconcile, reports
 from tallyline.operators import prices as price_ops
 from tallyline.plans import gate, ranges
@@ -82,58 +82,44 @@ def range_label(start, end) -> str:
     return f"{_date(start).isoformat()}_to_{_date(end).isoformat()}"
 
 
-def period_report_tables(detail: DataFrame, start, end) -> dict[str, DataFrame]:
+def period_report_tables(detail: DataFrame, start, end, figures: DataFrame | None = None) -> dict[str, DataFrame]:
     """Payable by SKU and by factory, profit by SKU and GMV by SKU for every day and for the range.
 
-    Each report is one grouping-sets aggregate: the day level and the range
-    level come out of the same pass, tagged by ``period`` (a day, or the range label).
+    ``period`` is a day, or the range label.  The reports by SKU are cut from ``figures``, the range's
+    ``reports.sku_figures``; the one by factory has few rows and comes from the detail.
     """
-    rows = reports.in_range(detail, start, end)
-    genuine = rows.filter(~F.col("is_fake"))
     label = range_label(start, end)
+    if figures is None:
+        figures = reports.sku_figures(detail, start, end, label)
 
-    def period_col() -> F.Column:
-        return F.when(F.grouping("order_date") == 1, F.lit(label)).otherwise(F.date_format("order_date", "yyyy-MM-dd"))
-
-    def sets(*keys: str):
-        return [["order_date", *keys], list(keys)]
+    def side(name: str, pending: bool) -> F.Column:
+        return F.struct(F.lit(pending).alias("pending"), *[F.col(f"{name}_{c}").alias(c) for c in ("lines", "payable", "paid", "refund")])
 
     pay_sku = (
-        genuine.filter(F.col("link_id").isNotNull() & F.col("sku").isNotNull())
-        .groupingSets(sets("link_id", "sku", "pending"), "order_date", "link_id", "sku", "pending")
-        .agg(
-            F.count("*").alias("lines"),
-            round2(F.sum("payable")).alias("payable"),
-            sum_money(F.sum("paid")).alias("paid"),
-            sum_money(F.sum("refund")).alias("refund"),
-            period_col().alias("period"),
-        )
-        .drop("order_date")
+        figures.filter(F.col("link_id").isNotNull() & F.col("sku").isNotNull())
+        .select("link_id", "sku", F.explode(F.array(side("owed", True), side("other", False))).alias("side"), "period")
+        .select("link_id", "sku", "side.*", "period")
+        .filter("lines > 0")
     )
+    profit_sku = figures.select("link_id", "sku", *reports.PROFIT_COLUMNS, "period")
+    gmv_sku = figures.select(
+        "link_id",
+        "sku",
+        (F.col("owed_lines") + F.col("other_lines")).alias("lines"),
+        reports.both_sides("paid").alias("gmv"),
+        reports.both_sides("refund").alias("refund"),
+        "period",
+    ).filter("lines > 0")
     pay_factory = (
-        genuine.filter(F.col("factory").isNotNull())
-        .groupingSets(sets("factory", "pending"), "order_date", "factory", "pending")
+        reports.genuine(reports.in_range(detail, start, end))
+        .filter(F.col("factory").isNotNull())
+        .groupingSets([["order_date", "factory", "pending"], ["factory", "pending"]], "order_date", "factory", "pending")
         .agg(
             F.count("*").alias("lines"),
             sum_money(F.sum("payable")).alias("payable"),
             sum_money(F.sum("paid")).alias("paid"),
             sum_money(F.sum("refund")).alias("refund"),
-            period_col().alias("period"),
-        )
-        .drop("order_date")
-    )
-    profit_sku = (
-        rows.groupingSets(sets("link_id", "sku"), "order_date", "link_id", "sku")
-        .agg(*reports.profit_aggregates(), period_col().alias("period"))
-        .drop("order_date")
-    )
-    gmv_sku = (
-        genuine.groupingSets(sets("link_id", "sku"), "order_date", "link_id", "sku")
-        .agg(
-            F.count("*").alias("lines"),
-            sum_money(F.sum("paid")).alias("gmv"),
-            sum_money(F.sum("refund")).alias("refund"),
-            period_col().alias("period"),
+            F.when(F.grouping("order_date") == 1, F.lit(label)).otherwise(F.date_format("order_date", "yyyy-MM-dd")).alias("period"),
         )
         .drop("order_date")
     )
@@ -150,14 +136,15 @@ def write_period_reports(detail: DataFrame, ad_charges: DataFrame, archive: Arch
     reports.check_range(start, end)
     label = range_label(start, end)
     periods = [*days_between(start, end), label]
-    for name, table in period_report_tables(detail, start, end).items():
-        table = materialize(table, name).hint("rebalance", "period")  # few files for each period
+    # Stored with the rows of a period together, so that each report has few files for each period.
+    figures = materialize(reports.sku_figures(detail, start, end, label).hint("rebalance", "period"), "sku-figures")
+    for name, table in period_report_tables(detail, start, end, figures).items():
         if name in reports.REPORT_ORDER:  # display order inside each period's files, without a global sort
             table = table.sortWithinPartitions(F.col("period"), *reports.display_order(name))
+        else:
+            table = table.hint("rebalance", "period")
         archive.write(table, f"reports/{name}", "period", periods, fmt)
-    totals = reports.period_totals(detail, ad_charges, start, end).withColumn(
-        "period", F.when(F.col("period") == "all", F.lit(label)).otherwise(F.col("period"))
-    )
+    totals = reports.totals_of(figures, ad_charges, start, end, label)
     # What was charged on each day, so that other ranges can be added up from their days.
     charged = reports.ad_spend_by_day(ad_charges).withColumnRenamed("charge_date", "period")
     totals = totals.join(charged, "period", "left").withColumn("charged", F.coalesce("ad_spend", "charged", F.lit(0).cast(schemas.SUM_MONEY)))

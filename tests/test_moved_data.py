@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from tallyline import schemas
+from tallyline.operators import reports
 from tallyline.plans import changes, closings, jobs
 from tallyline.plans.pipeline import Pipeline
-from tallyline.session import checkpoint_dir
+from tallyline.session import checkpoint_dir, materialize
 from tallyline.sources import exports
 from tallyline.sources.archive import Archive
 from tallyline.sources.store import folder_names
@@ -51,3 +52,13 @@ def test_changes_between_runs_share_one_pass_over_the_sources(spark, sf_small):
     before = stored_lines(spark)
     assert not changes.profit_changes(spark, sf_small).isEmpty()
     assert stored_lines(spark) == before + 1
+
+
+def test_reports_by_sku_are_cut_from_one_aggregate(spark, sf_small):
+    days = "2024-12-01", "2024-12-31"
+    detail = materialize(Pipeline(Tables(spark, sf_small)).wide_detail, "detail")
+    figures = materialize(reports.sku_figures(detail, *days, jobs.range_label(*days)), "figures")
+    tables = jobs.period_report_tables(detail, *days, figures)
+    for name in ("payable_by_sku", "profit_by_sku", "gmv_by_sku"):
+        assert "Exchange" not in tables[name]._jdf.queryExecution().executedPlan().toString(), name
+        assert not tables[name].isEmpty()
