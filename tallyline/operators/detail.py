@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures as m
 from tallyline.operators import skew
+from tallyline.operators.reports import in_range
+from tallyline.session import materialize
 
 DETAIL_COLUMNS = [
     "sub_trade_id",
@@ -81,18 +83,28 @@ def mark_bearers(lines: DataFrame, max_rows_per_task: int = skew.DEFAULT_MAX_ROW
     when the parcel has no cut-off or the line is at or above it; later lines get 0.
     With ``runs``, lines carry their ``run``, and a parcel has a cut-off in each.
     """
+    shared = parcel_cutoffs(lines, runs)
+    joined = skew.attach_small_values(lines, shared, "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
+    return _compare_with_cutoff(joined, runs)
+
+
+def parcel_cutoffs(lines: DataFrame, runs: int | None = None, *more: F.Column) -> DataFrame:
+    """(tracking_no, _cutoffs: one for each run, _n: lines, and ``more`` aggregates) of parcels with several lines."""
     uses_up = ~m.is_unshipped()
     of_run = [F.col("run") == place for place in range(runs)] if runs else [F.lit(True)]
     per_parcel = lines.groupBy("tracking_no").agg(
         F.array(*[F.max(F.when(uses_up & here, _order_key())) for here in of_run]).alias("_cutoffs"),
         F.array_max(F.array(*[F.count_if(here) for here in of_run])).alias("_together"),
         F.count("*").alias("_n"),
+        *more,
     )
     # A line alone in its parcel is always charged.
-    shared = per_parcel.filter("_together > 1").drop("_together")
-    joined = skew.attach_small_values(lines, shared, "tracking_no", "_n", "sub_trade_id", max_rows_per_task)
-    joined = joined.withColumn("_cutoff", F.col("_cutoffs")[F.col("run") if runs else 0]).drop("_cutoffs")
-    return joined.withColumn("_bears", F.col("_cutoff").isNull() | (_order_key() >= F.col("_cutoff"))).drop("_cutoff")
+    return per_parcel.filter("_together > 1").drop("_together")
+
+
+def _compare_with_cutoff(lines: DataFrame, runs: int | None) -> DataFrame:
+    lines = lines.withColumn("_cutoff", F.col("_cutoffs")[F.col("run") if runs else 0]).drop("_cutoffs")
+    return lines.withColumn("_bears", F.col("_cutoff").isNull() | (_order_key() >= F.col("_cutoff"))).drop("_cutoff")
 
 
 def charge_postage(lines: DataFrame) -> DataFrame:
@@ -134,6 +146,28 @@ def charged_lines(
     return charge_postage(flag_fake(attach_prices(lines, prices), fake_trades))
 
 
+def charged_lines_by_day(
+    ledger: DataFrame,
+    prices: DataFrame,
+    link_config: DataFrame,
+    fake_trades: DataFrame,
+    start=None,
+    end=None,
+    max_rows_per_task: int = skew.DEFAULT_MAX_ROWS_PER_TASK,
+    runs: int | None = None,
+) -> DataFrame:
+    """``charged_lines`` of the days in [start, end], those of a day together, ready to be stored by day.
+
+    Postage follows from the lines of all days, but only parcels' cut-offs move for it: they go to the days that their lines are on.
+    """
+    cutoffs = materialize(parcel_cutoffs(ledger, runs, F.collect_set("order_date").alias("order_date")), "cutoffs")
+    wanted = in_range(ledger, start, end)
+    lines = flag_fake(attach_prices(choose_sku(wanted, link_config), prices), fake_trades)
+    sizes = wanted.groupBy("order_date").count()
+    joined = skew.attach_by_day(lines, cutoffs, "tracking_no", "_n", "sub_trade_id", "order_date", sizes, max_rows_per_task)
+    return charge_postage(_compare_with_cutoff(joined, runs))
+
+
 def wide_detail(
     ledger: DataFrame,
     prices: DataFrame,

@@ -9,7 +9,7 @@ size is bounded by construction, not by luck.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS_PER_TASK = 250_000
@@ -88,3 +88,42 @@ def attach_small_values(
     joined = marked.withColumn("_by", by).join(other, F.col("_by") == F.col("_other_key"), "left")
     found = F.coalesce("_hot", "_other")
     return joined.select(*rows.columns, *[found[c].alias(c) for c in values])
+
+
+def attach_by_day(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    count_col: str,
+    row_id: str,
+    day: str,
+    day_sizes: DataFrame,
+    max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """``attach_small_values`` for rows that are stored by ``day``: they move once, to the other rows of their day.
+
+    ``per_key`` lists in ``day`` the days that a key has rows on, and its values are sent to each of them.  ``day_sizes``
+    (day, count) has a row for each day
+    of ``rows``; days over the limit are dealt out to several tasks by key.
+    """
+    limit = int(max_rows_per_task)
+    values = [c for c in per_key.columns if c not in (key, count_col, day)]
+    is_hot = F.col(count_col) > limit
+    hot = per_key.filter(is_hot).select(F.col(key).alias("_hot_key"), F.struct(*values).alias("_hot"))
+    marked = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left").drop("_hot_key").withColumn("_is_row", F.lit(True))
+    parts = day_sizes.select(day, F.ceil(F.col("count") / limit).alias("_parts"))
+    sent = per_key.filter(~is_hot & F.col(key).isNotNull()).select(F.explode(day).alias(day), key, F.struct(*values).alias("_sent"))
+    sent = sent.join(F.broadcast(parts), day, "semi")
+    # Rows that await no value are dealt out by their id, which matches no key.
+    alone = F.concat(F.lit("\0"), F.col(row_id))
+    by = F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), alone).otherwise(F.col(key))
+    together = (
+        marked.unionByName(sent, allowMissingColumns=True)
+        .join(F.broadcast(parts), day, "left")
+        .withColumn("_part", F.pmod(F.xxhash64(by), F.coalesce("_parts", F.lit(1))).cast("int"))
+        .drop("_parts")
+        .repartition(day, "_part")
+    )
+    of_key = F.first("_sent", ignorenulls=True).over(Window.partitionBy(day, "_part", by))
+    found = F.coalesce("_hot", "_found")
+    return together.withColumn("_found", of_key).filter("_is_row").select(*rows.columns, *[found[c].alias(c) for c in values])

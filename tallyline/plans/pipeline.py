@@ -16,7 +16,6 @@ from tallyline.operators import detail as detail_ops
 from tallyline.operators import ledger as ledger_ops
 from tallyline.operators import prices as price_ops
 from tallyline.operators import skew
-from tallyline.operators.reports import in_range
 from tallyline.session import materialize
 from tallyline.sources.tables import Tables
 
@@ -89,11 +88,10 @@ class Pipeline:
         return detail_ops.measure(self._charged_lines)
 
     def detail_by_day(self, start=None, end=None) -> DataFrame:
-        """``wide_detail`` of the days in [start, end], lines of a day together; they move before the measures widen them.
-
-        Postage follows from all lines, but only those of the wanted days are looked up and moved.
-        """
-        return detail_ops.measure(in_range(self._charged_lines, start, end).hint("rebalance", "order_date"))
+        """``wide_detail`` of the days in [start, end], lines of a day together; they move once, before the measures widen them."""
+        settings = self.tables["link_config"], self.tables["fake_trades"]
+        lines = detail_ops.charged_lines_by_day(self.ledger, self.prices, *settings, start, end, self.max_rows_per_task, self.runs)
+        return detail_ops.measure(lines)
 
     def line_states(self) -> DataFrame:
         """Ledger lines with ``pending`` and ``done``, which need neither prices nor postage."""

@@ -62,3 +62,14 @@ def test_reports_by_sku_are_cut_from_one_aggregate(spark, sf_small):
     for name in ("payable_by_sku", "profit_by_sku", "gmv_by_sku"):
         assert "Exchange" not in tables[name]._jdf.queryExecution().executedPlan().toString(), name
         assert not tables[name].isEmpty()
+
+
+def test_lines_by_day_are_those_of_the_whole_detail(spark, sf_small):
+    given = Pipeline(Tables(spark, sf_small))
+    for limit in (3, 250_000):  # with the small one, parcels and days are dealt out to several tasks
+        pipe = Pipeline(given.tables, limit, given.ledger, given.prices)
+        for days in ((), ("2024-12-01", "2024-12-20")):
+            by_day, wanted = pipe.detail_by_day(*days), reports.in_range(pipe.wide_detail, *days)
+            assert by_day.columns == wanted.columns
+            assert by_day.count() == wanted.count() > 0
+            assert by_day.exceptAll(wanted).isEmpty()

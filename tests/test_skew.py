@@ -46,3 +46,24 @@ def test_small_values_match_join(spark):
     plain = rows.join(per_key.drop("n"), "k", "left").select("rid", "k", "v")
     assert got.columns == plain.columns
     assert set(map(tuple, got.collect())) == set(map(tuple, plain.collect())) and got.count() == 2000
+
+
+def test_values_reach_rows_by_day_without_another_move(spark):
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("rid"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        (F.col("id") % 9).alias("day"),
+    )
+    per_key = rows.filter("k is null or k <> '7'").groupBy("k").agg(F.count("*").alias("n"), F.min("rid").alias("v"), F.collect_set("day").alias("day"))
+    sizes = rows.groupBy("day").count()
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the values were many
+    try:
+        got = skew.attach_by_day(rows, per_key, "k", "n", "rid", "day", sizes, max_rows_per_task=100)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_COL") == 1
+        found = got.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    plain = rows.join(per_key.drop("n", "day"), "k", "left").select("rid", "k", "day", "v")
+    assert sorted((r.rid, r.k or "", r.day, r.v or "") for r in found) == sorted((r.rid, r.k or "", r.day, r.v or "") for r in plain.collect())
